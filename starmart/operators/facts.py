@@ -220,11 +220,13 @@ def kpi_performance_averages(daily: DataFrame, events: DataFrame) -> DataFrame:
                      F.avg("fs").alias("avg_file_size_bytes")))
     durations = (matching.where(F.col("session_id").isNotNull())
                  .groupBy("date", "tool_name", "session_id")
-                 .agg(((F.unix_micros(F.max("timestamp").cast("timestamp"))
-                         - F.unix_micros(F.min("timestamp").cast("timestamp"))) / F.lit(60e6))
-                      .alias("minutes"))
+                 .agg((F.unix_micros(F.max("timestamp").cast("timestamp"))
+                       - F.unix_micros(F.min("timestamp").cast("timestamp"))).alias("span_us"))
                  .groupBy("date", "tool_name")
-                 .agg(F.avg("minutes").alias("avg_session_duration_min")))
+                 # Exact integer sum, then one division: the mean does not depend
+                 # on the order in which partial sums are combined.
+                 .agg((F.sum("span_us").cast("double") / F.count("span_us").cast("double")
+                       / F.lit(60e6)).alias("avg_session_duration_min")))
     return (kpis.join(measures, ["date", "tool_name"], "left")
             .join(durations, ["date", "tool_name"], "left")
             .select("kpi_key", "date", "tool_key", "avg_processing_time_ms",
