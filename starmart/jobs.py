@@ -308,3 +308,47 @@ def approx_processing_time_quantiles(spark, source_dir):
 
 def file_size_buckets(spark, source_dir):
     return usage.file_size_buckets(_events(spark, source_dir))
+
+
+# --- refresh, publishing and upserts ----------------------------------------
+
+def full_refresh(spark, source_dir, warehouse_dir: str | None = None, run_ts=RUN_TS):
+    """Rebuild the warehouse from ``source_dir`` into a new snapshot.
+
+    ``warehouse_dir`` defaults to a fresh folder under the session's
+    checkpoint root.
+    """
+    from starmart.plans.refresh import full_refresh as refresh
+    from starmart.session import new_work_dir
+    target = warehouse_dir or new_work_dir(spark, "warehouse")
+    return refresh(spark, _events(spark, source_dir), _daily(spark, source_dir), target, run_ts)
+
+
+def open_latest_snapshot(spark, source_dir, warehouse_dir: str | None = None):
+    """Publish a snapshot when no warehouse folder is given, then open the latest
+    complete snapshot as views and return the table overview (``table_name``,
+    ``row_count``, ``snapshot``) read from the opened tables."""
+    from starmart.plans import snapshots
+    from starmart.session import new_work_dir
+    target = warehouse_dir
+    if target is None:
+        target = new_work_dir(spark, "warehouse")
+        full_refresh(spark, source_dir, target)
+    tables = snapshots.open_latest_snapshot(spark, target)
+    snap = snapshots.latest_complete_snapshot(spark, target)
+    out = None
+    for name, df in tables.items():
+        part = df.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
+        out = part if out is None else out.unionByName(part)
+    return out.withColumn("snapshot", F.lit(snap.rsplit("/", 1)[-1]))
+
+
+# Default split of the daily feed into a stored part and an update.
+MERGE_CUTOFF = datetime(2025, 4, 1, 0, 0, 0)
+
+
+def merge_daily_usage_updates(spark, source_dir, cutoff=MERGE_CUTOFF, run_ts=RUN_TS):
+    """Store the KPI fact of feed rows published before ``cutoff`` and upsert the rest."""
+    from starmart.plans.merge import merge_daily_usage_updates as merge
+    from starmart.session import new_work_dir
+    return merge(spark, _daily(spark, source_dir), cutoff, run_ts, new_work_dir(spark, "daily-merge"))
