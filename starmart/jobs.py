@@ -352,3 +352,9 @@ def merge_daily_usage_updates(spark, source_dir, cutoff=MERGE_CUTOFF, run_ts=RUN
     from starmart.plans.merge import merge_daily_usage_updates as merge
     from starmart.session import new_work_dir
     return merge(spark, _daily(spark, source_dir), cutoff, run_ts, new_work_dir(spark, "daily-merge"))
+
+
+def ingest_event_pages(spark, source_dir):
+    """Typed event records from the landed REST pages, one per record id."""
+    from starmart.sources.event_pages import ingest_event_pages as ingest
+    return ingest(read_source(spark, source_dir, "event_pages"))

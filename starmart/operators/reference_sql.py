@@ -643,3 +643,37 @@ REFERENCE_SQL = {
     "processing_time_stats": PROCESSING_TIME_STATS_SQL,
     "file_size_buckets": FILE_SIZE_BUCKETS_SQL,
 }
+
+
+def _page_text(key: str) -> str:
+    return f"json_extract_string(e, '$.{key}')"
+
+
+def _page_iso_ts(key: str) -> str:
+    s = _page_text(key)
+    return (f"CASE WHEN json_type(e, '$.{key}') = 'VARCHAR' AND regexp_full_match({s}, "
+            f"'\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d{{1,6}})?') "
+            f"THEN TRY_CAST(replace({s}, 'T', ' ') AS TIMESTAMP) END")
+
+
+INGEST_EVENT_PAGES_SQL = _with("""pages AS (SELECT * FROM event_pages QUALIFY row_number() OVER (PARTITION BY page_id) = 1)""",
+"""usable AS (SELECT page_id, body FROM pages WHERE http_status = 200 AND body IS NOT NULL
+  AND coalesce(json_valid(body), false) AND json_type(body) = 'ARRAY')""",
+"""elems AS (SELECT page_id, unnest(json_extract(body, '$[*]')) AS e FROM usable)""",
+"""recs AS (SELECT page_id, e FROM elems WHERE json_type(e) = 'OBJECT' AND json_type(e, '$.id') IN ('BIGINT', 'UBIGINT'))""",
+f"""typed AS (SELECT CAST(json_extract(e, '$.id') AS BIGINT) AS id,
+  {_page_text('event_id')} AS event_id, {_page_text('event_type')} AS event_type,
+  {_page_text('user_id')} AS user_id, {_page_text('session_id')} AS session_id,
+  {_page_text('tool_name')} AS tool_name, {_page_text('tool_category')} AS tool_category,
+  {_page_iso_ts('timestamp')} AS timestamp,
+  CASE WHEN json_type(e, '$.date') = 'VARCHAR' AND regexp_full_match({_page_text('date')}, '\\d{{4}}-\\d{{2}}-\\d{{2}}')
+       THEN TRY_CAST({_page_text('date')} AS DATE) END AS date,
+  CASE WHEN json_type(e, '$.hour') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(e, '$.hour') AS INTEGER)
+       WHEN json_type(e, '$.hour') = 'VARCHAR' AND regexp_full_match({_page_text('hour')}, '-?\\d+')
+       THEN TRY_CAST({_page_text('hour')} AS INTEGER) END AS hour,
+  {_page_text('url')} AS url,
+  CASE WHEN json_type(e, '$.properties') = 'VARCHAR' THEN {_page_text('properties')} END AS properties,
+  {_page_iso_ts('received_at')} AS received_at, page_id FROM recs)""",
+"""SELECT * FROM typed QUALIFY row_number() OVER (PARTITION BY id ORDER BY page_id) = 1""")
+
+REFERENCE_SQL["ingest_event_pages"] = INGEST_EVENT_PAGES_SQL
