@@ -358,3 +358,37 @@ def ingest_event_pages(spark, source_dir):
     """Typed event records from the landed REST pages, one per record id."""
     from starmart.sources.event_pages import ingest_event_pages as ingest
     return ingest(read_source(spark, source_dir, "event_pages"))
+
+
+# --- streaming ------------------------------------------------------------------
+
+def _events_stream_source(source_dir: str) -> str:
+    # The event table is one file among others; a glob selects it as a stream source.
+    return f"{source_dir.rstrip('/')}/analytics_events[.]parquet"
+
+
+def _stream_dirs(spark, purpose):
+    from starmart.session import new_work_dir
+    base = new_work_dir(spark, purpose)
+    return f"{base}/state", f"{base}/checkpoint"
+
+
+def streaming_daily_tool_usage(spark, source_dir):
+    from starmart.streaming import jobs as streaming
+    state, checkpoint = _stream_dirs(spark, "stream-daily-usage")
+    return streaming.streaming_daily_tool_usage(spark, _events_stream_source(source_dir), state,
+                                                checkpoint)
+
+
+def streaming_hourly_events(spark, source_dir):
+    from starmart.streaming import jobs as streaming
+    state, checkpoint = _stream_dirs(spark, "stream-hourly-events")
+    return streaming.streaming_hourly_events(spark, _events_stream_source(source_dir), state,
+                                             checkpoint)
+
+
+def streaming_session_summary(spark, source_dir):
+    from starmart.streaming import jobs as streaming
+    state, checkpoint = _stream_dirs(spark, "stream-sessions")
+    return streaming.streaming_session_summary(spark, _events_stream_source(source_dir), state,
+                                               checkpoint)

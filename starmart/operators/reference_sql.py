@@ -677,3 +677,16 @@ f"""typed AS (SELECT CAST(json_extract(e, '$.id') AS BIGINT) AS id,
 """SELECT * FROM typed QUALIFY row_number() OVER (PARTITION BY id ORDER BY page_id) = 1""")
 
 REFERENCE_SQL["ingest_event_pages"] = INGEST_EVENT_PAGES_SQL
+
+# Streaming jobs: their final state equals these batch results.
+STREAMING_DAILY_TOOL_USAGE_SQL = DERIVE_DAILY_TOOL_USAGE_SQL
+STREAMING_SESSION_SUMMARY_SQL = SESSION_DURATIONS_SQL
+STREAMING_HOURLY_EVENTS_SQL = """SELECT date_trunc('hour', timestamp) AS event_hour, event_type, count(*) AS events,
+  count(DISTINCT session_id) AS sessions
+FROM analytics_events WHERE timestamp IS NOT NULL GROUP BY date_trunc('hour', timestamp), event_type"""
+
+REFERENCE_SQL.update({
+    "streaming_daily_tool_usage": STREAMING_DAILY_TOOL_USAGE_SQL,
+    "streaming_session_summary": STREAMING_SESSION_SUMMARY_SQL,
+    "streaming_hourly_events": STREAMING_HOURLY_EVENTS_SQL,
+})
