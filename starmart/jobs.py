@@ -392,3 +392,13 @@ def streaming_session_summary(spark, source_dir):
     state, checkpoint = _stream_dirs(spark, "stream-sessions")
     return streaming.streaming_session_summary(spark, _events_stream_source(source_dir), state,
                                                checkpoint)
+
+
+def incremental_refresh(spark, source_dir, run_ts=RUN_TS):
+    """Full refresh of the raw events, then landed event pages applied as a stream."""
+    from starmart.streaming.incremental import incremental_refresh as refresh
+    from starmart.session import new_work_dir
+    base = new_work_dir(spark, "incremental")
+    pages = f"{source_dir.rstrip('/')}/event_pages[.]parquet"
+    return refresh(spark, _events(spark, source_dir), _daily(spark, source_dir), pages,
+                   f"{base}/state", f"{base}/live", f"{base}/checkpoint", run_ts)

@@ -95,22 +95,38 @@ def dim_event_types(spark: SparkSession, run_ts: datetime) -> DataFrame:
     return seeds.event_types(spark).withColumn("created_at", _stamp(run_ts))
 
 
-def session_context(events: DataFrame) -> DataFrame:
-    """Per non-NULL session: earliest timestamp and the first non-NULL properties text.
+def session_state(events: DataFrame) -> DataFrame:
+    """Per non-NULL session: ``session_start`` and ``ctx``, the first row with
+    non-NULL properties as a struct ordered by event order.
 
     "First" follows the event order (timestamp, event_id, id; NULLs last).  The
-    ordering struct carries a NULL flag before each field because structs sort
-    NULL fields first; rows without properties get a NULL ordering and are
-    ignored by ``min_by``.  Both aggregates combine map-side, so a session with
-    very many events costs no more shuffle than a small one.
+    struct carries a NULL flag before each ordering field because structs sort
+    NULL fields first; rows without properties contribute NULL, which ``min``
+    ignores.  Both aggregates are minima, so the state of a session can be
+    merged from partial states (for example older events and a late batch)
+    by taking minima again, and they combine map-side, so a session with very
+    many events costs no more shuffle than a small one.
     """
     p = F.col("properties")
-    order = F.struct(F.col("timestamp").isNull(), F.col("timestamp"),
-                     F.col("event_id").isNull(), F.col("event_id"), F.col("id"))
+    ctx = F.when(p.isNotNull(), F.struct(
+        F.col("timestamp").isNull().alias("ts_null"), F.col("timestamp").alias("ts"),
+        F.col("event_id").isNull().alias("eid_null"), F.col("event_id").alias("eid"),
+        F.col("id").alias("id"), p.alias("properties")))
     return (events.where(F.col("session_id").isNotNull())
             .groupBy("session_id")
-            .agg(F.min("timestamp").alias("session_start"),
-                 F.min_by(p, F.when(p.isNotNull(), order)).alias("properties")))
+            .agg(F.min("timestamp").alias("session_start"), F.min(ctx).alias("ctx")))
+
+
+def merge_session_states(states: DataFrame) -> DataFrame:
+    """Combine partial session states (same columns as ``session_state``)."""
+    return states.groupBy("session_id").agg(F.min("session_start").alias("session_start"),
+                                            F.min("ctx").alias("ctx"))
+
+
+def session_context(events: DataFrame) -> DataFrame:
+    """Per session: earliest timestamp and the first non-NULL properties text."""
+    return session_state(events).select("session_id", "session_start",
+                                        F.col("ctx.properties").alias("properties"))
 
 
 def dim_sessions(events: DataFrame, run_ts: datetime) -> DataFrame:
@@ -122,7 +138,13 @@ def dim_sessions(events: DataFrame, run_ts: datetime) -> DataFrame:
     * Anything else (invalid JSON, a non-object, a non-string agent): text
       fields ``''`` and all three classes Unknown.
     """
-    ctx = session_context(events).withColumn("_p", parse_properties(F.col("properties")))
+    return dim_sessions_from_state(session_state(events), run_ts)
+
+
+def dim_sessions_from_state(state: DataFrame, run_ts: datetime) -> DataFrame:
+    """Session dimension rows from (possibly merged) session states."""
+    ctx = (state.select("session_id", "session_start", F.col("ctx.properties").alias("properties"))
+           .withColumn("_p", parse_properties(F.col("properties"))))
     p = F.col("_p")
     usable = p["user_agent_is_text"]
     no_ctx = F.col("properties").isNull()
@@ -148,5 +170,5 @@ def dim_sessions(events: DataFrame, run_ts: datetime) -> DataFrame:
     )
 
 
-__all__ = ["dim_tools", "dim_time", "dim_event_types", "dim_sessions", "session_context",
-           "event_order"]
+__all__ = ["dim_tools", "dim_time", "dim_event_types", "dim_sessions", "dim_sessions_from_state",
+           "session_context", "session_state", "merge_session_states", "event_order"]

@@ -690,3 +690,26 @@ REFERENCE_SQL.update({
     "streaming_session_summary": STREAMING_SESSION_SUMMARY_SQL,
     "streaming_hourly_events": STREAMING_HOURLY_EVENTS_SQL,
 })
+
+_ROW_COUNTS_BODY = """SELECT 'dim_tools' AS table_name, count(*) AS row_count FROM dim_tools
+UNION ALL SELECT 'dim_time', count(*) FROM dim_time
+UNION ALL SELECT 'dim_event_types', count(*) FROM dim_event_types
+UNION ALL SELECT 'dim_sessions', count(*) FROM dim_sessions
+UNION ALL SELECT 'fact_analytics', count(*) FROM fact
+UNION ALL SELECT 'fact_daily_kpis', count(*) FROM kpis"""
+
+# Rows written by a full refresh, per table.
+FULL_REFRESH_SQL = _with(*_WAREHOUSE, _ROW_COUNTS_BODY)
+
+# After the landed pages are applied: the warehouse over the raw events plus
+# every accepted record.
+INCREMENTAL_REFRESH_SQL = _with(
+    f"""all_events AS (SELECT * FROM analytics_events
+  UNION ALL BY NAME SELECT * EXCLUDE (page_id) FROM ({INGEST_EVENT_PAGES_SQL}))""",
+    *[c.replace("FROM analytics_events", "FROM all_events") for c in _WAREHOUSE],
+    _ROW_COUNTS_BODY)
+
+REFERENCE_SQL.update({
+    "full_refresh": FULL_REFRESH_SQL,
+    "incremental_refresh": INCREMENTAL_REFRESH_SQL,
+})

@@ -35,8 +35,10 @@ class KeyViolationError(RuntimeError):
 
 def build_for_storage(events: DataFrame, daily: DataFrame, run_ts: datetime) -> Warehouse:
     """The warehouse with the event fact carrying its storage partition column."""
-    fact, ev_rej = facts.fact_analytics_with_rejects(events, run_ts, extra_columns=("date",))
-    fact = fact.withColumnRenamed("_date", snapshots.EVENT_DATE)
+    dated = events.withColumn(snapshots.EVENT_DATE, F.to_date("timestamp"))
+    fact, ev_rej = facts.fact_analytics_with_rejects(dated, run_ts,
+                                                     extra_columns=(snapshots.EVENT_DATE,))
+    fact = fact.withColumnRenamed(f"_{snapshots.EVENT_DATE}", snapshots.EVENT_DATE)
     kpis, daily_rej = facts.fact_daily_kpis_with_rejects(daily, run_ts)
     return Warehouse(
         dim_tools=dimensions.dim_tools(events, run_ts),
