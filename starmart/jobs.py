@@ -402,3 +402,8 @@ def incremental_refresh(spark, source_dir, run_ts=RUN_TS):
     pages = f"{source_dir.rstrip('/')}/event_pages[.]parquet"
     return refresh(spark, _events(spark, source_dir), _daily(spark, source_dir), pages,
                    f"{base}/state", f"{base}/live", f"{base}/checkpoint", run_ts)
+
+
+def tool_affinity(spark, source_dir):
+    from starmart.operators.affinity import tool_affinity as affinity
+    return affinity(_events(spark, source_dir))

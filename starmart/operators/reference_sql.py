@@ -713,3 +713,16 @@ REFERENCE_SQL.update({
     "full_refresh": FULL_REFRESH_SQL,
     "incremental_refresh": INCREMENTAL_REFRESH_SQL,
 })
+
+# Pairs are enumerated here only as a statement of the result on small data.
+TOOL_AFFINITY_SQL = _with("""u AS (SELECT DISTINCT session_id, tool_name FROM analytics_events
+  WHERE session_id IS NOT NULL AND tool_name IS NOT NULL)""",
+"""t AS (SELECT tool_name, count(*) AS sessions FROM u GROUP BY tool_name)""",
+"""p AS (SELECT a.tool_name AS tool_a, b.tool_name AS tool_b, count(*) AS together
+  FROM u a JOIN u b ON a.session_id = b.session_id AND a.tool_name < b.tool_name GROUP BY 1, 2)""",
+"""SELECT p.tool_a, p.tool_b, p.together, ta.sessions AS sessions_a, tb.sessions AS sessions_b,
+  CAST(p.together AS DOUBLE) * CAST((SELECT count(DISTINCT session_id) FROM u) AS DOUBLE)
+    / (CAST(ta.sessions AS DOUBLE) * CAST(tb.sessions AS DOUBLE)) AS lift
+FROM p JOIN t ta ON p.tool_a = ta.tool_name JOIN t tb ON p.tool_b = tb.tool_name""")
+
+REFERENCE_SQL["tool_affinity"] = TOOL_AFFINITY_SQL

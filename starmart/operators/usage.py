@@ -98,16 +98,15 @@ def weekly_retention(events: DataFrame) -> DataFrame:
 
 def heavy_users(events: DataFrame, top: int = 20) -> DataFrame:
     """The ``top`` users by events, with sessions, active days and share of all rows."""
-    per_user = (events.groupBy("user_id")
+    per_user = (events.where(F.col("user_id").isNotNull()).groupBy("user_id")
                 .agg(F.count(F.lit(1)).alias("events"),
                      F.countDistinct("session_id").alias("sessions"),
                      F.countDistinct("date").alias("active_days")))
-    total = F.sum("events").over(Window.partitionBy())
-    return (per_user.withColumn("_all", total)
-            .where(F.col("user_id").isNotNull())
-            .orderBy(F.col("events").desc(), "user_id").limit(top)
+    # All rows, anonymous ones included, as a scalar subquery.
+    total = events.agg(F.count(F.lit(1))).scalar()
+    return (per_user.orderBy(F.col("events").desc(), "user_id").limit(top)
             .select("user_id", "events", "sessions", "active_days",
-                    pct(F.col("events"), F.col("_all"), 2).alias("share_pct")))
+                    pct(F.col("events"), total, 2).alias("share_pct")))
 
 
 def late_arrivals(events: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
