@@ -407,3 +407,13 @@ def incremental_refresh(spark, source_dir, run_ts=RUN_TS):
 def tool_affinity(spark, source_dir):
     from starmart.operators.affinity import tool_affinity as affinity
     return affinity(_events(spark, source_dir))
+
+
+def download_forecast(spark, source_dir):
+    from starmart.operators.forecast import download_forecast as forecast
+    return forecast(_kpis(spark, source_dir))
+
+
+def session_conversion_model(spark, source_dir):
+    from starmart.operators.conversion_model import session_conversion_scores
+    return session_conversion_scores(_events(spark, source_dir))
