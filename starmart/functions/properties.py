@@ -18,7 +18,7 @@ A later duplicate key wins (``spark.sql.variant.allowDuplicateKeys``, set by
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TEXT_KEYS = ("user_agent", "language", "referrer")
@@ -52,32 +52,34 @@ def variant_of(text: Column) -> Column:
     return F.try_parse_json(F.translate(text, "'", '"'))
 
 
+_BLANK = " \t\n\r"
+
+
 def status_of(text: Column, v: Column) -> Column:
     """``null``, ``invalid``, ``non_object`` or ``object``.
 
-    Spark's parser stops after the first complete value; a text with anything
-    but white space after its closing bracket does not parse as a whole, so it
-    is ``invalid``.
+    Once the text parses, its first non-blank character tells objects (``{``)
+    and arrays (``[``) from scalars, which is much cheaper than describing the
+    parsed value.  Spark's parser stops after the first complete value, so a
+    text with anything but blanks after its closing bracket does not parse as
+    a whole and is ``invalid``.
     """
-    kind = F.schema_of_variant(v)
-    tail = F.regexp_replace(text, r"\s+$", "")
-    complete = (F.when(kind.startswith("OBJECT"), tail.endswith("}"))
-                .when(kind.startswith("ARRAY"), tail.endswith("]"))
-                .otherwise(F.lit(True)))
+    head = F.substring(F.ltrim(text, F.lit(_BLANK)), 1, 1)
+    tail = F.rtrim(text, F.lit(_BLANK))
     return (F.when(text.isNull(), F.lit("null"))
-            .when(v.isNull() | ~complete, F.lit("invalid"))
-            .when(kind.startswith("OBJECT"), F.lit("object"))
+            .when(v.isNull(), F.lit("invalid"))
+            .when(head == "{", F.when(tail.endswith("}"), F.lit("object")).otherwise(F.lit("invalid")))
+            .when(head == "[", F.when(tail.endswith("]"), F.lit("non_object")).otherwise(F.lit("invalid")))
             .otherwise(F.lit("non_object")))
 
 
-def parse_properties(text: Column) -> Column:
-    """A struct of ``parse_status`` and the five warehouse fields (see module doc).
+def properties_struct(text: Column, v: Column) -> Column:
+    """The parsed struct from the text and its already-parsed VARIANT ``v``.
 
-    For statuses other than ``object`` the five fields are NULL.  The struct
-    also carries ``user_agent_is_text`` (the key is absent or a string), which
-    decides whether a session context is usable.
+    Fields: ``parse_status``, the five warehouse fields (NULL unless the status
+    is ``object``) and ``user_agent_is_text`` (the key is absent or a string),
+    which decides whether a session context is usable.
     """
-    v = variant_of(text)
     status = status_of(text, v)
     is_object = status == "object"
     ua_raw = _field(v, "user_agent")
@@ -89,3 +91,20 @@ def parse_properties(text: Column) -> Column:
     fields.append((is_object & (ua_raw.isNull() | (F.schema_of_variant(ua_raw) == "STRING")))
                   .alias("user_agent_is_text"))
     return F.struct(*fields)
+
+
+def with_parsed_properties(df: DataFrame, text: str = "properties", out: str = "_p") -> DataFrame:
+    """``df`` plus ``out``, the parsed struct of column ``text``.
+
+    The JSON is parsed into its own column first; Spark does not inline a
+    non-trivial expression that the next projection uses many times, so each
+    row's text is parsed exactly once.
+    """
+    parsed = df.withColumn("_pv", variant_of(F.col(text)))
+    return parsed.withColumn(out, properties_struct(F.col(text), F.col("_pv"))).drop("_pv")
+
+
+def parse_properties(text: Column) -> Column:
+    """The parsed struct as a single expression (for one-off use; prefer
+    ``with_parsed_properties`` on DataFrames, which parses once per row)."""
+    return properties_struct(text, variant_of(text))

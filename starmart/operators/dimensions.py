@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions import calendar as cal
 from starmart.functions import keys
-from starmart.functions.properties import parse_properties
+from starmart.functions.properties import with_parsed_properties
 from starmart.functions.user_agents import UNKNOWN, browser, device_type, operating_system
 from starmart.operators import seeds
 from starmart.operators.ordinal import event_order
@@ -143,8 +143,8 @@ def dim_sessions(events: DataFrame, run_ts: datetime) -> DataFrame:
 
 def dim_sessions_from_state(state: DataFrame, run_ts: datetime) -> DataFrame:
     """Session dimension rows from (possibly merged) session states."""
-    ctx = (state.select("session_id", "session_start", F.col("ctx.properties").alias("properties"))
-           .withColumn("_p", parse_properties(F.col("properties"))))
+    ctx = with_parsed_properties(
+        state.select("session_id", "session_start", F.col("ctx.properties").alias("properties")))
     p = F.col("_p")
     usable = p["user_agent_is_text"]
     no_ctx = F.col("properties").isNull()

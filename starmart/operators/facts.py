@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions import keys
 from starmart.functions.numbers import guarded_rate
-from starmart.functions.properties import parse_properties
+from starmart.functions.properties import with_parsed_properties
 from starmart.operators.ordinal import with_ordinal
 
 FACT_ANALYTICS_COLUMNS = [
@@ -38,16 +38,14 @@ NOT_OBJECT = "properties_not_object"
 
 def event_properties(events: DataFrame) -> DataFrame:
     """Per event row (keyed by ``id``): parse status and the five properties fields."""
-    p = parse_properties(F.col("properties"))
-    return events.select("id", p.alias("_p")).select(
+    return with_parsed_properties(events.select("id", "properties")).select(
         "id", "_p.parse_status", "_p.user_agent", "_p.language", "_p.referrer",
         "_p.file_size_bytes", "_p.processing_time_ms")
 
 
 def staged_events(events: DataFrame) -> DataFrame:
     """Events with their ordinal key and parsed properties (``_p``), before rejection."""
-    return with_ordinal(events.withColumn("_p", parse_properties(F.col("properties"))),
-                        "analytics_key")
+    return with_ordinal(with_parsed_properties(events), "analytics_key")
 
 
 def _fact_row(run_ts: datetime):
@@ -166,8 +164,8 @@ def rejected_rows(events: DataFrame, daily: DataFrame, run_ts: datetime) -> Data
     Rejected events are found from the parsed properties alone, so this does
     not pay for numbering the events.
     """
-    status = parse_properties(F.col("properties"))["parse_status"]
-    event_rejects = events.where(status == "non_object").select(
+    parsed = with_parsed_properties(events.select("id", "properties"))
+    event_rejects = parsed.where(F.col("_p.parse_status") == "non_object").select(
         F.lit("analytics_events").alias("source_table"),
         F.col("id").alias("row_id"),
         F.lit(NOT_OBJECT).alias("reject_reason"))
@@ -210,9 +208,10 @@ def kpi_performance_averages(daily: DataFrame, events: DataFrame) -> DataFrame:
         keys.tool_key(F.col("tool_name")).alias("tool_key"),
         "tool_name")
     matching = events.where(F.col("date").isNotNull() & F.col("tool_name").isNotNull())
-    p = parse_properties(F.col("properties"))
+    p = F.col("_p")
     kept = p["parse_status"] != "non_object"
-    measures = (matching.select("date", "tool_name",
+    measures = (with_parsed_properties(matching.select("date", "tool_name", "properties"))
+                .select("date", "tool_name",
                                 F.when(kept, p["processing_time_ms"]).alias("pt"),
                                 F.when(kept, p["file_size_bytes"]).alias("fs"))
                 .groupBy("date", "tool_name")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions import keys
 from starmart.functions.numbers import pct
-from starmart.functions.properties import parse_properties
+from starmart.functions.properties import with_parsed_properties
 
 MICROS = 1_000_000
 
@@ -157,10 +157,10 @@ def tool_category_conflicts(events: DataFrame) -> DataFrame:
 
 
 def _processing_times(events: DataFrame) -> DataFrame:
-    pt = parse_properties(F.col("properties"))["processing_time_ms"]
-    return (events.where(F.col("tool_name").isNotNull()
+    rows = (events.where(F.col("tool_name").isNotNull()
                          & keys.is_type(F.col("event_type"), keys.PROCESSING))
-            .select("tool_name", pt.alias("ms"))
+            .select("tool_name", "properties"))
+    return (with_parsed_properties(rows).select("tool_name", F.col("_p.processing_time_ms").alias("ms"))
             .where(F.col("ms").isNotNull()))
 
 
@@ -214,10 +214,12 @@ def size_band(size):
 
 def file_size_buckets(events: DataFrame) -> DataFrame:
     """Uploads and bytes per tool and file-size band."""
-    fs = parse_properties(F.col("properties"))["file_size_bytes"]
-    rows = (events.where(F.col("tool_name").isNotNull()
-                         & keys.is_type(F.col("event_type"), keys.UPLOAD))
-            .select("tool_name", fs.alias("size")).where(F.col("size").isNotNull()))
+    uploads = (events.where(F.col("tool_name").isNotNull()
+                            & keys.is_type(F.col("event_type"), keys.UPLOAD))
+               .select("tool_name", "properties"))
+    rows = (with_parsed_properties(uploads)
+            .select("tool_name", F.col("_p.file_size_bytes").alias("size"))
+            .where(F.col("size").isNotNull()))
     return (rows.groupBy("tool_name", size_band(F.col("size")).alias("size_band"))
             .agg(F.count(F.lit(1)).alias("uploads"),
                  F.sum("size").cast("bigint").alias("total_bytes")))
@@ -226,8 +228,7 @@ def file_size_buckets(events: DataFrame) -> DataFrame:
 def classify_user_agents(events: DataFrame) -> DataFrame:
     """Browser, OS and device class per distinct user agent, with events and sessions."""
     from starmart.functions.user_agents import browser, device_type, operating_system
-    p = parse_properties(F.col("properties"))
-    rows = (events.select(p.alias("_p"), "session_id")
+    rows = (with_parsed_properties(events.select("properties", "session_id"))
             .where((F.col("_p.parse_status") == "object") & F.col("_p.user_agent").isNotNull())
             .select(F.col("_p.user_agent").alias("user_agent"), "session_id"))
     per_agent = rows.groupBy("user_agent").agg(F.count(F.lit(1)).alias("events"),

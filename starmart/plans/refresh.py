@@ -66,8 +66,7 @@ def publish(spark: SparkSession, warehouse: Warehouse, warehouse_dir: str,
     snap = f"{warehouse_dir.rstrip('/')}/snapshots/{snapshots.new_snapshot_id(run_ts)}"
     for table in TABLES:
         snapshots.write_table(getattr(warehouse, table), f"{snap}/{table}",
-                              snapshots.PARTITION_COLUMNS.get(table),
-                              snapshots.CLUSTER_KEYS.get(table))
+                              snapshots.PARTITION_COLUMNS.get(table))
     snapshots.write_table(warehouse.rejected, f"{snap}/{snapshots.REJECTED}")
     if not check_primary_keys(stored_warehouse(spark, snap)).isEmpty():
         raise KeyViolationError(f"primary-key violations in {snap}; it was not published")
