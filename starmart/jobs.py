@@ -37,14 +37,20 @@ def _sessions(spark, d):
     return read_source(spark, d, "session_analysis")
 
 
-def warehouse(spark: SparkSession, source_dir: str, run_ts: datetime = RUN_TS) -> Warehouse:
-    return build_warehouse(_events(spark, source_dir), _daily(spark, source_dir), run_ts)
+def warehouse(spark: SparkSession, source_dir: str, run_ts: datetime = RUN_TS,
+              keyed: bool = True) -> Warehouse:
+    return build_warehouse(_events(spark, source_dir), _daily(spark, source_dir), run_ts, keyed)
 
 
 def _kpis(spark, d, run_ts=RUN_TS):
     return facts.fact_daily_kpis(_daily(spark, d), run_ts)
 
 
+def _fact_rows(spark, d, run_ts=RUN_TS):
+    """The event fact for queries that never read ``analytics_key`` (no numbering)."""
+    return facts.fact_analytics(_events(spark, d), run_ts, keyed=False)
+
+
 # --- warehouse tables -------------------------------------------------------
 
 def dim_tools(spark, source_dir, run_ts=RUN_TS):
@@ -106,21 +112,21 @@ def category_performance(spark, source_dir):
 
 
 def peak_usage(spark, source_dir):
-    return dashboards.peak_usage(fact_analytics(spark, source_dir), dim_time(spark, source_dir))
+    return dashboards.peak_usage(_fact_rows(spark, source_dir), dim_time(spark, source_dir))
 
 
 def session_journey(spark, source_dir):
-    return dashboards.session_journey(fact_analytics(spark, source_dir),
+    return dashboards.session_journey(_fact_rows(spark, source_dir),
                                       dim_sessions(spark, source_dir))
 
 
 def conversion_funnel(spark, source_dir):
-    return dashboards.conversion_funnel(fact_analytics(spark, source_dir),
+    return dashboards.conversion_funnel(_fact_rows(spark, source_dir),
                                         dimensions.dim_event_types(spark, RUN_TS))
 
 
 def cohort_adoption(spark, source_dir):
-    return dashboards.cohort_adoption(fact_analytics(spark, source_dir),
+    return dashboards.cohort_adoption(_fact_rows(spark, source_dir),
                                       dim_tools(spark, source_dir), dim_time(spark, source_dir))
 
 
@@ -129,7 +135,7 @@ def download_anomalies(spark, source_dir):
 
 
 def health_check(spark, source_dir):
-    return dashboards.health_check(fact_analytics(spark, source_dir), _kpis(spark, source_dir))
+    return dashboards.health_check(_fact_rows(spark, source_dir), _kpis(spark, source_dir))
 
 
 def platform_kpis(spark, source_dir):
@@ -158,7 +164,7 @@ def daily_conversion(spark, source_dir):
 
 
 def hourly_usage(spark, source_dir):
-    return dashboards.hourly_usage(fact_analytics(spark, source_dir), dim_time(spark, source_dir))
+    return dashboards.hourly_usage(_fact_rows(spark, source_dir), dim_time(spark, source_dir))
 
 
 def tool_error_rates(spark, source_dir):
@@ -172,16 +178,16 @@ def check_primary_keys(spark, source_dir):
 
 
 def check_row_counts(spark, source_dir):
-    return quality.check_row_counts(warehouse(spark, source_dir))
+    return quality.check_row_counts(warehouse(spark, source_dir, keyed=False))
 
 
 def check_freshness(spark, source_dir, as_of=AS_OF, max_age_seconds=7200):
-    return quality.check_freshness(fact_analytics(spark, source_dir), _events(spark, source_dir),
+    return quality.check_freshness(_fact_rows(spark, source_dir), _events(spark, source_dir),
                                    as_of, max_age_seconds)
 
 
 def check_referential_integrity(spark, source_dir):
-    return quality.check_referential_integrity(warehouse(spark, source_dir))
+    return quality.check_referential_integrity(warehouse(spark, source_dir, keyed=False))
 
 
 def source_tables(spark, source_dir) -> dict[str, DataFrame]:

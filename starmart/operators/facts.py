@@ -43,9 +43,16 @@ def event_properties(events: DataFrame) -> DataFrame:
         "_p.file_size_bytes", "_p.processing_time_ms")
 
 
-def staged_events(events: DataFrame) -> DataFrame:
-    """Events with their ordinal key and parsed properties (``_p``), before rejection."""
-    return with_ordinal(with_parsed_properties(events), "analytics_key")
+def staged_events(events: DataFrame, keyed: bool = True) -> DataFrame:
+    """Events with their ordinal key and parsed properties (``_p``), before rejection.
+
+    With ``keyed=False`` the key is NULL and the numbering (two shuffles) is
+    skipped, for queries that never read the key.
+    """
+    parsed = with_parsed_properties(events)
+    if keyed:
+        return with_ordinal(parsed, "analytics_key")
+    return parsed.withColumn("analytics_key", F.lit(None).cast("bigint"))
 
 
 def _fact_row(run_ts: datetime):
@@ -69,13 +76,14 @@ def _fact_row(run_ts: datetime):
 
 
 def fact_analytics_with_rejects(events: DataFrame, run_ts: datetime,
-                                extra_columns: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+                                extra_columns: tuple[str, ...] = (),
+                                keyed: bool = True) -> tuple[DataFrame, DataFrame]:
     """(fact, rejected) where rejected has ``source_table, row_id, reject_reason``.
 
     ``extra_columns`` are source columns carried into the fact for storage
-    (for example the event ``date`` used to partition it on disk).
+    (for example the day used to partition it on disk).
     """
-    staged = staged_events(events)
+    staged = staged_events(events, keyed)
     rejected_flag = F.col("_p.parse_status") == "non_object"
     fact = staged.where(~rejected_flag).select(*_fact_row(run_ts),
                                                *[F.col(c).alias(f"_{c}") for c in extra_columns])
@@ -86,8 +94,9 @@ def fact_analytics_with_rejects(events: DataFrame, run_ts: datetime,
     return fact, rejects
 
 
-def fact_analytics(events: DataFrame, run_ts: datetime) -> DataFrame:
-    return fact_analytics_with_rejects(events, run_ts)[0]
+def fact_analytics(events: DataFrame, run_ts: datetime, keyed: bool = True) -> DataFrame:
+    """The event fact; ``keyed=False`` leaves ``analytics_key`` NULL (see ``staged_events``)."""
+    return fact_analytics_with_rejects(events, run_ts, keyed=keyed)[0]
 
 
 def ranked_daily_usage(daily: DataFrame) -> DataFrame:

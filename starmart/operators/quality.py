@@ -87,15 +87,20 @@ RELATIONSHIPS = [
 
 
 def check_referential_integrity(warehouse: Warehouse) -> DataFrame:
-    """Six rows: non-NULL fact keys that match no dimension row (anti joins)."""
+    """Six rows: non-NULL fact keys that match no dimension row.
+
+    Each fact is reduced to (key, rows) per relationship before the anti join,
+    so the joins run on distinct keys, not on fact rows.
+    """
     tables = warehouse.tables()
     out = None
     for name, fact_name, fk, dim_name, pk in RELATIONSHIPS:
-        fact_keys = tables[fact_name].select(F.col(fk).alias("_k")).where(F.col("_k").isNotNull())
-        dim_keys = tables[dim_name].select(F.col(pk).alias("_k")).distinct()
+        fact_keys = (tables[fact_name].where(F.col(fk).isNotNull())
+                     .groupBy(F.col(fk).alias("_k")).agg(F.count(F.lit(1)).alias("_n")))
+        dim_keys = tables[dim_name].select(F.col(pk).alias("_k"))
         part = (fact_keys.join(dim_keys, "_k", "left_anti")
                 .agg(F.lit(name).alias("relationship"),
-                     F.count(F.lit(1)).alias("orphan_rows")))
+                     F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("orphan_rows")))
         out = part if out is None else out.unionByName(part)
     return out.withColumn("passed", F.col("orphan_rows") == 0)
 
