@@ -37,6 +37,12 @@ def _text(v: Column, key: str) -> Column:
             .when(F.schema_of_variant(raw) == "STRING", F.try_variant_get(v, f"$.{key}", "string")))
 
 
+def text_field(v: Column, key: str) -> Column:
+    """String value of top-level ``key`` of a parsed object; NULL when absent or not a string."""
+    raw = _field(v, key)
+    return F.when(F.schema_of_variant(raw) == "STRING", F.try_variant_get(v, f"$.{key}", "string"))
+
+
 def _number(v: Column, key: str) -> Column:
     raw = _field(v, key)
     kind = F.schema_of_variant(raw)

@@ -423,3 +423,12 @@ def download_forecast(spark, source_dir):
 def session_conversion_model(spark, source_dir):
     from starmart.operators.conversion_model import session_conversion_scores
     return session_conversion_scores(_events(spark, source_dir))
+
+
+def error_codes(spark, source_dir):
+    return usage.error_codes(_events(spark, source_dir))
+
+
+def feed_republication(spark, source_dir):
+    from starmart.operators.drift import feed_republication as republication
+    return republication(_daily(spark, source_dir))

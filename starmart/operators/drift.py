@@ -31,3 +31,23 @@ def daily_usage_drift(daily: DataFrame, events: DataFrame) -> DataFrame:
               .when(same, "match").otherwise("differ"))
     return j.select("date", "tool_name", "feed_events", "event_events", "feed_uploads",
                     "event_uploads", "feed_downloads", "event_downloads", status.alias("status"))
+
+
+def feed_republication(daily: DataFrame) -> DataFrame:
+    """Date x tool pairs of the daily feed that were published more than once.
+
+    Per pair: distinct versions (by id), first and last publication time, and
+    downloads in the first and the latest version (latest ``updated_at``, then
+    largest id), so late revisions of published numbers are visible.
+    """
+    versions = daily.where(F.col("date").isNotNull() & F.col("tool_name").isNotNull()) \
+                    .dropDuplicates(["id"])
+    order = F.struct("updated_at", "id")
+    return (versions.groupBy("date", "tool_name")
+            .agg(F.count(F.lit(1)).alias("versions"),
+                 F.min("updated_at").alias("first_published"),
+                 F.max("updated_at").alias("last_published"),
+                 F.min_by("downloads", order).alias("first_downloads"),
+                 F.max_by("downloads", order).alias("latest_downloads"))
+            .where(F.col("versions") > 1)
+            .withColumn("downloads_change", F.col("latest_downloads") - F.col("first_downloads")))

@@ -726,3 +726,22 @@ TOOL_AFFINITY_SQL = _with("""u AS (SELECT DISTINCT session_id, tool_name FROM an
 FROM p JOIN t ta ON p.tool_a = ta.tool_name JOIN t tb ON p.tool_b = tb.tool_name""")
 
 REFERENCE_SQL["tool_affinity"] = TOOL_AFFINITY_SQL
+
+ERROR_CODES_SQL = _with(PARSED, """c AS (
+  SELECT tool_name, session_id,
+    coalesce(CASE WHEN parse_status = 'object' AND json_type(j, '$.error_code') = 'VARCHAR'
+                  THEN json_extract_string(j, '$.error_code') END, '(none)') AS error_code
+  FROM objects WHERE tool_name IS NOT NULL AND event_type = 'error_occurred'
+)""", f"""SELECT tool_name, error_code, count(*) AS errors, count(DISTINCT session_id) AS sessions,
+  {_pct('count(*)', 'sum(count(*)) OVER (PARTITION BY tool_name)', 1)} AS share_pct
+FROM c GROUP BY tool_name, error_code""")
+
+FEED_REPUBLICATION_SQL = """SELECT date, tool_name, count(*) AS versions, min(updated_at) AS first_published,
+  max(updated_at) AS last_published,
+  arg_min(downloads, (updated_at, id)) AS first_downloads,
+  arg_max(downloads, (updated_at, id)) AS latest_downloads,
+  arg_max(downloads, (updated_at, id)) - arg_min(downloads, (updated_at, id)) AS downloads_change
+FROM (SELECT DISTINCT * FROM daily_tool_usage WHERE date IS NOT NULL AND tool_name IS NOT NULL)
+GROUP BY date, tool_name HAVING count(*) > 1"""
+
+REFERENCE_SQL.update({"error_codes": ERROR_CODES_SQL, "feed_republication": FEED_REPUBLICATION_SQL})

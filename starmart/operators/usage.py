@@ -237,3 +237,24 @@ def classify_user_agents(events: DataFrame) -> DataFrame:
     return per_agent.select("user_agent", browser(ua).alias("browser"),
                             operating_system(ua).alias("operating_system"),
                             device_type(ua).alias("device_type"), "events", "sessions")
+
+
+def error_codes(events: DataFrame) -> DataFrame:
+    """Errors per tool and client error code, with affected sessions and the
+    code's share of the tool's errors.
+
+    The code is the string ``error_code`` of the event's properties object;
+    ``(none)`` when the properties are not an object or carry no string code.
+    """
+    from starmart.functions.properties import status_of, text_field, variant_of
+    errors = (events.where(F.col("tool_name").isNotNull()
+                           & keys.is_type(F.col("event_type"), keys.ERROR))
+              .select("tool_name", "session_id", "properties")
+              .withColumn("_v", variant_of(F.col("properties"))))
+    is_object = status_of(F.col("properties"), F.col("_v")) == "object"
+    coded = errors.select("tool_name", "session_id", F.coalesce(
+        F.when(is_object, text_field(F.col("_v"), "error_code")), F.lit("(none)")).alias("error_code"))
+    per_code = coded.groupBy("tool_name", "error_code").agg(
+        F.count(F.lit(1)).alias("errors"), F.countDistinct("session_id").alias("sessions"))
+    tool_total = F.sum("errors").over(Window.partitionBy("tool_name"))
+    return per_code.withColumn("share_pct", pct(F.col("errors"), tool_total, 1))
