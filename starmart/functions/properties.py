@@ -79,6 +79,18 @@ def status_of(text: Column, v: Column) -> Column:
             .otherwise(F.lit("non_object")))
 
 
+def may_be_non_object(text: Column) -> Column:
+    """False for texts that cannot be a JSON non-object: NULL, or starting with ``{``
+    (those are objects or invalid).  A cheap pre-filter before parsing."""
+    head = F.substring(F.ltrim(text, F.lit(_BLANK)), 1, 1)
+    return text.isNotNull() & (head != "{")
+
+
+def is_non_object(text: Column) -> Column:
+    """True when the text parses to a JSON value that is not an object."""
+    return may_be_non_object(text) & (status_of(text, variant_of(text)) == "non_object")
+
+
 def properties_struct(text: Column, v: Column) -> Column:
     """The parsed struct from the text and its already-parsed VARIANT ``v``.
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions import keys
 from starmart.functions.numbers import guarded_rate
-from starmart.functions.properties import with_parsed_properties
+from starmart.functions.properties import is_non_object, may_be_non_object, with_parsed_properties
 from starmart.operators.ordinal import with_ordinal
 
 FACT_ANALYTICS_COLUMNS = [
@@ -87,11 +87,21 @@ def fact_analytics_with_rejects(events: DataFrame, run_ts: datetime,
     rejected_flag = F.col("_p.parse_status") == "non_object"
     fact = staged.where(~rejected_flag).select(*_fact_row(run_ts),
                                                *[F.col(c).alias(f"_{c}") for c in extra_columns])
-    rejects = staged.where(rejected_flag).select(
+    return fact, rejected_events(events)
+
+
+def rejected_events(events: DataFrame) -> DataFrame:
+    """Events whose properties are a JSON non-object.
+
+    Texts starting with ``{`` are filtered out before any parsing, so only the
+    few remaining rows are parsed.
+    """
+    props = F.col("properties")
+    candidates = events.select("id", "properties").where(may_be_non_object(props))
+    return candidates.where(is_non_object(props)).select(
         F.lit("analytics_events").alias("source_table"),
         F.col("id").alias("row_id"),
         F.lit(NOT_OBJECT).alias("reject_reason"))
-    return fact, rejects
 
 
 def fact_analytics(events: DataFrame, run_ts: datetime, keyed: bool = True) -> DataFrame:
@@ -170,15 +180,10 @@ def rejected_rows(events: DataFrame, daily: DataFrame, run_ts: datetime) -> Data
     """Every source row left out of the two facts, with the reason.
 
     Law: distinct source ids = fact rows + rejected rows, per source table.
-    Rejected events are found from the parsed properties alone, so this does
-    not pay for numbering the events.
+    Rejected events are found from the properties alone, so this does not pay
+    for numbering the events.
     """
-    parsed = with_parsed_properties(events.select("id", "properties"))
-    event_rejects = parsed.where(F.col("_p.parse_status") == "non_object").select(
-        F.lit("analytics_events").alias("source_table"),
-        F.col("id").alias("row_id"),
-        F.lit(NOT_OBJECT).alias("reject_reason"))
-    return event_rejects.unionByName(fact_daily_kpis_with_rejects(daily, run_ts)[1])
+    return rejected_events(events).unionByName(fact_daily_kpis_with_rejects(daily, run_ts)[1])
 
 
 def derive_daily_tool_usage(events: DataFrame) -> DataFrame:
