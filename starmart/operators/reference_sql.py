@@ -745,3 +745,63 @@ FROM (SELECT DISTINCT * FROM daily_tool_usage WHERE date IS NOT NULL AND tool_na
 GROUP BY date, tool_name HAVING count(*) > 1"""
 
 REFERENCE_SQL.update({"error_codes": ERROR_CODES_SQL, "feed_republication": FEED_REPUBLICATION_SQL})
+
+# The merged fact equals the KPI fact over the whole feed, for any cutoff.
+MERGE_DAILY_USAGE_UPDATES_SQL = _with(FEED, KPIS, """SELECT kpi_key, date, tool_key, total_events, total_uploads,
+  total_processing, total_downloads, total_errors, unique_sessions, unique_users, page_views,
+  upload_to_processing_rate, processing_to_download_rate, upload_to_download_rate FROM kpis""")
+
+
+def _quality_report() -> str:
+    tables = ["dim_tools", "dim_time", "dim_event_types", "dim_sessions", "fact_analytics",
+              "fact_daily_kpis", "daily_tool_usage"]
+    pk_rows = "\nUNION ALL\n".join([
+        _violations("dim_tools", "tool_key", "dim_tools"),
+        _violations("dim_time", "time_key", "dim_time"),
+        _violations("dim_sessions", "session_key", "dim_sessions"),
+        _violations("dim_event_types", "event_type_key", "dim_event_types"),
+        _violations("fact_analytics", "analytics_key", "fact"),
+        _violations("fact_daily_kpis", "kpi_key", "kpis"),
+        _violations("daily_tool_usage", "k",
+                    "(SELECT CAST(date AS VARCHAR) || '_' || tool_name AS k FROM daily_tool_usage)")])
+    names = ", ".join(f"('{t}')" for t in tables)
+    ri = "\nUNION ALL\n".join([
+        _orphans("fact_analytics.tool_key->dim_tools", "fact", "tool_key", "dim_tools", "tool_key"),
+        _orphans("fact_analytics.time_key->dim_time", "fact", "time_key", "dim_time", "time_key"),
+        _orphans("fact_analytics.session_key->dim_sessions", "fact", "session_key", "dim_sessions",
+                 "session_key"),
+        _orphans("fact_analytics.event_type_key->dim_event_types", "fact", "event_type_key",
+                 "dim_event_types", "event_type_key"),
+        _orphans("fact_daily_kpis.tool_key->dim_tools", "kpis", "tool_key", "dim_tools", "tool_key"),
+        _orphans("fact_daily_kpis.date->dim_time", "kpis", "date", "dim_time", "date")])
+    return _with(*_WAREHOUSE, f"pk AS ({pk_rows})", f"ri AS ({ri})", """rc AS (
+  SELECT 'analytics_events' AS t, (SELECT count(DISTINCT id) FROM analytics_events) AS e, (SELECT count(*) FROM analytics_events) AS a
+  UNION ALL SELECT 'daily_tool_usage', (SELECT count(DISTINCT id) FROM daily_tool_usage), (SELECT count(*) FROM daily_tool_usage)
+  UNION ALL SELECT 'session_analysis', (SELECT count(DISTINCT session_id) FROM session_analysis), (SELECT count(*) FROM session_analysis))""",
+        f"""SELECT 'primary_key' AS check_name, n.t AS subject, CAST(count(pk.table_name) AS BIGINT) AS observed,
+  count(pk.table_name) = 0 AS passed
+FROM (VALUES {names}) n(t) LEFT JOIN pk ON pk.table_name = n.t GROUP BY n.t
+UNION ALL SELECT 'row_count', 'dim_tools', count(*), count(*) > 0 FROM dim_tools
+UNION ALL SELECT 'row_count', 'dim_time', count(*), count(*) > 0 FROM dim_time
+UNION ALL SELECT 'row_count', 'dim_event_types', count(*), count(*) > 0 FROM dim_event_types
+UNION ALL SELECT 'row_count', 'dim_sessions', count(*), count(*) > 0 FROM dim_sessions
+UNION ALL SELECT 'row_count', 'fact_analytics', count(*), count(*) > 0 FROM fact
+UNION ALL SELECT 'row_count', 'fact_daily_kpis', count(*), count(*) > 0 FROM kpis
+UNION ALL SELECT 'freshness', 'fact_analytics',
+  CAST(floor((epoch_us({AS_OF_SQL}) - epoch_us(max(created_at))) / 1000000) AS BIGINT),
+  coalesce(floor((epoch_us({AS_OF_SQL}) - epoch_us(max(created_at))) / 1000000) <= 7200, false) FROM fact
+UNION ALL SELECT 'referential_integrity', relationship, orphan_rows, orphan_rows = 0 FROM ri
+UNION ALL SELECT 'reconciliation', t, a - e, a = e FROM rc
+UNION ALL SELECT 'rejected_rows', 'fact_analytics', count(*), count(*) = 0 FROM fact_analytics WHERE parse_status = 'non_object'
+UNION ALL SELECT 'rejected_rows', 'fact_daily_kpis', count(*), count(*) = 0 FROM feed_ranked WHERE status <> 'latest'
+UNION ALL SELECT 'null_tool_keys', 'fact_analytics', CAST(sum(CASE WHEN tool_key IS NULL THEN 1 ELSE 0 END) AS BIGINT),
+  sum(CASE WHEN tool_key IS NULL THEN 1 ELSE 0 END) = 0 FROM fact
+UNION ALL SELECT 'downloads_exceed_uploads', 'fact_daily_kpis',
+  CAST(sum(CASE WHEN total_downloads > total_uploads THEN 1 ELSE 0 END) AS BIGINT),
+  sum(CASE WHEN total_downloads > total_uploads THEN 1 ELSE 0 END) = 0 FROM kpis""")
+
+
+QUALITY_REPORT_SQL = _quality_report()
+
+REFERENCE_SQL.update({"merge_daily_usage_updates": MERGE_DAILY_USAGE_UPDATES_SQL,
+                      "quality_report": QUALITY_REPORT_SQL})
