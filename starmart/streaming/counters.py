@@ -13,6 +13,12 @@ partitions touched by the batch are recomputed from the increments and pairs
 of those partitions (partition-pruned reads) and swapped in with a dynamic
 partition overwrite.  Every write is keyed by the batch id, so a batch that
 is replayed after a failure rewrites the same files: no double counting.
+
+Every ``compact_every`` batches the state up to that batch is folded into
+``compacted/upto=N`` (summed increments, distinct pairs), marked done last;
+later reads take the newest done compaction plus the batches after it, so a
+day touched by thousands of micro-batches is still read as a few files.
+Compaction is a pure function of the batches it covers, so it is replay-safe.
 """
 
 from __future__ import annotations
@@ -23,19 +29,22 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.plans.snapshots import exists, list_dirs
+
 PART = "_part"
 
 
 class CounterTable:
     def __init__(self, state_dir: str, keys: Sequence[str], partition: Column,
                  additive: dict[str, Column], distinct: dict[str, Column],
-                 where: Column | None = None):
+                 where: Column | None = None, compact_every: int = 50):
         self.state_dir = state_dir.rstrip("/")
         self.keys = list(keys)
         self.partition = partition
         self.additive = additive
         self.distinct = distinct
         self.where = where
+        self.compact_every = compact_every
 
     @property
     def result_path(self) -> str:
@@ -65,10 +74,38 @@ class CounterTable:
             rows.unpersist()
         if touched:
             self.recompute(spark, touched, batch_id)
+        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
+            self.compact(spark, batch_id)
+
+    def _compaction(self, spark: SparkSession, upto: int) -> int | None:
+        """The newest finished compaction covering batches <= ``upto``."""
+        done = [int(d.split("=", 1)[1]) for d in list_dirs(spark, f"{self.state_dir}/compacted")
+                if d.startswith("upto=")]
+        done = [m for m in done if m <= upto
+                and exists(spark, f"{self.state_dir}/compacted/upto={m}/_DONE")]
+        return max(done) if done else None
 
-    def _read(self, spark: SparkSession, name: str, touched: list, upto: int) -> DataFrame:
-        df = spark.read.parquet(f"{self.state_dir}/{name}")
-        return df.where(F.col(PART).isin(touched) & (F.col("batch_id") <= upto))
+    def _read(self, spark: SparkSession, name: str, touched: list | None, upto: int) -> DataFrame:
+        base = self._compaction(spark, upto)
+        batches = spark.read.parquet(f"{self.state_dir}/{name}")
+        after = F.col("batch_id") <= upto
+        if base is not None:
+            after = after & (F.col("batch_id") > base)
+        batches = batches.where(after).drop("batch_id")
+        if base is not None:
+            batches = batches.unionByName(
+                spark.read.parquet(f"{self.state_dir}/compacted/upto={base}/{name}"))
+        return batches.where(F.col(PART).isin(touched)) if touched is not None else batches
+
+    def compact(self, spark: SparkSession, upto: int) -> None:
+        root = f"{self.state_dir}/compacted/upto={upto}"
+        inc = (self._read(spark, "increments", None, upto).groupBy(*self.keys, PART)
+               .agg(*[F.sum(n).cast("bigint").alias(n) for n in self.additive]))
+        self._write(inc, f"{root}/increments")
+        for name in self.distinct:
+            self._write(self._read(spark, f"distinct_{name}", None, upto).distinct(),
+                        f"{root}/distinct_{name}")
+        spark.createDataFrame([(upto,)], "upto long").write.mode("overwrite").parquet(f"{root}/_DONE")
 
     def recompute(self, spark: SparkSession, touched: list, upto: int) -> None:
         out = (self._read(spark, "increments", touched, upto)

@@ -25,7 +25,7 @@ def _count_type(name: str):
     return keys.is_type(F.col("event_type"), name).cast("bigint")
 
 
-def daily_usage_counters(state_dir: str) -> CounterTable:
+def daily_usage_counters(state_dir: str, compact_every: int = 50) -> CounterTable:
     """Date x tool counters in the shape of the published daily usage feed."""
     return CounterTable(
         state_dir, keys=["date", "tool_name"], partition=F.col("date"),
@@ -36,22 +36,23 @@ def daily_usage_counters(state_dir: str) -> CounterTable:
                   "errors": _count_type(keys.ERROR),
                   "page_views": _count_type(keys.PAGE_VIEW)},
         distinct={"unique_sessions": F.col("session_id"), "unique_users": F.col("user_id")},
-        where=F.col("date").isNotNull() & F.col("tool_name").isNotNull())
+        where=F.col("date").isNotNull() & F.col("tool_name").isNotNull(),
+        compact_every=compact_every)
 
 
-def hourly_event_counters(state_dir: str) -> CounterTable:
+def hourly_event_counters(state_dir: str, compact_every: int = 50) -> CounterTable:
     """Events and distinct sessions per (hour of timestamp, exact event type)."""
     return CounterTable(
         state_dir, keys=["event_hour", "event_type"], partition=F.to_date("event_hour"),
         additive={"events": F.lit(1).cast("bigint")},
         distinct={"sessions": F.col("session_id")},
-        where=F.col("event_hour").isNotNull())
+        where=F.col("event_hour").isNotNull(), compact_every=compact_every)
 
 
 def streaming_daily_tool_usage(spark: SparkSession, source: str, state_dir: str,
                                checkpoint_dir: str, max_files_per_trigger: int | None = None,
-                               available_now: bool = True) -> DataFrame:
-    table = daily_usage_counters(state_dir)
+                               available_now: bool = True, compact_every: int = 50) -> DataFrame:
+    table = daily_usage_counters(state_dir, compact_every)
     stream = file_stream(spark, source, ANALYTICS_EVENTS, max_files_per_trigger)
     run_batches(stream, table.process, checkpoint_dir, available_now=available_now)
     return table.read_result(spark).select(*DAILY_USAGE_COLUMNS)
@@ -59,8 +60,8 @@ def streaming_daily_tool_usage(spark: SparkSession, source: str, state_dir: str,
 
 def streaming_hourly_events(spark: SparkSession, source: str, state_dir: str,
                             checkpoint_dir: str, max_files_per_trigger: int | None = None,
-                            available_now: bool = True) -> DataFrame:
-    table = hourly_event_counters(state_dir)
+                            available_now: bool = True, compact_every: int = 50) -> DataFrame:
+    table = hourly_event_counters(state_dir, compact_every)
     stream = (file_stream(spark, source, ANALYTICS_EVENTS, max_files_per_trigger)
               .withColumn("event_hour", F.date_trunc("hour", F.col("timestamp")).cast("timestamp_ntz")))
     run_batches(stream, table.process, checkpoint_dir, available_now=available_now)

@@ -46,7 +46,11 @@ def _run_in_two_sessions(spark, events, scratch, job):
 
 
 def test_daily_usage_stream_equals_batch(spark, events, scratch):
-    got = _run_in_two_sessions(spark, events, scratch, streaming.streaming_daily_tool_usage)
+    def job(*args):
+        # Compacting every two batches exercises reads across a compaction.
+        return streaming.streaming_daily_tool_usage(*args, compact_every=2)
+    got = _run_in_two_sessions(spark, events, scratch, job)
+    assert os.path.isdir(os.path.join(scratch, "state", "compacted", "upto=4"))
     want = facts.derive_daily_tool_usage(events)
     assert not diff(rows_of_spark(got), rows_of_spark(want.select(*got.columns)))
 
