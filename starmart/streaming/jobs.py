@@ -70,20 +70,52 @@ def streaming_hourly_events(spark: SparkSession, source: str, state_dir: str,
 
 # --- session summaries --------------------------------------------------------
 
-def _session_changes_writer(state_dir: str):
+def _latest_per_session(changes: DataFrame) -> DataFrame:
+    cols = [c for c in changes.columns if c not in ("session_id", "batch_id")]
+    return (changes.groupBy("session_id")
+            .agg(F.max_by(F.struct(*cols, "batch_id"), F.col("batch_id")).alias("_r"))
+            .select("session_id", "_r.*"))
+
+
+def _newest_compaction(spark: SparkSession, state_dir: str, upto: int | None = None) -> int | None:
+    from starmart.plans.snapshots import exists, list_dirs
+    done = [int(d.split("=", 1)[1]) for d in list_dirs(spark, f"{state_dir}/compacted")
+            if d.startswith("upto=")]
+    done = [m for m in done if (upto is None or m <= upto)
+            and exists(spark, f"{state_dir}/compacted/upto={m}/_DONE")]
+    return max(done) if done else None
+
+
+def _session_changes(spark: SparkSession, state_dir: str, upto: int | None = None) -> DataFrame:
+    """Changed rows after the newest compaction, plus that compaction."""
+    base = _newest_compaction(spark, state_dir, upto)
+    changes = spark.read.parquet(f"{state_dir}/changes")
+    if upto is not None:
+        changes = changes.where(F.col("batch_id") <= upto)
+    if base is None:
+        return changes
+    compacted = spark.read.parquet(f"{state_dir}/compacted/upto={base}/sessions")
+    return changes.where(F.col("batch_id") > base).unionByName(compacted)
+
+
+def _session_changes_writer(state_dir: str, compact_every: int):
     def write(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("batch_id", F.lit(batch_id))
          .write.mode("overwrite").parquet(f"{state_dir}/changes/batch_id={batch_id}"))
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            spark = batch.sparkSession
+            root = f"{state_dir}/compacted/upto={batch_id}"
+            (_latest_per_session(_session_changes(spark, state_dir, batch_id))
+             .write.mode("overwrite").parquet(f"{root}/sessions"))
+            spark.createDataFrame([(batch_id,)], "upto long").write.mode("overwrite") \
+                .parquet(f"{root}/_DONE")
     return write
 
 
 def read_session_summaries(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The current summary per session: its latest changed row (merge on read)."""
-    changes = spark.read.parquet(f"{state_dir}/changes")
-    cols = [c for c in changes.columns if c not in ("session_id", "batch_id")]
-    latest = (changes.groupBy("session_id")
-              .agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("_r"))
-              .select("session_id", "_r.*"))
+    """The current summary per session: its latest changed row (merge on read over
+    the newest compaction and the batches after it)."""
+    latest = _latest_per_session(_session_changes(spark, state_dir))
     return (latest
             .withColumn("duration_seconds", seconds_between(F.col("session_start"),
                                                             F.col("session_end")))
@@ -94,7 +126,7 @@ def read_session_summaries(spark: SparkSession, state_dir: str) -> DataFrame:
 
 def streaming_session_summary(spark: SparkSession, source: str, state_dir: str,
                               checkpoint_dir: str, max_files_per_trigger: int | None = None,
-                              available_now: bool = True) -> DataFrame:
+                              available_now: bool = True, compact_every: int = 50) -> DataFrame:
     """Per-session summaries kept in Spark's state store; each micro-batch emits
     the sessions it changed (update mode), appended under its batch id.
 
@@ -114,6 +146,6 @@ def streaming_session_summary(spark: SparkSession, source: str, state_dir: str,
                       F.count_if(keys.is_type(et, keys.DOWNLOAD)).alias("downloads"),
                       F.count_if(keys.is_type(et, keys.ERROR)).alias("errors"),
                       F.collect_set("tool_name").alias("tool_set")))
-    run_batches(summaries, _session_changes_writer(state_dir), checkpoint_dir,
+    run_batches(summaries, _session_changes_writer(state_dir, compact_every), checkpoint_dir,
                 output_mode="update", available_now=available_now)
     return read_session_summaries(spark, state_dir)

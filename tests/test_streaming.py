@@ -56,7 +56,10 @@ def test_daily_usage_stream_equals_batch(spark, events, scratch):
 
 
 def test_session_stream_equals_batch(spark, events, scratch):
-    got = _run_in_two_sessions(spark, events, scratch, streaming.streaming_session_summary)
+    def job(*args):
+        return streaming.streaming_session_summary(*args, compact_every=2)
+    got = _run_in_two_sessions(spark, events, scratch, job)
+    assert os.path.isdir(os.path.join(scratch, "state", "compacted", "upto=4"))
     want = sessions.session_durations(events)
     assert not diff(rows_of_spark(got), rows_of_spark(want.select(*got.columns)))
 
