@@ -53,13 +53,8 @@ def merge_into(spark: SparkSession, stored_path: str, updates: DataFrame, run_ts
               .agg(F.max_by(F.struct(*cols), F.struct("_updated_at", "_source_id")).alias("_r"))
               .select("_r.*"))
     write_fact(merged.select(*cols), staging_path)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (spark.read.parquet(staging_path).select(*cols).write.mode("overwrite")
-         .partitionBy("date").parquet(stored_path))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (spark.read.parquet(staging_path).select(*cols).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(stored_path))
     return spark.read.parquet(stored_path)
 
 
