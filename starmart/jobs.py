@@ -47,8 +47,9 @@ def _kpis(spark, d, run_ts=RUN_TS):
 
 
 def _fact_rows(spark, d, run_ts=RUN_TS):
-    """The event fact for queries that never read ``analytics_key`` (no numbering)."""
-    return facts.fact_analytics(_events(spark, d), run_ts, keyed=False)
+    """The event fact for queries that read neither ``analytics_key`` nor the two
+    measures: no numbering, and object-shaped properties are not parsed."""
+    return facts.fact_analytics(_events(spark, d), run_ts, keyed=False, measures=False)
 
 
 # --- warehouse tables -------------------------------------------------------

@@ -43,13 +43,25 @@ def event_properties(events: DataFrame) -> DataFrame:
         "_p.file_size_bytes", "_p.processing_time_ms")
 
 
-def staged_events(events: DataFrame, keyed: bool = True) -> DataFrame:
+def _light_properties(events: DataFrame) -> DataFrame:
+    """``_p`` with only ``parse_status`` told apart as non_object or not, and NULL
+    measures: enough to pick the fact's rows without parsing object texts."""
+    status = F.when(is_non_object(F.col("properties")), F.lit("non_object")).otherwise(F.lit("object"))
+    return events.withColumn("_p", F.struct(
+        status.alias("parse_status"),
+        F.lit(None).cast("bigint").alias("file_size_bytes"),
+        F.lit(None).cast("bigint").alias("processing_time_ms")))
+
+
+def staged_events(events: DataFrame, keyed: bool = True, measures: bool = True) -> DataFrame:
     """Events with their ordinal key and parsed properties (``_p``), before rejection.
 
     With ``keyed=False`` the key is NULL and the numbering (two shuffles) is
-    skipped, for queries that never read the key.
+    skipped; with ``measures=False`` the two measures are NULL and object-shaped
+    properties are not parsed.  Both are for queries that never read those
+    columns.
     """
-    parsed = with_parsed_properties(events)
+    parsed = with_parsed_properties(events) if measures else _light_properties(events)
     if keyed:
         return with_ordinal(parsed, "analytics_key")
     return parsed.withColumn("analytics_key", F.lit(None).cast("bigint"))
@@ -77,13 +89,14 @@ def _fact_row(run_ts: datetime):
 
 def fact_analytics_with_rejects(events: DataFrame, run_ts: datetime,
                                 extra_columns: tuple[str, ...] = (),
-                                keyed: bool = True) -> tuple[DataFrame, DataFrame]:
+                                keyed: bool = True,
+                                measures: bool = True) -> tuple[DataFrame, DataFrame]:
     """(fact, rejected) where rejected has ``source_table, row_id, reject_reason``.
 
     ``extra_columns`` are source columns carried into the fact for storage
     (for example the day used to partition it on disk).
     """
-    staged = staged_events(events, keyed)
+    staged = staged_events(events, keyed, measures)
     rejected_flag = F.col("_p.parse_status") == "non_object"
     fact = staged.where(~rejected_flag).select(*_fact_row(run_ts),
                                                *[F.col(c).alias(f"_{c}") for c in extra_columns])
@@ -104,9 +117,11 @@ def rejected_events(events: DataFrame) -> DataFrame:
         F.lit(NOT_OBJECT).alias("reject_reason"))
 
 
-def fact_analytics(events: DataFrame, run_ts: datetime, keyed: bool = True) -> DataFrame:
-    """The event fact; ``keyed=False`` leaves ``analytics_key`` NULL (see ``staged_events``)."""
-    return fact_analytics_with_rejects(events, run_ts, keyed=keyed)[0]
+def fact_analytics(events: DataFrame, run_ts: datetime, keyed: bool = True,
+                   measures: bool = True) -> DataFrame:
+    """The event fact; ``keyed=False`` leaves ``analytics_key`` NULL and
+    ``measures=False`` the two measures (see ``staged_events``)."""
+    return fact_analytics_with_rejects(events, run_ts, keyed=keyed, measures=measures)[0]
 
 
 def ranked_daily_usage(daily: DataFrame) -> DataFrame:

@@ -37,7 +37,10 @@ def test_pair_counting_is_the_only_python_and_is_batched(spark):
 
 def test_funnel_reads_the_events_once_without_numbering(spark):
     plan = plan_of(jobs.conversion_funnel(spark, data_dir("sf0.001")))
-    assert len([s for s in scans(plan) if "analytics_events" in s]) == 1
+    (scan,) = scans(plan)
+    # Only the two columns the funnel needs are read.
+    assert scan.split("[", 1)[1].split("]", 1)[0].replace(" ", "").split(",")[0].startswith("event_type")
+    assert "properties" in scan and "timestamp" not in scan.split("]", 1)[0]
 
 
 def test_scans_read_only_needed_columns(spark):
