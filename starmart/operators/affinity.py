@@ -35,15 +35,18 @@ def _pair_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             return
         sessions = frame["session_id"].to_numpy()
         codes, names = pd.factorize(frame["tool_name"], sort=True)
+        codes = codes.astype(np.int64)
         n = len(names)
         starts = np.flatnonzero(np.r_[True, sessions[1:] != sessions[:-1]])
-        ends = np.r_[starts[1:], len(sessions)]
+        sizes = np.diff(np.r_[starts, len(sessions)])
         chunks = []
-        for s, e in zip(starts, ends):
-            if e - s >= 2:
-                # Tools of a session arrive sorted, so code order is name order.
-                i, j = np.triu_indices(e - s, 1)
-                chunks.append(codes[s + i].astype(np.int64) * n + codes[s + j])
+        # Sessions of equal size share one upper-triangle pattern, so all of
+        # them are expanded in one gather; sizes are bounded by the tool count.
+        for k in np.unique(sizes[sizes >= 2]):
+            rows = starts[sizes == k][:, None] + np.arange(k)
+            block = codes[rows]  # tools of a session arrive sorted: code order is name order
+            i, j = np.triu_indices(k, 1)
+            chunks.append((block[:, i] * n + block[:, j]).ravel())
         if not chunks:
             return
         pair_codes, counts = np.unique(np.concatenate(chunks), return_counts=True)
