@@ -227,8 +227,8 @@ def derive_daily_tool_usage(events: DataFrame) -> DataFrame:
 def kpi_performance_averages(daily: DataFrame, events: DataFrame) -> DataFrame:
     """Fill the three averages of the KPI fact from event-level measures.
 
-    Events are reduced to (date, tool) sums and to (date, tool, session)
-    durations before the join, so the join is between two small tables.
+    Events are reduced to (date, tool) means in one pass before the join, so
+    the join is between two small tables.
     """
     ranked = ranked_daily_usage(daily)
     kpis = ranked.where(F.col("_status") == "latest").select(
@@ -239,23 +239,29 @@ def kpi_performance_averages(daily: DataFrame, events: DataFrame) -> DataFrame:
     matching = events.where(F.col("date").isNotNull() & F.col("tool_name").isNotNull())
     p = F.col("_p")
     kept = p["parse_status"] != "non_object"
-    measures = (with_parsed_properties(matching.select("date", "tool_name", "properties"))
-                .select("date", "tool_name",
-                                F.when(kept, p["processing_time_ms"]).alias("pt"),
-                                F.when(kept, p["file_size_bytes"]).alias("fs"))
-                .groupBy("date", "tool_name")
-                .agg(F.avg("pt").alias("avg_processing_time_ms"),
-                     F.avg("fs").alias("avg_file_size_bytes")))
-    durations = (matching.where(F.col("session_id").isNotNull())
-                 .groupBy("date", "tool_name", "session_id")
-                 .agg((F.unix_micros(F.max("timestamp").cast("timestamp"))
-                       - F.unix_micros(F.min("timestamp").cast("timestamp"))).alias("span_us"))
-                 .groupBy("date", "tool_name")
-                 # Exact integer sum, then one division: the mean does not depend
-                 # on the order in which partial sums are combined.
-                 .agg((F.sum("span_us").cast("double") / F.count("span_us").cast("double")
-                       / F.lit(60e6)).alias("avg_session_duration_min")))
+    parsed = with_parsed_properties(
+        matching.select("date", "tool_name", "session_id", "timestamp", "properties"))
+    pt = F.when(kept, p["processing_time_ms"])
+    fs = F.when(kept, p["file_size_bytes"])
+    # One pass: per (date, tool, session) exact integer sums and counts of the
+    # measures and the session's time span; then a roll-up per (date, tool).
+    # Rows without a session form their own group, which counts for the
+    # measures but not for durations.
+    per_session = (parsed.groupBy("date", "tool_name", "session_id")
+                   .agg(F.sum(pt).alias("pt_sum"), F.count(pt).alias("pt_n"),
+                        F.sum(fs).alias("fs_sum"), F.count(fs).alias("fs_n"),
+                        (F.unix_micros(F.max("timestamp").cast("timestamp"))
+                         - F.unix_micros(F.min("timestamp").cast("timestamp"))).alias("span_us")))
+    span = F.when(F.col("session_id").isNotNull(), F.col("span_us"))
+
+    def mean(total, n):
+        return F.try_divide(F.sum(total).cast("double"), F.sum(n).cast("double"))
+
+    measures = per_session.groupBy("date", "tool_name").agg(
+        mean("pt_sum", "pt_n").alias("avg_processing_time_ms"),
+        mean("fs_sum", "fs_n").alias("avg_file_size_bytes"),
+        (F.try_divide(F.sum(span).cast("double"), F.count(span).cast("double")) / F.lit(60e6))
+        .alias("avg_session_duration_min"))
     return (kpis.join(measures, ["date", "tool_name"], "left")
-            .join(durations, ["date", "tool_name"], "left")
             .select("kpi_key", "date", "tool_key", "avg_processing_time_ms",
                     "avg_file_size_bytes", "avg_session_duration_min"))

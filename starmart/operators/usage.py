@@ -126,18 +126,22 @@ def late_arrivals(events: DataFrame, late_after_seconds: int = 3600) -> DataFram
 def duplicate_event_ids(events: DataFrame) -> DataFrame:
     """Client event ids seen on several rows, and whether all copies agree.
 
-    Copies agree when the smallest and largest row (as a struct of every column
-    but ``id`` and ``received_at``) are equal, NULL equal to NULL: two
-    map-side aggregates instead of a distinct.
+    Repeated ids are found first from a shuffle of the ids alone; only the
+    rows of those ids (a small share) are then compared in full.  Copies agree
+    when the smallest and largest row (as a struct of every column but ``id``
+    and ``received_at``) are equal, NULL equal to NULL: two map-side
+    aggregates instead of a distinct.
     """
+    keyed = events.where(F.col("event_id").isNotNull())
+    repeated = (keyed.groupBy("event_id").agg(F.count(F.lit(1)).alias("copies"))
+                .where(F.col("copies") > 1))
+    rows = keyed.join(repeated.select("event_id"), "event_id", "left_semi")
     content = F.struct(*[F.col(c) for c in events.columns if c not in ("id", "received_at")])
-    return (events.where(F.col("event_id").isNotNull())
-            .groupBy("event_id")
+    return (rows.groupBy("event_id")
             .agg(F.count(F.lit(1)).alias("copies"),
                  F.min("received_at").alias("first_received"),
                  F.max("received_at").alias("last_received"),
                  F.min(content).alias("_lo"), F.max(content).alias("_hi"))
-            .where(F.col("copies") > 1)
             .select("event_id", "copies", "first_received", "last_received",
                     F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical")))
 
