@@ -215,10 +215,17 @@ def reconcile_counts(spark, source_dir, expected: DataFrame | None = None):
     return quality.reconcile_counts(source_tables(spark, source_dir), exp)
 
 
-def quality_report(spark, source_dir, as_of=AS_OF, max_age_seconds=7200):
-    wh = warehouse(spark, source_dir)
-    return quality.quality_report(spark, wh, _daily(spark, source_dir), _events(spark, source_dir),
-                                  source_tables(spark, source_dir),
+def quality_report(spark, source_dir, as_of=AS_OF, max_age_seconds=7200,
+                   warehouse_dir: str | None = None, run_ts=RUN_TS):
+    """Refresh the warehouse into a snapshot, then run every check over the
+    stored tables (each check is then a columnar scan, not a rebuild)."""
+    from starmart.plans import refresh
+    from starmart.session import new_work_dir
+    events, daily = _events(spark, source_dir), _daily(spark, source_dir)
+    target = warehouse_dir or new_work_dir(spark, "quality")
+    snap = refresh.publish(spark, refresh.build_for_storage(events, daily, run_ts), target, run_ts)
+    wh = refresh.stored_warehouse(spark, snap)
+    return quality.quality_report(spark, wh, daily, events, source_tables(spark, source_dir),
                                   distinct_record_counts(spark, source_dir), as_of, max_age_seconds)
 
 
