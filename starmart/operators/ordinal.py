@@ -12,7 +12,9 @@ order:
 Three small aggregates give every bucket the number of rows before it (a
 prefix sum over hours, which is a few thousand rows per year, and a prefix sum
 over seconds within each hour), and a ``row_number`` partitioned by bucket
-numbers rows inside it.  The join and the window share the bucket keys, so the
+numbers rows inside it.  A second holding more than ``max_bucket_rows`` rows
+(a burst) is split further by millisecond; the list of such seconds has at
+most rows / ``max_bucket_rows`` entries, so it is broadcast.  The join and the window share the bucket keys, so the
 event table is shuffled once.  The result is a pure function of the data: a
 re-run, a lost executor or a different input partitioning gives the same keys.
 """
@@ -23,8 +25,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _COARSE = ["_b_tnull", "_b_hour"]
-_FINE = ["_b_sec", "_b_inull", "_b_id"]
+_SECOND = ["_b_sec", "_b_inull", "_b_id"]
+_FINE = _SECOND + ["_b_ms"]
 _BUCKETS = _COARSE + _FINE
+MAX_BUCKET_ROWS = 2_000_000
 
 ID_PREFIX_CHARS = 6
 
@@ -52,13 +56,27 @@ def _with_buckets(df: DataFrame, ts: str, tie: str) -> DataFrame:
     )
 
 
+def _split_bursts(keyed: DataFrame, ts: str, max_bucket_rows: int) -> DataFrame:
+    """Add ``_b_ms``: the millisecond within the second for seconds holding more
+    than ``max_bucket_rows`` rows, else 0 (order within a second is by time first)."""
+    per_second = keyed.groupBy(*_COARSE, *_SECOND).agg(F.count(F.lit(1)).alias("_sn"))
+    bursts = (per_second.where((F.col("_b_tnull") == 0) & (F.col("_sn") > max_bucket_rows))
+              .select(*_COARSE, *_SECOND, F.lit(True).alias("_burst")))
+    micros = F.unix_micros(F.col(ts).cast("timestamp"))
+    return (keyed.join(F.broadcast(bursts), [*_COARSE, *_SECOND], "left")
+            .withColumn("_b_ms", F.when(F.col("_burst"), F.floor(F.pmod(micros, F.lit(1_000_000))
+                                                                / F.lit(1000)))
+                        .otherwise(F.lit(0)).cast("int"))
+            .drop("_burst"))
+
+
 def with_ordinal(df: DataFrame, out: str, ts: str = "timestamp", tie: str = "event_id",
-                 row_id: str = "id") -> DataFrame:
+                 row_id: str = "id", max_bucket_rows: int = MAX_BUCKET_ROWS) -> DataFrame:
     """``df`` plus ``out``: the row's 1-based position in ``event_order``.
 
     ``row_id`` must be unique so that the order is total.
     """
-    keyed = _with_buckets(df, ts, tie)
+    keyed = _split_bursts(_with_buckets(df, ts, tie), ts, max_bucket_rows)
     fine = keyed.groupBy(*_BUCKETS).agg(F.count(F.lit(1)).alias("_n"))
     coarse = (fine.groupBy(*_COARSE).agg(F.sum("_n").alias("_cn"))
               .withColumn("_coff", F.sum("_cn").over(
