@@ -440,3 +440,7 @@ def error_codes(spark, source_dir):
 def feed_republication(spark, source_dir):
     from starmart.operators.drift import feed_republication as republication
     return republication(_daily(spark, source_dir))
+
+
+def tool_funnel(spark, source_dir):
+    return usage.tool_funnel(_events(spark, source_dir))

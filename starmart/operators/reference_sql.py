@@ -805,3 +805,15 @@ QUALITY_REPORT_SQL = _quality_report()
 
 REFERENCE_SQL.update({"merge_daily_usage_updates": MERGE_DAILY_USAGE_UPDATES_SQL,
                       "quality_report": QUALITY_REPORT_SQL})
+
+TOOL_FUNNEL_SQL = f"""SELECT tool_name,
+  count(*) FILTER (WHERE event_type = 'page_view') AS page_views,
+  count(*) FILTER (WHERE event_type = 'file_upload_started') AS uploads,
+  count(*) FILTER (WHERE event_type = 'processing_started') AS processing,
+  count(*) FILTER (WHERE event_type = 'file_downloaded') AS downloads,
+  count(DISTINCT CASE WHEN event_type = 'file_upload_started' THEN session_id END) AS uploading_sessions,
+  count(DISTINCT CASE WHEN event_type = 'file_downloaded' THEN session_id END) AS downloading_sessions,
+  {_pct("count(*) FILTER (WHERE event_type = 'file_downloaded')", "count(*) FILTER (WHERE event_type = 'file_upload_started')", 1)} AS downloads_per_100_uploads
+FROM analytics_events WHERE tool_name IS NOT NULL GROUP BY tool_name"""
+
+REFERENCE_SQL["tool_funnel"] = TOOL_FUNNEL_SQL

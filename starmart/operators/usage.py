@@ -262,3 +262,23 @@ def error_codes(events: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("errors"), F.countDistinct("session_id").alias("sessions"))
     tool_total = F.sum("errors").over(Window.partitionBy("tool_name"))
     return per_code.withColumn("share_pct", pct(F.col("errors"), tool_total, 1))
+
+
+def tool_funnel(events: DataFrame) -> DataFrame:
+    """Per tool (exact name): page views, uploads, processing starts and downloads
+    as event counts, the sessions that uploaded and that downloaded, and
+    downloads per hundred uploads (1 place; NULL without uploads).
+
+    Built from raw events, so it can be compared with the published feed.
+    """
+    et = F.col("event_type")
+    sid = F.col("session_id")
+    return (events.where(F.col("tool_name").isNotNull())
+            .groupBy("tool_name")
+            .agg(F.count_if(keys.is_type(et, keys.PAGE_VIEW)).alias("page_views"),
+                 F.count_if(keys.is_type(et, keys.UPLOAD)).alias("uploads"),
+                 F.count_if(keys.is_type(et, keys.PROCESSING)).alias("processing"),
+                 F.count_if(keys.is_type(et, keys.DOWNLOAD)).alias("downloads"),
+                 F.countDistinct(F.when(keys.is_type(et, keys.UPLOAD), sid)).alias("uploading_sessions"),
+                 F.countDistinct(F.when(keys.is_type(et, keys.DOWNLOAD), sid)).alias("downloading_sessions"))
+            .withColumn("downloads_per_100_uploads", pct(F.col("downloads"), F.col("uploads"), 1)))
