@@ -54,8 +54,10 @@ def kpi_key(date: Column, tool_name: Column) -> Column:
 
 
 def event_type_key(event_type: Column, fallback: str = FALLBACK_EVENT_TYPE_KEY) -> Column:
-    expr = F
-    for name, key in EVENT_TYPE_KEYS:
+    """The dimension key of a known event type; ``fallback`` for anything else or NULL."""
+    (first_name, first_key), *rest = EVENT_TYPE_KEYS
+    expr = F.when(event_type == first_name, first_key)
+    for name, key in rest:
         expr = expr.when(event_type == name, key)
     return expr.otherwise(fallback)
 

@@ -210,8 +210,10 @@ TOP_BAND = ">=100MiB"
 
 
 def size_band(size):
-    expr = F
-    for upper, label in SIZE_BANDS:
+    """The band label of a size in bytes (lower bounds inclusive)."""
+    (first_upper, first_label), *rest = SIZE_BANDS
+    expr = F.when(size < first_upper, first_label)
+    for upper, label in rest:
         expr = expr.when(size < upper, label)
     return expr.otherwise(TOP_BAND)
 
