@@ -56,18 +56,26 @@ def _with_buckets(df: DataFrame, ts: str, tie: str) -> DataFrame:
     )
 
 
-def _split_bursts(keyed: DataFrame, ts: str, max_bucket_rows: int) -> DataFrame:
-    """Add ``_b_ms``: the millisecond within the second for seconds holding more
-    than ``max_bucket_rows`` rows, else 0 (order within a second is by time first)."""
-    per_second = keyed.groupBy(*_COARSE, *_SECOND).agg(F.count(F.lit(1)).alias("_sn"))
-    bursts = (per_second.where((F.col("_b_tnull") == 0) & (F.col("_sn") > max_bucket_rows))
-              .select(*_COARSE, *_SECOND, F.lit(True).alias("_burst")))
+def _split_bursts(keyed: DataFrame, ts: str, max_bucket_rows: int) -> tuple[DataFrame, DataFrame]:
+    """(rows with ``_b_ms``, bucket counts).
+
+    ``_b_ms`` is the millisecond within the second for seconds holding more
+    than ``max_bucket_rows`` rows, else 0 (order within a second is by time
+    first).  Ordinary seconds take their counts from the per-second aggregate;
+    only rows of burst seconds are counted again by millisecond.
+    """
+    per_second = keyed.groupBy(*_COARSE, *_SECOND).agg(F.count(F.lit(1)).alias("_n"))
+    is_burst = (F.col("_b_tnull") == 0) & (F.col("_n") > max_bucket_rows)
+    bursts = per_second.where(is_burst).select(*_COARSE, *_SECOND, F.lit(True).alias("_burst"))
     micros = F.unix_micros(F.col(ts).cast("timestamp"))
-    return (keyed.join(F.broadcast(bursts), [*_COARSE, *_SECOND], "left")
+    rows = (keyed.join(F.broadcast(bursts), [*_COARSE, *_SECOND], "left")
             .withColumn("_b_ms", F.when(F.col("_burst"), F.floor(F.pmod(micros, F.lit(1_000_000))
                                                                 / F.lit(1000)))
-                        .otherwise(F.lit(0)).cast("int"))
-            .drop("_burst"))
+                        .otherwise(F.lit(0)).cast("int")))
+    counts = (per_second.where(~is_burst).select(*_COARSE, *_SECOND, F.lit(0).alias("_b_ms"), "_n")
+              .unionByName(rows.where(F.col("_burst")).groupBy(*_BUCKETS)
+                           .agg(F.count(F.lit(1)).alias("_n"))))
+    return rows.drop("_burst"), counts
 
 
 def with_ordinal(df: DataFrame, out: str, ts: str = "timestamp", tie: str = "event_id",
@@ -76,8 +84,7 @@ def with_ordinal(df: DataFrame, out: str, ts: str = "timestamp", tie: str = "eve
 
     ``row_id`` must be unique so that the order is total.
     """
-    keyed = _split_bursts(_with_buckets(df, ts, tie), ts, max_bucket_rows)
-    fine = keyed.groupBy(*_BUCKETS).agg(F.count(F.lit(1)).alias("_n"))
+    keyed, fine = _split_bursts(_with_buckets(df, ts, tie), ts, max_bucket_rows)
     coarse = (fine.groupBy(*_COARSE).agg(F.sum("_n").alias("_cn"))
               .withColumn("_coff", F.sum("_cn").over(
                   Window.orderBy(*_COARSE).rowsBetween(Window.unboundedPreceding, -1)))
