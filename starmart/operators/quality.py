@@ -176,3 +176,17 @@ def quality_report(spark: SparkSession, warehouse: Warehouse, daily_raw: DataFra
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def key_summary(warehouse: Warehouse) -> DataFrame:
+    """Per table: rows and key values that are NULL or repeated, from one
+    aggregation per table (used before publishing a snapshot)."""
+    out = None
+    for name, df in warehouse.tables().items():
+        per_key = (df.select(F.col(PRIMARY_KEYS[name]).cast("string").alias("k"))
+                   .groupBy("k").agg(F.count(F.lit(1)).alias("n")))
+        part = per_key.agg(F.lit(name).alias("table_name"),
+                           F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("row_count"),
+                           F.count_if((F.col("n") > 1) | F.col("k").isNull()).alias("violating_keys"))
+        out = part if out is None else out.unionByName(part)
+    return out

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators import dimensions, facts
-from starmart.operators.quality import check_primary_keys
+from starmart.operators.quality import key_summary
 from starmart.plans import snapshots
 from starmart.plans.warehouse import TABLES, Warehouse
 from starmart.session import configure
@@ -68,9 +68,14 @@ def publish(spark: SparkSession, warehouse: Warehouse, warehouse_dir: str,
         snapshots.write_table(getattr(warehouse, table), f"{snap}/{table}",
                               snapshots.PARTITION_COLUMNS.get(table))
     snapshots.write_table(warehouse.rejected, f"{snap}/{snapshots.REJECTED}")
-    if not check_primary_keys(stored_warehouse(spark, snap)).isEmpty():
+    # One pass per stored table gives both its key check and its row count;
+    # the result has one row per table.
+    summary = key_summary(stored_warehouse(spark, snap)).collect()
+    if any(r.violating_keys for r in summary):
         raise KeyViolationError(f"primary-key violations in {snap}; it was not published")
-    snapshots.write_manifest(spark, snap, snapshots.snapshot_row_counts(spark, snap))
+    counts = spark.createDataFrame([(r.table_name, r.row_count) for r in summary],
+                                   "table_name string, row_count bigint")
+    snapshots.write_manifest(spark, snap, counts)
     return snap
 
 
