@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every query needs for correct results:
 # * calendar labels and timestamp arithmetic assume UTC wall-clock time;
@@ -46,19 +47,28 @@ def build_session(app_name: str = "starmart", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be set to shared storage.  Only when it is unset
-    (a local session, as in tests) a fresh local folder is made and recorded.
+    Only a local session (one machine) may leave it unset: it then gets a fresh
+    folder once.  On a cluster files in a machine's own folder would be missing
+    on every other machine, so an unset folder is an error there.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="starmart-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="starmart-checkpoints-"))
+        root = context.getCheckpointDir()
     return root.rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, never-reused folder under the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/starmart/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` under the checkpoint root and read it back: later steps start
+    from shared files, so a lost executor costs no recomputation of ``df``."""
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -21,8 +21,6 @@ def data_dir(name: str) -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(app_name="starmart-tests", master="local[4]", shuffle_partitions=4)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="starmart-tests-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
