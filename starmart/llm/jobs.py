@@ -12,7 +12,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import decontaminate, line_dedup, packing, simhash, toxicity
+from starmart.llm import (
+    chat,
+    decontaminate,
+    exact_dedup,
+    language_id,
+    line_dedup,
+    packing,
+    passage_dedup,
+    sharding,
+    simhash,
+    toxicity,
+)
+from starmart.session import new_work_dir
+
+SHARDS = 40
 
 
 def read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
@@ -64,3 +78,37 @@ def benchmark_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     """Where each piece of each tokenised document lies in sequences of 1024 tokens."""
     return packing.pack(read(spark, source_dir, "documents"), tokenizer_file())
+
+
+def languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's language; a quarter of the documents, by doc_id, is held
+    out from training, so that the predictions there can be evaluated."""
+    docs = read(spark, source_dir, "documents")
+    held_out = _fold(F.col("doc_id"), 4) == 2
+    found = language_id.identify(docs, language_id.train(docs.filter(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def exact_copies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which of the documents with equal texts stays, for each document."""
+    found = exact_dedup.find_copies(read(spark, source_dir, "documents"))
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def shards(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's shard of 40 with nearly equal bytes, and its place there."""
+    found = sharding.shard_records(read(spark, source_dir, "documents"), SHARDS, new_work_dir(spark, "slot-maps"))
+    return found.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("place").alias("slot"),
+                        F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
+
+
+def chat_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each logged conversation that is no prefix of another one, as chat text."""
+    return chat.format_conversations(read(spark, source_dir, "conversations"))
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many words each document has and loses as passages of earlier
+    documents, and a digest of what it keeps."""
+    found = passage_dedup.remove_repeated_passages(read(spark, source_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
