@@ -73,3 +73,27 @@ def table_of(separators: bytes) -> np.ndarray:
     table = np.ones(256, bool)
     table[list(separators)] = False
     return table
+
+
+_POWERS = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
+_BASE = 0x9E3779B97F4A7C15
+#: Words hashed together, which bounds the temporary arrays.
+_WORDS_AT_ONCE = 1 << 17
+
+
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each word ``data[starts[i]:ends[i]]``: a polynomial over
+    its bytes, from differences of running sums, then mixed."""
+    found = np.zeros(len(starts), np.uint64)
+    for k in range(0, len(starts), _WORDS_AT_ONCE):
+        start, end = starts[k:k + _WORDS_AT_ONCE], ends[k:k + _WORDS_AT_ONCE]
+        part = data[start[0]:end[-1]]
+        if len(_POWERS[0]) < len(part):
+            for side, factor in enumerate((_BASE, pow(_BASE, -1, 1 << 64))):
+                _POWERS[side] = np.cumprod(np.concatenate((np.ones(1, np.uint64), np.full(2 * len(part), factor, np.uint64))))
+        sums = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum((part.astype(np.uint64) + np.uint64(1)) * _POWERS[0][:len(part)], out=sums[1:])
+        word = (sums[end - start[0]] - sums[start - start[0]]) * _POWERS[1][start - start[0]]
+        word = (word ^ word >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+        found[k:k + _WORDS_AT_ONCE] = word ^ word >> np.uint64(32)
+    return found

@@ -22,11 +22,10 @@ from tempfile import SpooledTemporaryFile
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.arrow_text import slices, texts_of
+from starmart.llm.arrow_text import WHITE_SPACE, slices, table_of, text_bytes, texts_of, word_bounds, word_hashes
 
 WINDOW = 13
 SHORT = 4
@@ -39,21 +38,25 @@ _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 _WINDOW_ROW = np.dtype([("h1", "<u8"), ("h2", "<u8"), ("doc", "<i8"), ("text", "<u4"), ("first", "<u4")])
 
 
-def _hashes(words: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+_IN_WORD = table_of(WHITE_SPACE)
 
 
-def super_kmers(words: list[bytes], window: int = WINDOW) -> Iterator[tuple[int, int, int]]:
-    """``(minimiser hash, first word, past the last word)`` of each run of
-    windows that share their minimiser."""
-    if len(words) < window:
-        return
-    hashes = _hashes(words)
-    rank = hashes >> np.uint64(1) | (np.fromiter(map(len, words), np.int64, len(words)) <= SHORT).astype(np.uint64) << np.uint64(63)
-    least = np.lib.stride_tricks.sliding_window_view(rank, window).argmin(axis=1) + np.arange(len(words) - window + 1)
-    first = np.flatnonzero(np.concatenate(([True], least[1:] != least[:-1])))
-    ends = np.append(first[1:], len(least)) + window - 1
-    yield from zip(hashes[least[first]].tolist(), first.tolist(), ends.tolist())
+def super_kmers(data: np.ndarray, offsets: np.ndarray, window: int = WINDOW) -> tuple[np.ndarray, ...]:
+    """Runs of windows that share their minimiser, in the texts given by
+    :func:`text_bytes`: each run's text, minimiser hash, first word within the
+    text, number of words, and bytes from and to."""
+    starts, ends, first_word = word_bounds(data, offsets, _IN_WORD)
+    if len(starts) < window:
+        return (np.zeros(0, np.int64),) * 6
+    hashes = word_hashes(data, starts, ends)
+    rank = hashes >> np.uint64(1) | (ends - starts <= SHORT).astype(np.uint64) << np.uint64(63)
+    least = np.lib.stride_tricks.sliding_window_view(rank, window).argmin(axis=1) + np.arange(len(starts) - window + 1)
+    text = np.repeat(np.arange(len(offsets) - 1), np.diff(first_word))
+    whole = np.flatnonzero(text[:len(least)] == text[window - 1:])  # windows within one text
+    least, text = least[whole], text[whole]
+    run = np.flatnonzero(np.concatenate(([True], (least[1:] != least[:-1]) | (text[1:] != text[:-1])))[:len(least)])
+    first, last = whole[run], whole[np.append(run[1:], len(least)) - 1] + window - 1 if len(run) else whole[run]
+    return text[run], hashes[least[run]], first - first_word[text[run]], last - first + 1, starts[first], ends[last]
 
 
 def _packets(docs: DataFrame, buckets: int, window: int) -> DataFrame:
@@ -61,24 +64,21 @@ def _packets(docs: DataFrame, buckets: int, window: int) -> DataFrame:
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            packets: dict[int, tuple[list, list, list, list, list]] = {}
-            for doc, key, text in zip(batch.column("_doc").to_pylist(), batch.column("_text").to_pylist(), texts_of(batch.column("text"))):
-                words = text.split()
-                for minimiser, first, end in super_kmers(words, window):
-                    docs, keys, firsts, lengths, texts = packets.setdefault(minimiser % buckets, ([], [], [], [], []))
-                    docs.append(doc)
-                    keys.append(key)
-                    firsts.append(first)
-                    lengths.append(end - first)
-                    texts.append(b" ".join(words[first:end]))
+            data, offsets = text_bytes(batch.column("text"))
+            text, minimiser, first, length, start, end = super_kmers(data, offsets, window)
+            doc, key = (batch.column(x).to_numpy()[text] for x in ("_doc", "_text"))
+            bucket = (minimiser % np.uint64(buckets)).astype(np.int32)
+            order, whole = np.argsort(bucket, kind="stable"), data.tobytes()
+            edges = np.flatnonzero(np.diff(bucket[order], prepend=-1, append=buckets))
             rows = []
-            for bucket, (docs, keys, firsts, lengths, texts) in packets.items():
-                raw = b"".join((np.array(docs, "<i8").tobytes(), np.array(keys, "<u4").tobytes(), np.array(firsts, "<u4").tobytes(),
-                                np.array(lengths, "<u4").tobytes(), b" ".join(texts)))
-                rows.append((bucket, len(docs), len(raw), pa.compress(raw, "zstd", asbytes=True)))
-            names = ["bucket", "runs", "raw_bytes", "packed"]
+            for here in (order[a:b] for a, b in zip(edges, edges[1:])):
+                raw = b"".join((doc[here].astype("<i8").tobytes(), np.stack((key[here], first[here], length[here])).astype("<u4").tobytes(),
+                                b" ".join([whole[a:b] for a, b in zip(start[here].tolist(), end[here].tolist())])))
+                rows.append((int(bucket[here[0]]), len(here), len(raw), pa.compress(raw, "zstd", asbytes=True)))
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), (pa.int32(), pa.int32(), pa.int64(), pa.binary()))], names)
+                kinds = (pa.int32(), pa.int32(), pa.int64(), pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows), kinds)],
+                                                 ["bucket", "runs", "raw_bytes", "packed"])
 
     return docs.mapInArrow(pack, "bucket int, runs int, raw_bytes long, packed binary")
 
@@ -88,16 +88,20 @@ def _windows(runs: int, raw_bytes: int, packed: bytes, window: int) -> np.ndarra
     raw = pa.decompress(packed, raw_bytes, "zstd", asbytes=True)
     docs = np.frombuffer(raw, "<i8", runs)
     keys, firsts, lengths = np.frombuffer(raw, "<u4", 3 * runs, 8 * runs).reshape(3, runs).astype(np.int64)
-    hashes = _hashes(raw[20 * runs:].split())
+    words = np.frombuffer(raw, np.uint8, offset=20 * runs)
+    starts, ends, _ = word_bounds(words, np.array([0, len(words)]), _IN_WORD)
+    hashes = word_hashes(words, starts, ends)
     each = lengths - window + 1
     run = np.repeat(np.arange(runs), each)
     inside = np.arange(len(run)) - np.repeat(np.cumsum(each) - each, each)
     at = (np.cumsum(lengths) - lengths)[run] + inside
     found = np.zeros(len(run), _WINDOW_ROW)
     for name, factor in zip(("h1", "h2"), _FACTORS):
-        total = np.zeros(len(run), np.uint64)
+        total = np.zeros(len(hashes) - window + 1, np.uint64)
         for k in range(window):
-            total = total * factor + hashes[at + k]
+            total *= factor
+            total += hashes[k:k + len(total)]
+        total = total[at]
         found[name] = total ^ total >> np.uint64(29)
     found["doc"], found["text"], found["first"] = docs[run], keys[run], firsts[run] + inside
     return found
@@ -107,25 +111,43 @@ class _Owners:
     """The smallest doc_id of each distinct window."""
 
     def __init__(self) -> None:
-        self.parts, self.rows, self.least = [], 0, np.zeros(0, _WINDOW_ROW)
+        self.parts, self.rows = [], 0
+        self.known = [np.zeros(0, "<u8"), np.zeros(0, "<u8"), np.zeros(0, "<i8"), np.zeros(0, "<i8")]
 
     def add(self, windows: np.ndarray) -> None:
         self.parts.append(windows)
         self.rows += len(windows)
-        if self.rows > max(1 << 20, len(self.least)):
+        if self.rows > max(1 << 20, len(self.known[0])):
             self.settle()
 
     def settle(self) -> None:
-        rows = np.concatenate([self.least, *self.parts])
-        rows = rows[np.lexsort((rows["doc"], rows["h2"], rows["h1"]))]
-        new = np.concatenate(([True], (rows["h1"][1:] != rows["h1"][:-1]) | (rows["h2"][1:] != rows["h2"][:-1])))[:len(rows)]
-        self.parts, self.rows, self.least = [], 0, rows[new]
-
-    def of(self, windows: np.ndarray) -> np.ndarray:
-        at = np.searchsorted(self.least["h1"], windows["h1"])
-        while (other := self.least["h2"][at] != windows["h2"]).any():  # equal in the first hash only
-            at += other
-        return self.least["doc"][at]
+        h1, h2, low, high = (np.concatenate([known, *(x[name] for x in self.parts)])
+                             for known, name in zip(self.known, ("h1", "h2", "doc", "doc")))
+        order = np.argsort(h1)
+        same = h1[order][1:] == h1[order][:-1]
+        if (same & (h2[order][1:] != h2[order][:-1])).any():  # equal in the first hash only
+            order = np.lexsort((h2, h1))
+            same = (h1[order][1:] == h1[order][:-1]) & (h2[order][1:] == h2[order][:-1])
+        first = np.flatnonzero(np.concatenate(([True], ~same))[:len(order)])
+        if len(first):
+            self.known = [h1[order[first]], h2[order[first]], np.minimum.reduceat(low[order], first), np.maximum.reduceat(high[order], first)]
+        self.parts, self.rows = [], 0
+
+    def only_shared(self) -> None:
+        """Forget windows of a single document."""
+        self.settle()
+        shared = self.known[2] < self.known[3]
+        self.known = [x[shared] for x in self.known]
+
+    def has_smaller(self, windows: np.ndarray) -> np.ndarray:
+        """Whether each window is in a document with a smaller doc_id."""
+        h1, h2, low, _ = self.known
+        if not len(h1):
+            return np.zeros(len(windows), bool)
+        at = np.minimum(np.searchsorted(h1, windows["h1"]), len(h1) - 1)
+        while (other := (h1[at] == windows["h1"]) & (h2[at] != windows["h2"]) & (at < len(h1) - 1)).any():
+            at = at + other
+        return (h1[at] == windows["h1"]) & (h2[at] == windows["h2"]) & (low[at] < windows["doc"])
 
 
 def _repeats(rows: Iterator[tuple[int, int, bytes]], window: int) -> Iterator[np.ndarray]:
@@ -138,11 +160,11 @@ def _repeats(rows: Iterator[tuple[int, int, bytes]], window: int) -> Iterator[np
             owners.add(windows)
             spool.write(windows.tobytes())
             sizes.append(windows.nbytes)
-        owners.settle()
+        owners.only_shared()
         spool.seek(0)
         for size in sizes:
             windows = np.frombuffer(spool.read(size), _WINDOW_ROW)
-            yield windows[owners.of(windows) < windows["doc"]]
+            yield windows[owners.has_smaller(windows)]
 
 
 def _spans(packets: DataFrame, window: int) -> DataFrame:
