@@ -53,9 +53,23 @@ def _number(v: Column, key: str) -> Column:
     return F.round(as_decimal, 0).try_cast("bigint")
 
 
+def whole_json(text: Column) -> Column:
+    """``text`` as a VARIANT when all of it is one JSON value, else NULL.
+
+    Spark's parser stops after the first complete value.  Between brackets it
+    has to read on to the closing one, so ``3 abc`` or ``{"a":1}}`` don't parse.
+    Only a text with a ``]`` of its own could close the bracket early
+    (``1] [2``); between braces that one doesn't parse.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    in_braces = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    single = F.variant_get(listed, "$[1]", "variant").isNull()
+    return F.when(single & (~F.contains(text, F.lit("]")) | in_braces.isNotNull()), F.variant_get(listed, "$[0]", "variant"))
+
+
 def variant_of(text: Column) -> Column:
     """The properties text as a VARIANT (NULL when it does not parse)."""
-    return F.try_parse_json(F.translate(text, "'", '"'))
+    return whole_json(F.translate(text, "'", '"'))
 
 
 _BLANK = " \t\n\r"
@@ -64,18 +78,13 @@ _BLANK = " \t\n\r"
 def status_of(text: Column, v: Column) -> Column:
     """``null``, ``invalid``, ``non_object`` or ``object``.
 
-    Once the text parses, its first non-blank character tells objects (``{``)
-    and arrays (``[``) from scalars, which is much cheaper than describing the
-    parsed value.  Spark's parser stops after the first complete value, so a
-    text with anything but blanks after its closing bracket does not parse as
-    a whole and is ``invalid``.
+    Once the text parses, its first non-blank character tells objects from all
+    other values, which is much cheaper than describing the parsed value.
     """
     head = F.substring(F.ltrim(text, F.lit(_BLANK)), 1, 1)
-    tail = F.rtrim(text, F.lit(_BLANK))
     return (F.when(text.isNull(), F.lit("null"))
             .when(v.isNull(), F.lit("invalid"))
-            .when(head == "{", F.when(tail.endswith("}"), F.lit("object")).otherwise(F.lit("invalid")))
-            .when(head == "[", F.when(tail.endswith("]"), F.lit("non_object")).otherwise(F.lit("invalid")))
+            .when(head == "{", F.lit("object"))
             .otherwise(F.lit("non_object")))
 
 

@@ -217,13 +217,17 @@ def reconcile_counts(spark, source_dir, expected: DataFrame | None = None):
 
 def quality_report(spark, source_dir, as_of=AS_OF, max_age_seconds=7200,
                    warehouse_dir: str | None = None, run_ts=RUN_TS):
-    """Refresh the warehouse into a snapshot, then run every check over the
-    stored tables (each check is then a columnar scan, not a rebuild)."""
+    """Build the warehouse and run every check over the stored tables (each check
+    is then a columnar scan, not a rebuild).
+
+    The tables aren't published, so a fault that would stop a refresh, like a
+    repeated key, is a failed row here.
+    """
     from starmart.plans import refresh
     from starmart.session import new_work_dir
     events, daily = _events(spark, source_dir), _daily(spark, source_dir)
     target = warehouse_dir or new_work_dir(spark, "quality")
-    snap = refresh.publish(spark, refresh.build_for_storage(events, daily, run_ts), target, run_ts)
+    snap = refresh.store(spark, refresh.build_for_storage(events, daily, run_ts), target, run_ts)
     wh = refresh.stored_warehouse(spark, snap)
     return quality.quality_report(spark, wh, daily, events, source_tables(spark, source_dir),
                                   distinct_record_counts(spark, source_dir), as_of, max_age_seconds)
@@ -368,6 +372,13 @@ def merge_daily_usage_updates(spark, source_dir, cutoff=MERGE_CUTOFF, run_ts=RUN
     return merge(spark, _daily(spark, source_dir), cutoff, run_ts, new_work_dir(spark, "daily-merge"))
 
 
+def export_quarantine(spark, source_dir):
+    """Landed pages and records of all exported tables that can't be ingested."""
+    from starmart.sources.event_pages import quarantine
+    pages = read_source(spark, source_dir, "event_pages")
+    return quarantine(pages.unionByName(read_source(spark, source_dir, "feed_pages")))
+
+
 def ingest_event_pages(spark, source_dir):
     """Typed event records from the landed REST pages, one per record id."""
     from starmart.sources.event_pages import ingest_event_pages as ingest

@@ -44,7 +44,8 @@ def merge_into(spark: SparkSession, stored_path: str, updates: DataFrame, run_ts
     Returns the stored fact after the merge (read back from ``stored_path``).
     """
     incoming = versioned_kpis(updates, run_ts)
-    stored = spark.read.parquet(stored_path)
+    # Without any row there is no file to take a schema from.
+    stored = spark.read.schema(incoming.schema).parquet(stored_path)
     touched = incoming.select("date").distinct()
     current = stored.join(touched, "date", "left_semi")
     cols = list(stored.columns)
@@ -53,9 +54,9 @@ def merge_into(spark: SparkSession, stored_path: str, updates: DataFrame, run_ts
               .agg(F.max_by(F.struct(*cols), F.struct("_updated_at", "_source_id")).alias("_r"))
               .select("_r.*"))
     write_fact(merged.select(*cols), staging_path)
-    (spark.read.parquet(staging_path).select(*cols).write.mode("overwrite")
+    (spark.read.schema(incoming.schema).parquet(staging_path).select(*cols).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(stored_path))
-    return spark.read.parquet(stored_path)
+    return spark.read.schema(incoming.schema).parquet(stored_path)
 
 
 def merge_daily_usage_updates(spark: SparkSession, daily: DataFrame, cutoff: datetime,

@@ -56,6 +56,16 @@ def stored_warehouse(spark: SparkSession, snapshot_path: str) -> Warehouse:
     return Warehouse(**tables, rejected=spark.read.parquet(f"{snapshot_path}/{snapshots.REJECTED}"))
 
 
+def store(spark: SparkSession, warehouse: Warehouse, warehouse_dir: str, run_ts: datetime) -> str:
+    """Write the tables into a new snapshot folder, which readers don't see yet."""
+    snap = f"{warehouse_dir.rstrip('/')}/snapshots/{snapshots.new_snapshot_id(run_ts)}"
+    for table in TABLES:
+        snapshots.write_table(getattr(warehouse, table), f"{snap}/{table}",
+                              snapshots.PARTITION_COLUMNS.get(table))
+    snapshots.write_table(warehouse.rejected, f"{snap}/{snapshots.REJECTED}")
+    return snap
+
+
 def publish(spark: SparkSession, warehouse: Warehouse, warehouse_dir: str,
             run_ts: datetime) -> str:
     """Write, key-check the stored tables, then mark complete; returns the snapshot path.
@@ -63,11 +73,7 @@ def publish(spark: SparkSession, warehouse: Warehouse, warehouse_dir: str,
     Keys are checked on the written files, so the tables are computed once.
     A failed check leaves the snapshot without a manifest, invisible to readers.
     """
-    snap = f"{warehouse_dir.rstrip('/')}/snapshots/{snapshots.new_snapshot_id(run_ts)}"
-    for table in TABLES:
-        snapshots.write_table(getattr(warehouse, table), f"{snap}/{table}",
-                              snapshots.PARTITION_COLUMNS.get(table))
-    snapshots.write_table(warehouse.rejected, f"{snap}/{snapshots.REJECTED}")
+    snap = store(spark, warehouse, warehouse_dir, run_ts)
     # One pass per stored table gives both its key check and its row count;
     # the result has one row per table.
     summary = key_summary(stored_warehouse(spark, snap)).collect()

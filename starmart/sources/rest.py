@@ -1,16 +1,19 @@
 """A partitioned Spark data source for the product's REST table export.
 
 The export serves a table as JSON arrays of records, filtered and ordered by a
-numeric key (``?<key>=gt.<a>&<key>=lte.<b>&order=<key>.asc&limit=<n>``).  The
-reader splits the key span into ranges, one input partition each, and every
-task pages through its range in key order on the executors (keyset paging:
-each page starts after the last key seen).  Every row arrives once; records
-repeated under the same key (copies) are dropped.  A failed fetch is retried
-a few times and then raises: a run never ends with a silently empty table.
+key of any type.  The reader asks for the keys at even steps through the table
+and makes each span between two of them one input partition.  Every task pages
+through its span on the executors, in order of the key and then of
+``order`` (further columns, where keys repeat).  A page may be shorter than
+asked for: only an empty one ends a span.  Each page starts at the last key
+seen and skips the rows already read there, so rows that share a key all
+arrive.  With ``unique_key`` (the default) rows that repeat a key are copies
+and arrive once.  A failed fetch is retried a few times and then raises: a run
+never ends with a silently empty table.
 
 The transport is pluggable: the ``fetcher`` option names a factory
-(``module:function``) that returns an object with ``bounds(table, key)`` and
-``page(table, key, after, upto, limit)``.  The default talks HTTP; the API
+(``module:function``) that returns an object with ``split(table, key, n)`` and
+``page(table, keys, start, end, skip, limit)``.  The default talks HTTP; the API
 key is read on the executors from the environment variable named by
 ``api_key_env``, so it never appears in a plan or a log.
 
@@ -31,6 +34,7 @@ import importlib
 import json
 import os
 import time
+import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Iterator
@@ -55,19 +59,14 @@ class HttpFetcher:
         env = options.get("api_key_env")
         self.key = os.environ.get(env, "") if env else ""
 
-    def _get(self, table: str, query: list[tuple[str, str]]) -> list:
-        url = f"{self.url}{self.prefix}/{table}?{urllib.parse.urlencode(query)}"
-        headers = {"Accept": "application/json"}
-        if self.key:
-            headers.update({"apikey": self.key, "Authorization": f"Bearer {self.key}"})
+    def _headers(self) -> dict[str, str]:
+        key = {"apikey": self.key, "Authorization": f"Bearer {self.key}"} if self.key else {}
+        return {"Accept": "application/json"} | key
+
+    def _open(self, table: str, request: urllib.request.Request):
         for attempt in range(self.retries + 1):
             try:
-                with urllib.request.urlopen(urllib.request.Request(url, headers=headers),
-                                            timeout=self.timeout) as resp:
-                    body = json.loads(resp.read().decode("utf-8"))
-                if not isinstance(body, list):
-                    raise ExportError(f"{table}: page is not a JSON array")
-                return body
+                return urllib.request.urlopen(request, timeout=self.timeout)
             except urllib.error.HTTPError as err:
                 if err.code not in (429, 500, 502, 503, 504) or attempt == self.retries:
                     raise ExportError(f"{table}: HTTP {err.code}") from None
@@ -77,16 +76,32 @@ class HttpFetcher:
             time.sleep(min(30.0, 0.5 * 2 ** attempt))
         raise ExportError(f"{table}: no answer")
 
-    def bounds(self, table: str, key: str) -> tuple[int, int] | None:
-        first = self._get(table, [("select", key), ("order", f"{key}.asc"), ("limit", "1")])
-        last = self._get(table, [("select", key), ("order", f"{key}.desc"), ("limit", "1")])
-        if not first:
-            return None
-        return int(first[0][key]), int(last[0][key])
-
-    def page(self, table: str, key: str, after: int, upto: int, limit: int) -> list[dict]:
-        return self._get(table, [("select", "*"), (key, f"gt.{after}"), (key, f"lte.{upto}"),
-                                 ("order", f"{key}.asc"), ("limit", str(limit))])
+    def _get(self, table: str, query: list[tuple[str, str]]) -> list:
+        url = f"{self.url}{self.prefix}/{table}?{urllib.parse.urlencode(query)}"
+        with self._open(table, urllib.request.Request(url, headers=self._headers())) as resp:
+            body = json.loads(resp.read().decode("utf-8"))
+        if not isinstance(body, list):
+            raise ExportError(f"{table}: page is not a JSON array")
+        return body
+
+    def _count(self, table: str) -> int:
+        """The table's rows, from the Content-Range header of an empty page."""
+        request = urllib.request.Request(f"{self.url}{self.prefix}/{table}?limit=0",
+                                         headers=self._headers() | {"Prefer": "count=exact"})
+        with self._open(table, request) as resp:
+            return int(resp.headers["Content-Range"].rpartition("/")[2])
+
+    def split(self, table: str, key: str, n: int) -> list:
+        """Up to ``n`` keys at even steps through the table, the first included."""
+        step = max(1, -(-self._count(table) // n))
+        found = [self._get(table, [("select", key), ("order", f"{key}.asc"), ("offset", str(k * step)), ("limit", "1")])
+                 for k in range(n)]
+        return [page[0][key] for page in found if page]
+
+    def page(self, table: str, keys: list[str], start, end, skip: int, limit: int) -> list[dict]:
+        """Rows from key ``start`` on and below ``end`` (None: no end), after ``skip`` ones."""
+        query = [("select", "*"), (keys[0], f"gte.{start}")] + [(keys[0], f"lt.{end}")] * (end is not None)
+        return self._get(table, query + [("order", ",".join(f"{k}.asc" for k in keys)), ("offset", str(skip)), ("limit", str(limit))])
 
 
 def make_fetcher(options: dict):
@@ -120,10 +135,12 @@ def _converter(data_type):
     return lambda v: v if v is None or isinstance(v, str) else json.dumps(v)
 
 
-class KeyRange(InputPartition):
-    def __init__(self, lo: int, hi: int):
-        super().__init__((lo, hi))
-        self.lo, self.hi = lo, hi
+class KeySpan(InputPartition):
+    """Keys from ``start`` on and below ``end`` (None: no end)."""
+
+    def __init__(self, start, end):
+        super().__init__((start, end))
+        self.start, self.end = start, end
 
 
 class RestExportReader(DataSourceReader):
@@ -131,35 +148,28 @@ class RestExportReader(DataSourceReader):
         self.options = dict(options)
         self.schema = schema
         self.table = options["table"]
-        self.key = options.get("key", "id")
+        self.keys = [options.get("key", "id"), *filter(None, options.get("order", "").split(","))]
+        self.unique = str(options.get("unique_key", "true")).lower() == "true"
         self.page_size = int(options.get("page_size", 1000))
         self.n = max(1, int(options.get("partitions", 8)))
 
     def partitions(self):
-        if "min_key" in self.options and "max_key" in self.options:
-            lo, hi = int(self.options["min_key"]), int(self.options["max_key"])
-        else:
-            span = make_fetcher(self.options).bounds(self.table, self.key)
-            if span is None:
-                return [KeyRange(0, -1)]
-            lo, hi = span
-        step = max(1, -(-(hi - lo + 1) // self.n))
-        return [KeyRange(a, min(hi, a + step - 1)) for a in range(lo, hi + 1, step)]
-
-    def read(self, partition: KeyRange) -> Iterator[tuple]:
+        starts = list(dict.fromkeys(make_fetcher(self.options).split(self.table, self.keys[0], self.n)))
+        return [KeySpan(a, b) for a, b in zip(starts, [*starts[1:], None])] or [KeySpan(None, None)]
+
+    def read(self, partition: KeySpan) -> Iterator[tuple]:
+        if partition.start is None:
+            return
         fetcher = make_fetcher(self.options)
         convert = [(f.name, _converter(f.dataType)) for f in self.schema.fields]
-        after = partition.lo - 1
-        while after < partition.hi:
-            rows = fetcher.page(self.table, self.key, after, partition.hi, self.page_size)
+        last, seen = partition.start, 0  # the key reached, and its rows read so far
+        while rows := fetcher.page(self.table, self.keys, last, partition.end, seen, self.page_size):
             for rec in rows:
-                k = int(rec[self.key])
-                if k <= after:
-                    continue  # a copy of a row already returned
-                yield tuple(fn(rec.get(name)) for name, fn in convert)
-                after = k
-            if len(rows) < self.page_size:
-                break
+                key = rec[self.keys[0]]
+                seen = seen + 1 if key == last else 1
+                last = key
+                if seen == 1 or not self.unique:
+                    yield tuple(fn(rec.get(name)) for name, fn in convert)
 
 
 class RestExportSource(DataSource):

@@ -66,6 +66,7 @@ SOURCE_SCHEMAS = {
     "daily_tool_usage": DAILY_TOOL_USAGE,
     "session_analysis": SESSION_ANALYSIS,
     "event_pages": EVENT_PAGES,
+    "feed_pages": EVENT_PAGES,
 }
 
 

@@ -28,6 +28,7 @@ from collections.abc import Sequence
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from starmart.plans.snapshots import exists, list_dirs
 
@@ -45,12 +46,15 @@ class CounterTable:
         self.distinct = distinct
         self.where = where
         self.compact_every = compact_every
+        self.schemas: dict[str, StructType] = {}
 
     @property
     def result_path(self) -> str:
         return f"{self.state_dir}/result"
 
     def _write(self, df: DataFrame, path: str) -> None:
+        # A batch without such rows leaves no file to take a schema from.
+        self.schemas[path.rpartition(f"{self.state_dir}/")[2].split("/")[0]] = df.schema
         df.write.mode("overwrite").partitionBy(PART).parquet(path)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -87,18 +91,21 @@ class CounterTable:
 
     def _read(self, spark: SparkSession, name: str, touched: list | None, upto: int) -> DataFrame:
         base = self._compaction(spark, upto)
-        batches = spark.read.parquet(f"{self.state_dir}/{name}")
+        schema = self.schemas[name]
+        batches = spark.read.schema(StructType([*schema, StructField("batch_id", LongType())])).parquet(f"{self.state_dir}/{name}")
         after = F.col("batch_id") <= upto
         if base is not None:
             after = after & (F.col("batch_id") > base)
         batches = batches.where(after).drop("batch_id")
         if base is not None:
             batches = batches.unionByName(
-                spark.read.parquet(f"{self.state_dir}/compacted/upto={base}/{name}"))
+                spark.read.schema(schema).parquet(f"{self.state_dir}/compacted/upto={base}/{name}"))
         return batches.where(F.col(PART).isin(touched)) if touched is not None else batches
 
     def compact(self, spark: SparkSession, upto: int) -> None:
         root = f"{self.state_dir}/compacted/upto={upto}"
+        if exists(spark, f"{root}/_DONE"):
+            return  # a replayed batch: never read and overwrite one folder
         inc = (self._read(spark, "increments", None, upto).groupBy(*self.keys, PART)
                .agg(*[F.sum(n).cast("bigint").alias(n) for n in self.additive]))
         self._write(inc, f"{root}/increments")

@@ -10,7 +10,7 @@ import pytest
 
 from starmart.sources import read_source
 from starmart.sources.rest import read_export
-from starmart.sources.tables import ANALYTICS_EVENTS
+from starmart.sources.tables import ANALYTICS_EVENTS, SESSION_ANALYSIS
 from tests.compare import diff, rows_of_spark
 from tests.conftest import data_dir
 
@@ -36,6 +36,19 @@ def test_every_row_once_in_key_order(spark, export):
     assert not diff(rows_of_spark(got), rows_of_spark(events))
 
 
+def test_rows_arrive_from_short_pages_and_text_keys(spark, export, tmp_path):
+    folder, events = export
+    got = read_export(spark, "analytics_events", ANALYTICS_EVENTS, export_dir=folder, most_rows=90,
+                      fetcher="tests.export_files:file_fetcher", partitions=3, page_size=700)
+    assert got.count() == events.count()
+    # Sessions repeat: snapshots and exact copies under one text key, over page ends too.
+    feed = read_source(spark, data_dir("sf0.01"), "session_analysis")
+    feed.toPandas().to_json(str(tmp_path / "session_analysis.jsonl"), orient="records", lines=True, date_format="iso", date_unit="us")
+    got = read_export(spark, "session_analysis", SESSION_ANALYSIS, export_dir=str(tmp_path), key="session_id",
+                      order="first_seen,events,last_seen", unique_key="false", most_rows=7, fetcher="tests.export_files:file_fetcher")
+    assert not diff(rows_of_spark(got), rows_of_spark(feed))
+
+
 def test_failed_page_raises(spark, export):
     folder, _ = export
     df = read_export(spark, "analytics_events", ANALYTICS_EVENTS, export_dir=folder,
