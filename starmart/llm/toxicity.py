@@ -8,8 +8,8 @@ score and ``l`` the logistic loss, the risk is
     p * mean over toxic l(f, toxic)
       + max(0, mean over unlabelled l(f, clean) - p * mean over toxic l(f, clean)).
 
-The second part estimates the loss on clean texts.  It can't be below zero, so
-where a step finds it there, the step goes back on that part instead.
+The second part estimates the loss on clean texts.  It can't be below zero in
+truth, so a step that finds it there leaves that part out.
 
 A text's features are its 5-byte character n-grams, lower-cased and with other
 ASCII characters as blanks, hashed into ``2**HASH_BITS`` weights, so insults
@@ -33,10 +33,17 @@ from pyspark.sql import functions as F
 
 from starmart.llm.arrow_text import ASCII_LOWER, slices, text_bytes
 
-HASH_BITS = 18
+HASH_BITS = 20
 GRAM = 5
-STEPS = 120
-LEARNING_RATE = 0.2
+#: Text whose n-grams are counted at once; each byte takes about 60 bytes meanwhile.
+SLICE_BYTES = 1 << 20
+STEPS = 60
+LEARNING_RATE = 0.5
+#: Keeps weights small.
+DECAY = 1e-5
+#: N-grams found in a smaller share of the training texts have no weight:
+#: they would let the classifier learn single texts by heart.
+LEAST_SHARE = 0.0075
 
 #: Lower-cased bytes, with ASCII characters that are no letters or digits as blanks.
 _FOLDED = np.array([b if b >= 128 or chr(b).isalnum() else 32 for b in ASCII_LOWER], np.uint64)
@@ -47,9 +54,9 @@ class Sample:
     """Bounds of the training data: expected numbers of documents, and the
     characters read of each (scoring has no such bound)."""
 
-    toxic: int = 3000
-    unlabelled: int = 18000
-    characters: int = 20_000
+    toxic: int = 2000
+    unlabelled: int = 18_000
+    characters: int = 8000
     classifiers: int = 3
 
 
@@ -103,26 +110,42 @@ def _sigmoid(margin: np.ndarray) -> np.ndarray:
 def fit(texts: pa.Array, toxic: np.ndarray, prior: float) -> tuple[np.ndarray, float]:
     """Weights and bias that minimise the risk above, by Adam with a step size
     falling to zero."""
-    row, gram, value = features(texts)
+    # Features stay in blocks of compact arrays, so that temporary ones are small.
+    blocks, first = [], 0
+    for batch in slices([pa.RecordBatch.from_arrays([texts], ["text"])], "text", SLICE_BYTES):
+        row, gram, value = features(batch.column("text"))
+        blocks.append((slice(first, first + len(batch)), row.astype(np.int32), gram.astype(np.int32), value.astype(np.float32)))
+        first += len(batch)
+    found_in = sum((np.bincount(gram, minlength=1 << HASH_BITS) for _, _, gram, _ in blocks), np.zeros(1 << HASH_BITS, int))
+    used = np.flatnonzero(found_in >= max(2, LEAST_SHARE * len(texts)))
+    column = np.full(1 << HASH_BITS, -1, np.int32)
+    column[used] = np.arange(len(used))
+    for k, (rows, row, gram, value) in enumerate(blocks):
+        has_weight = column[gram] >= 0
+        blocks[k] = rows, row[has_weight], column[gram[has_weight]], value[has_weight]
     n_toxic, n_other = max(1, toxic.sum()), max(1, (~toxic).sum())
-    weights, bias = np.zeros(1 << HASH_BITS), 0.0
-    mean, square = np.zeros(len(weights) + 1), np.zeros(len(weights) + 1)
+    solution, mean, square = np.zeros((3, len(used) + 1))  # the last weight is the bias
     for step in range(1, STEPS + 1):
-        margin = bias + np.bincount(row, value * weights[gram], minlength=len(texts))
+        margin = np.full(len(texts), solution[-1])
+        for rows, row, gram, value in blocks:
+            margin[rows] += np.bincount(row, value * solution[gram], minlength=rows.stop - rows.start)
         loss_if_clean = np.logaddexp(0, margin)
         clean_risk = loss_if_clean[~toxic].sum() / n_other - prior * loss_if_clean[toxic].sum() / n_toxic
         probability = _sigmoid(margin)
-        as_clean = np.where(toxic, -prior / n_toxic, 1 / n_other) * probability
-        as_toxic = np.where(toxic, prior / n_toxic, 0) * (probability - 1)
-        slope = as_toxic + as_clean if clean_risk >= 0 else -as_clean
-        gradient = np.append(np.bincount(gram, value * slope[row], minlength=len(weights)), slope.sum())
+        slope = np.where(toxic, prior / n_toxic, 0) * (probability - 1)
+        if clean_risk >= 0:
+            slope += np.where(toxic, -prior / n_toxic, 1 / n_other) * probability
+        gradient = DECAY * solution
+        gradient[-1] = slope.sum()
+        for rows, row, gram, value in blocks:
+            gradient[:-1] += np.bincount(gram, value * slope[rows][row], minlength=len(used))
         mean = 0.9 * mean + 0.1 * gradient
         square = 0.99 * square + 0.01 * gradient**2
         rate = LEARNING_RATE * (1 - (step - 1) / STEPS)
-        move = rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-        weights -= move[:-1]
-        bias -= move[-1]
-    return weights, bias
+        solution -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
+    weights = np.zeros(1 << HASH_BITS, np.float32)
+    weights[used] = solution[:-1]
+    return weights, float(solution[-1])
 
 
 def _part_of(docs: DataFrame, rows: int, total: int) -> DataFrame:
@@ -169,7 +192,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     ``docs``.  A NULL or empty text is scored like a text without any n-gram."""
 
     def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE_BYTES):
             scores = pa.array(model.score(batch.column("text")), pa.float64())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), scores], ["doc_id", "score"])
 
@@ -181,7 +204,7 @@ def remove_toxic(docs: DataFrame, model: Model, threshold: float = 0.5) -> DataF
     """The rows of ``docs`` scoring below ``threshold``, with all their columns."""
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE_BYTES):
             yield batch.filter(pa.array(model.score(batch.column("text")) < threshold))
 
     return docs.mapInArrow(keep, docs.schema)
