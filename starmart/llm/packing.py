@@ -35,6 +35,8 @@ END_ID = 2
 REGION = 4096
 ISLANDS = 2
 EPOCHS = 2
+#: Islands are small rows but take long; each task gets about so many.
+ISLANDS_A_TASK = 16
 
 #: How byte-level vocabularies split a text before merging bytes.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -105,7 +107,7 @@ def _tokenize(docs: DataFrame, tokenizer: ByteTokenizer, length: int) -> DataFra
         encode, "doc_id long, row long, tokens long, checks array<long>, full_from long")
 
 
-def _epoch(islands: DataFrame, length: int, number: int) -> DataFrame:
+def _epoch(islands: DataFrame, length: int, number: int, tasks: int) -> DataFrame:
     """Every island with its best packing after some generations."""
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -116,7 +118,7 @@ def _epoch(islands: DataFrame, length: int, number: int) -> DataFrame:
                                zip(frame["region"], frame["island"], frame["sizes"], frame["elites"])]
             yield frame
 
-    return islands.mapInPandas(run, islands.schema)
+    return islands.repartition(tasks, "region", "island").mapInPandas(run, islands.schema)
 
 
 def _pack(short: DataFrame, regions: int, length: int) -> DataFrame:
@@ -126,14 +128,14 @@ def _pack(short: DataFrame, regions: int, length: int) -> DataFrame:
     gathered = materialize(gathered, "packing-regions")
     islands = gathered.select(
         "region", F.explode(F.sequence(F.lit(0), F.lit(ISLANDS - 1))).alias("island"), F.col("items.size").alias("sizes"),
-        F.array().cast("array<array<int>>").alias("elites")).repartition("region", "island")
+        F.array().cast("array<array<int>>").alias("elites"))
     for number in range(EPOCHS):
         if number:
             here = islands.select("region", "island", "sizes", F.col("elites")[0].alias("elite"))
             migrants = here.withColumn("island", (F.col("island") + 1) % ISLANDS)
             islands = here.unionByName(migrants).groupBy("region", "island").agg(
                 F.first("sizes").alias("sizes"), F.collect_list("elite").alias("elites"))
-        islands = materialize(_epoch(islands, length, number), "packing-islands")
+        islands = materialize(_epoch(islands, length, number, -(-regions * ISLANDS // ISLANDS_A_TASK)), "packing-islands")
     best = islands.groupBy("region").agg(F.min_by(F.col("elites")[0], F.struct(F.array_max(F.col("elites")[0]), "island")).alias("bins"))
     items = gathered.join(best, "region").select("region", F.explode(F.arrays_zip("items", "bins")).alias("x")).select(
         "region", F.col("x.items.row").alias("row"), F.col("x.items.size").alias("size"), F.col("x.bins").alias("bin"))
