@@ -1,7 +1,7 @@
 """Daily download forecasts per tool from the KPI history.
 
-Model per tool, fitted on the last ``history_days`` days (days without a KPI
-row count as zero downloads):
+Model per tool, fitted on the whole history or on its last ``history_days``
+days (days without a KPI row count as zero downloads):
 
 * a linear trend ``intercept + slope * t`` (``regr_intercept`` /
   ``regr_slope`` aggregates, t = days relative to the last history day);
@@ -23,10 +23,9 @@ FORECAST_COLUMNS = ["tool_key", "forecast_date", "horizon_days", "forecast_downl
                     "lower_bound", "upper_bound", "history_days", "trend_per_day"]
 
 
-def _history(kpis: DataFrame, last: F.Column, history_days: int) -> DataFrame:
+def _history(kpis: DataFrame, start: F.Column, last: F.Column) -> DataFrame:
     observed = (kpis.where(F.col("tool_key").isNotNull() & F.col("date").isNotNull())
                 .groupBy("tool_key", "date").agg(F.sum("total_downloads").alias("y")))
-    start = F.date_sub(last, history_days - 1)
     tools = observed.where(F.col("date") >= start).select("tool_key").distinct()
     calendar = tools.select("tool_key", F.explode(F.sequence(start, last)).alias("date"))
     return (calendar.join(observed, ["tool_key", "date"], "left")
@@ -35,12 +34,15 @@ def _history(kpis: DataFrame, last: F.Column, history_days: int) -> DataFrame:
                     F.weekday("date").alias("wd")))
 
 
-def download_forecast(kpis: DataFrame, horizon: int = 7, history_days: int = 56,
+def download_forecast(kpis: DataFrame, horizon: int = 7, history_days: int | None = None,
                       as_of: date | None = None) -> DataFrame:
-    """Forecast downloads for the ``horizon`` days after ``as_of`` (default: the last KPI date)."""
+    """Forecast downloads for the ``horizon`` days after ``as_of`` (default: the last KPI date).
+
+    Every tool in the history gets a forecast; ``history_days`` shortens it.
+    """
     last = F.lit(as_of) if as_of is not None else kpis.agg(F.max("date")).scalar()
-    hist = _history(kpis.where(F.col("date") <= last) if as_of is not None else kpis,
-                    last, history_days)
+    start = F.date_sub(last, history_days - 1) if history_days else kpis.agg(F.min("date")).scalar()
+    hist = _history(kpis.where(F.col("date") <= last) if as_of is not None else kpis, start, last)
     trend = hist.groupBy("tool_key").agg(
         F.coalesce(F.regr_slope("y", "t"), F.lit(0.0)).alias("slope"),
         F.coalesce(F.regr_intercept("y", "t"), F.avg("y")).alias("intercept"),
@@ -66,5 +68,5 @@ def download_forecast(kpis: DataFrame, horizon: int = 7, history_days: int = 56,
                     point.alias("forecast_downloads"),
                     F.greatest(F.lit(0.0), point - F.lit(1.96) * F.col("rmse")).alias("lower_bound"),
                     (point + F.lit(1.96) * F.col("rmse")).alias("upper_bound"),
-                    F.lit(history_days).alias("history_days"),
+                    (F.datediff(last, start) + 1).alias("history_days"),
                     F.col("slope").alias("trend_per_day")))
