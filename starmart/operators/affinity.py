@@ -3,8 +3,8 @@
 Counting co-occurring pairs is a sparse matrix product (sessions x tools)^T
 (sessions x tools).  No pair rows are emitted per session: sessions are
 hash-partitioned, each task walks its sessions' distinct tools in Arrow
-batches and adds every session's pairs into one pair-count table for the
-task (NumPy), and only those per-task counts are shuffled and summed.  A
+batches and counts each batch's pairs (NumPy), and only those counts are
+combined by Spark, which spills if there are many.  A
 session contributes at most (tools used)^2 / 2 increments, bounded by the
 number of tools however many events it has.
 """
@@ -22,15 +22,14 @@ PAIR_SCHEMA = "tool_a string, tool_b string, together bigint"
 
 
 def _pair_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Per task: (tool_a, tool_b, together) for the sessions of this partition.
+    """(tool_a, tool_b, together) for the sessions of each batch.
 
     Rows arrive sorted by (session, tool), so a session split across two Arrow
     batches is carried over to the next batch.
     """
-    totals: dict[tuple[str, str], int] = {}
     carry = None
 
-    def add(frame: pd.DataFrame) -> None:
+    def count(frame: pd.DataFrame) -> Iterator[pd.DataFrame]:
         if frame.empty:
             return
         sessions = frame["session_id"].to_numpy()
@@ -50,9 +49,8 @@ def _pair_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         if not chunks:
             return
         pair_codes, counts = np.unique(np.concatenate(chunks), return_counts=True)
-        for code, count in zip(pair_codes.tolist(), counts.tolist()):
-            key = (names[code // n], names[code % n])
-            totals[key] = totals.get(key, 0) + count
+        names = np.asarray(names, object)
+        yield pd.DataFrame({"tool_a": names[pair_codes // n], "tool_b": names[pair_codes % n], "together": counts})
 
     for batch in batches:
         frame = batch if carry is None else pd.concat([carry, batch], ignore_index=True)
@@ -61,13 +59,9 @@ def _pair_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last = frame["session_id"].iloc[-1]
         tail = frame["session_id"] == last
         carry = frame[tail]
-        add(frame[~tail])
+        yield from count(frame[~tail])
     if carry is not None:
-        add(carry)
-    if totals:
-        keys = list(totals)
-        yield pd.DataFrame({"tool_a": [k[0] for k in keys], "tool_b": [k[1] for k in keys],
-                            "together": np.fromiter(totals.values(), dtype=np.int64, count=len(keys))})
+        yield from count(carry)
 
 
 def tool_affinity(events: DataFrame) -> DataFrame:
