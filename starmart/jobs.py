@@ -426,7 +426,7 @@ def incremental_refresh(spark, source_dir, run_ts=RUN_TS):
     base = new_work_dir(spark, "incremental")
     pages = f"{source_dir.rstrip('/')}/event_pages[.]parquet"
     return refresh(spark, _events(spark, source_dir), _daily(spark, source_dir), pages,
-                   f"{base}/state", f"{base}/live", f"{base}/checkpoint", run_ts)
+                   f"{base}/state", f"{base}/checkpoint", run_ts)
 
 
 def tool_affinity(spark, source_dir):

@@ -20,6 +20,9 @@ from starmart.functions.numbers import guarded_rate
 from starmart.functions.properties import is_non_object, may_be_non_object, with_parsed_properties
 from starmart.operators.ordinal import with_ordinal
 
+#: What the event fact and its order read of a raw event.
+FACT_SOURCE_COLUMNS = ["id", "event_id", "event_type", "user_id", "session_id", "tool_name", "timestamp",
+                       "date", "hour", "url", "properties"]
 FACT_ANALYTICS_COLUMNS = [
     "analytics_key", "tool_key", "time_key", "session_key", "event_type_key", "event_count",
     "upload_flag", "download_flag", "processing_flag", "error_flag", "file_size_bytes",
@@ -56,15 +59,14 @@ def _light_properties(events: DataFrame) -> DataFrame:
 def staged_events(events: DataFrame, keyed: bool = True, measures: bool = True) -> DataFrame:
     """Events with their ordinal key and parsed properties (``_p``), before rejection.
 
-    With ``keyed=False`` the key is NULL and the numbering (two shuffles) is
+    With ``keyed=False`` the key is NULL and the numbering (a shuffle and a write) is
     skipped; with ``measures=False`` the two measures are NULL and object-shaped
     properties are not parsed.  Both are for queries that never read those
     columns.
     """
-    parsed = with_parsed_properties(events) if measures else _light_properties(events)
-    if keyed:
-        return with_ordinal(parsed, "analytics_key")
-    return parsed.withColumn("analytics_key", F.lit(None).cast("bigint"))
+    numbered = (with_ordinal(events, "analytics_key") if keyed
+                else events.withColumn("analytics_key", F.lit(None).cast("bigint")))
+    return with_parsed_properties(numbered) if measures else _light_properties(numbered)
 
 
 def _fact_row(run_ts: datetime):
@@ -96,7 +98,7 @@ def fact_analytics_with_rejects(events: DataFrame, run_ts: datetime,
     ``extra_columns`` are source columns carried into the fact for storage
     (for example the day used to partition it on disk).
     """
-    staged = staged_events(events, keyed, measures)
+    staged = staged_events(events.select(*FACT_SOURCE_COLUMNS, *extra_columns), keyed, measures)
     rejected_flag = F.col("_p.parse_status") == "non_object"
     fact = staged.where(~rejected_flag).select(*_fact_row(run_ts),
                                                *[F.col(c).alias(f"_{c}") for c in extra_columns])

@@ -1,22 +1,11 @@
 """Dense 1-based row positions in a total event order, without a global window.
 
-A window over the whole table (or ``monotonically_increasing_id``) either runs
-in one task or depends on how partitions happen to be laid out.  Instead rows
-are bucketed by a prefix of the order key that keeps bucket order equal to row
-order:
-
-* non-NULL timestamps: by hour, then by second within the hour;
-* NULL timestamps (sorted last): by the first characters of ``event_id``
-  (NULL ids last), because string prefixes order like the strings.
-
-Three small aggregates give every bucket the number of rows before it (a
-prefix sum over hours, which is a few thousand rows per year, and a prefix sum
-over seconds within each hour), and a ``row_number`` partitioned by bucket
-numbers rows inside it.  A second holding more than ``max_bucket_rows`` rows
-(a burst) is split further by millisecond; the list of such seconds has at
-most rows / ``max_bucket_rows`` entries, so it is broadcast.  The join and the window share the bucket keys, so the
-event table is shuffled once.  The result is a pure function of the data: a
-re-run, a lost executor or a different input partitioning gives the same keys.
+A window over the whole table runs in one task.  Instead the rows are
+range-partitioned by the whole order key, sorted inside each partition and
+stored once under the checkpoint folder with their place there.  A row's
+position is its place plus the number of rows in earlier partitions, which is a
+prefix sum over one small row per partition.  The key ends in a unique id, so
+even rows of one instant spread over many partitions.
 """
 
 from __future__ import annotations
@@ -24,13 +13,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_COARSE = ["_b_tnull", "_b_hour"]
-_SECOND = ["_b_sec", "_b_inull", "_b_id"]
-_FINE = _SECOND + ["_b_ms"]
-_BUCKETS = _COARSE + _FINE
-MAX_BUCKET_ROWS = 2_000_000
+from starmart.session import materialize
 
-ID_PREFIX_CHARS = 6
+#: ``monotonically_increasing_id`` counts a partition's rows in its lower 33 bits.
+PLACE_BITS = 33
 
 
 def event_order(ts: str = "timestamp", tie: str = "event_id", row_id: str = "id") -> list[Column]:
@@ -38,64 +24,26 @@ def event_order(ts: str = "timestamp", tie: str = "event_id", row_id: str = "id"
     return [F.col(ts).asc_nulls_last(), F.col(tie).asc_nulls_last(), F.col(row_id).asc_nulls_last()]
 
 
-def _epoch() -> Column:
-    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
-
-def _with_buckets(df: DataFrame, ts: str, tie: str) -> DataFrame:
-    t = F.col(ts)
-    no_ts = t.isNull()
-    return df.select(
-        "*",
-        no_ts.cast("int").alias("_b_tnull"),
-        F.coalesce(F.date_trunc("hour", t), _epoch()).alias("_b_hour"),
-        F.coalesce(F.date_trunc("second", t), _epoch()).alias("_b_sec"),
-        F.when(no_ts, F.col(tie).isNull()).otherwise(F.lit(False)).alias("_b_inull"),
-        F.when(no_ts, F.coalesce(F.substring(F.col(tie), 1, ID_PREFIX_CHARS), F.lit("")))
-         .otherwise(F.lit("")).alias("_b_id"),
-    )
-
-
-def _split_bursts(keyed: DataFrame, ts: str, max_bucket_rows: int) -> tuple[DataFrame, DataFrame]:
-    """(rows with ``_b_ms``, bucket counts).
-
-    ``_b_ms`` is the millisecond within the second for seconds holding more
-    than ``max_bucket_rows`` rows, else 0 (order within a second is by time
-    first).  Ordinary seconds take their counts from the per-second aggregate;
-    only rows of burst seconds are counted again by millisecond.
-    """
-    per_second = keyed.groupBy(*_COARSE, *_SECOND).agg(F.count(F.lit(1)).alias("_n"))
-    is_burst = (F.col("_b_tnull") == 0) & (F.col("_n") > max_bucket_rows)
-    bursts = per_second.where(is_burst).select(*_COARSE, *_SECOND, F.lit(True).alias("_burst"))
-    micros = F.unix_micros(F.col(ts).cast("timestamp"))
-    rows = (keyed.join(F.broadcast(bursts), [*_COARSE, *_SECOND], "left")
-            .withColumn("_b_ms", F.when(F.col("_burst"), F.floor(F.pmod(micros, F.lit(1_000_000))
-                                                                / F.lit(1000)))
-                        .otherwise(F.lit(0)).cast("int")))
-    counts = (per_second.where(~is_burst).select(*_COARSE, *_SECOND, F.lit(0).alias("_b_ms"), "_n")
-              .unionByName(rows.where(F.col("_burst")).groupBy(*_BUCKETS)
-                           .agg(F.count(F.lit(1)).alias("_n"))))
-    return rows.drop("_burst"), counts
+def rows_before(counts: DataFrame, key: str, n: str, out: str) -> DataFrame:
+    """``counts`` plus ``out``: the sum of ``n`` over smaller keys.  For tables of
+    one row per partition or day, which fit one task."""
+    earlier = Window.orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
+    return counts.withColumn(out, F.coalesce(F.sum(n).over(earlier), F.lit(0)))
 
 
 def with_ordinal(df: DataFrame, out: str, ts: str = "timestamp", tie: str = "event_id",
-                 row_id: str = "id", max_bucket_rows: int = MAX_BUCKET_ROWS) -> DataFrame:
+                 row_id: str = "id") -> DataFrame:
     """``df`` plus ``out``: the row's 1-based position in ``event_order``.
 
-    ``row_id`` must be unique so that the order is total.
+    ``row_id`` must be unique so that the order is total.  Runs at once: the
+    ordered rows are written before this returns.
     """
-    keyed, fine = _split_bursts(_with_buckets(df, ts, tie), ts, max_bucket_rows)
-    coarse = (fine.groupBy(*_COARSE).agg(F.sum("_n").alias("_cn"))
-              .withColumn("_coff", F.sum("_cn").over(
-                  Window.orderBy(*_COARSE).rowsBetween(Window.unboundedPreceding, -1)))
-              .select(*_COARSE, F.coalesce("_coff", F.lit(0)).alias("_coff")))
-    fine_off = (fine
-                .withColumn("_foff", F.sum("_n").over(
-                    Window.partitionBy(*_COARSE).orderBy(*_FINE)
-                    .rowsBetween(Window.unboundedPreceding, -1)))
-                .join(coarse, _COARSE)
-                .select(*_BUCKETS, (F.col("_coff") + F.coalesce("_foff", F.lit(0))).alias("_base")))
-    within = Window.partitionBy(*_BUCKETS).orderBy(*event_order(ts, tie, row_id))
-    return (keyed.join(fine_off, _BUCKETS)
-            .withColumn(out, (F.col("_base") + F.row_number().over(within)).cast("bigint"))
-            .drop(*_BUCKETS, "_base"))
+    order = event_order(ts, tie, row_id)
+    placed = materialize(df.repartitionByRange(*order).sortWithinPartitions(*order)
+                         .withColumn("_place", F.monotonically_increasing_id()), "event-order")
+    part = F.shiftright("_place", PLACE_BITS).alias("_part")
+    offsets = rows_before(placed.groupBy(part).agg(F.count(F.lit(1)).alias("_n")), "_part", "_n", "_before")
+    place = F.col("_place").bitwiseAND(F.lit((1 << PLACE_BITS) - 1))
+    return (placed.select("*", part).join(F.broadcast(offsets.drop("_n")), "_part")
+            .withColumn(out, F.col("_before") + place + 1)
+            .drop("_part", "_place", "_before"))
