@@ -14,7 +14,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators import dashboards, dimensions, facts, quality, sessions, usage
+from starmart.operators import dashboards, dimensions, facts, marketing, quality, sessions, usage
 from starmart.plans.warehouse import Warehouse, build_warehouse
 from starmart.sources import read_source
 
@@ -224,10 +224,11 @@ def quality_report(spark, source_dir, as_of=AS_OF, max_age_seconds=7200,
     repeated key, is a failed row here.
     """
     from starmart.plans import refresh
-    from starmart.session import new_work_dir
+    from starmart.session import new_work_dir, temporary_tables
     events, daily = _events(spark, source_dir), _daily(spark, source_dir)
     target = warehouse_dir or new_work_dir(spark, "quality")
-    snap = refresh.store(spark, refresh.build_for_storage(events, daily, run_ts), target, run_ts)
+    with temporary_tables(spark):
+        snap = refresh.store(spark, refresh.build_for_storage(events, daily, run_ts), target, run_ts)
     wh = refresh.stored_warehouse(spark, snap)
     return quality.quality_report(spark, wh, daily, events, source_tables(spark, source_dir),
                                   distinct_record_counts(spark, source_dir), as_of, max_age_seconds)
@@ -455,3 +456,11 @@ def feed_republication(spark, source_dir):
 
 def tool_funnel(spark, source_dir):
     return usage.tool_funnel(_events(spark, source_dir))
+
+
+def campaign_attribution(spark, source_dir):
+    return marketing.campaign_attribution(_events(spark, source_dir))
+
+
+def experiment_results(spark, source_dir):
+    return marketing.experiment_results(_events(spark, source_dir))

@@ -168,9 +168,10 @@ def cohort_adoption(fact: DataFrame, dim_tools: DataFrame, dim_time: DataFrame)
     """Distinct active sessions per category and date, with a running total over dates.
 
     A session active on several days counts on each (the running total is of
-    daily actives, not of new people).
+    daily actives, not of new people).  Events are reduced to distinct sessions
+    before the joins, so a popular tool's rows don't meet in one task.
     """
-    joined = (fact.select("tool_key", "time_key", "session_key")
+    joined = (fact.select("tool_key", "time_key", "session_key").distinct()
               .join(dim_tools.select("tool_key", "tool_category"), "tool_key")
               .join(F.broadcast(dim_time.select("time_key", "date")), "time_key"))
     daily = joined.groupBy("tool_category", "date").agg(

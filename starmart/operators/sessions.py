@@ -124,30 +124,24 @@ def ordered_session_funnel(events: DataFrame) -> DataFrame:
     """Sessions reaching view -> upload -> processing -> download in time order.
 
     Each stage is the first matching event after the previous stage's first
-    event: one aggregate per stage, joined per session, so no session's
-    events are ever sorted in one task.
+    event.  One row per session keeps the times found so far, so each stage is
+    one scan, and no session's events are ever sorted in one task.
     """
     rows = _ordered_rows(events).select("session_id", "event_type", _pos().alias("pos"))
-    stage_types = ["page_view", "file_upload_started", "processing_started", "file_downloaded"]
-    reached = (rows.where(F.col("event_type") == stage_types[0])
-               .groupBy("session_id").agg(F.min("pos").alias("at")))
-    counts = [reached.agg(F.count(F.lit(1)).alias("n"))]
-    for name in stage_types[1:]:
-        reached = (rows.where(F.col("event_type") == name)
-                   .join(reached, "session_id")
-                   .where(F.col("pos") > F.col("at"))
-                   .groupBy("session_id").agg(F.min("pos").alias("at")))
-        counts.append(reached.agg(F.count(F.lit(1)).alias("n")))
     names = ["view", "upload", "processing", "download"]
-    out = None
-    for i, c in enumerate(counts):
-        part = c.select(F.lit(i + 1).alias("stage"), F.lit(names[i]).alias("name"),
-                        F.col("n").alias("sessions"))
-        out = part if out is None else out.unionByName(part)
-    first = F.max(F.when(F.col("stage") == 1, F.col("sessions"))).over(Window.partitionBy())
-    return (out.withColumn("_s1", first)
-            .select("stage", "name", "sessions",
-                    pct(F.col("sessions"), F.col("_s1"), 1).alias("pct_of_stage1"))
+    first_type, *later_types = [keys.PAGE_VIEW, keys.UPLOAD, keys.PROCESSING, keys.DOWNLOAD]
+    reached = (rows.where(F.col("event_type") == first_type).groupBy("session_id")
+               .agg(F.min("pos").alias("at"), F.lit(1).alias("stage")))
+    for stage, event_type in enumerate(later_types, start=2):
+        after = rows.where(F.col("event_type") == event_type).select("session_id", "pos")
+        reached = (reached.join(after, "session_id", "left").groupBy("session_id", "at", "stage")
+                   .agg(F.min(F.when((F.col("stage") == stage - 1) & (F.col("pos") > F.col("at")), F.col("pos"))).alias("next"))
+                   .select("session_id", F.coalesce("next", "at").alias("at"),
+                           F.when(F.col("next").isNotNull(), stage).otherwise(F.col("stage")).alias("stage")))
+    counts = reached.agg(*[F.count_if(F.col("stage") >= i).alias(name) for i, name in enumerate(names, start=1)])
+    stack = ", ".join(f"{i}, '{name}', {name}" for i, name in enumerate(names, start=1))
+    return (counts.select(F.col("view").alias("_first"), F.expr(f"stack(4, {stack}) as (stage, name, sessions)"))
+            .select("stage", "name", "sessions", pct(F.col("sessions"), F.col("_first"), 1).alias("pct_of_stage1"))
             .orderBy("stage"))
 
 

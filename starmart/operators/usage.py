@@ -176,20 +176,17 @@ def processing_time_stats(events: DataFrame) -> DataFrame:
     run over each tool's distinct values, so a busy tool costs its number of
     distinct values, not its number of events.
     """
-    times = _processing_times(events)
-    stats = times.groupBy("tool_name").agg(
-        F.count(F.lit(1)).alias("n"), F.avg("ms").alias("mean_ms"),
-        F.min("ms").alias("min_ms"), F.max("ms").alias("max_ms"))
-    counts = times.groupBy("tool_name", "ms").agg(F.count(F.lit(1)).alias("c"))
-    cum = counts.withColumn("cum", F.sum("c").over(
-        Window.partitionBy("tool_name").orderBy("ms")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    with_n = cum.join(stats.select("tool_name", "n"), "tool_name")
-    pcts = with_n.groupBy("tool_name").agg(
-        F.min(F.when(F.col("cum") * 100 >= F.col("n") * 50, F.col("ms"))).alias("p50_ms"),
-        F.min(F.when(F.col("cum") * 100 >= F.col("n") * 95, F.col("ms"))).alias("p95_ms"))
-    return stats.join(pcts, "tool_name").select(
-        "tool_name", "n", "mean_ms", "min_ms", "max_ms", "p50_ms", "p95_ms")
+    counts = _processing_times(events).groupBy("tool_name", "ms").agg(F.count(F.lit(1)).alias("c"))
+    tool = Window.partitionBy("tool_name")
+    upto = tool.orderBy("ms").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ms, cum, n = F.col("ms"), F.col("cum"), F.col("n")
+    total = F.sum(ms.cast("decimal(38,0)") * F.col("c"))
+    return (counts.select("*", F.sum("c").over(upto).alias("cum"), F.sum("c").over(tool).alias("n"))
+            .groupBy("tool_name").agg(
+                F.max(n).alias("n"), (total.cast("double") / F.max(n)).alias("mean_ms"),
+                F.min(ms).alias("min_ms"), F.max(ms).alias("max_ms"),
+                F.min(F.when(cum * 100 >= n * 50, ms)).alias("p50_ms"),
+                F.min(F.when(cum * 100 >= n * 95, ms)).alias("p95_ms")))
 
 
 def approx_processing_time_quantiles(events: DataFrame, accuracy: int = 10000) -> DataFrame:

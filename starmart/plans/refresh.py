@@ -13,6 +13,7 @@ Steps, in order:
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ from starmart.operators import dimensions, facts
 from starmart.operators.quality import key_summary
 from starmart.plans import snapshots
 from starmart.plans.warehouse import TABLES, Warehouse
-from starmart.session import configure
+from starmart.session import configure, temporary_tables
 
 
 class EmptySourceError(RuntimeError):
@@ -66,14 +67,18 @@ def store(spark: SparkSession, warehouse: Warehouse, warehouse_dir: str, run_ts:
     return snap
 
 
-def publish(spark: SparkSession, warehouse: Warehouse, warehouse_dir: str,
-            run_ts: datetime) -> str:
-    """Write, key-check the stored tables, then mark complete; returns the snapshot path.
+def publish(spark: SparkSession, events: DataFrame, daily: DataFrame, warehouse_dir: str, run_ts: datetime,
+            check: Callable[[Warehouse], None] | None = None) -> str:
+    """Build, write and key-check the tables, then mark them complete; returns the snapshot path.
 
     Keys are checked on the written files, so the tables are computed once.
-    A failed check leaves the snapshot without a manifest, invisible to readers.
+    ``check`` may raise for reasons of its own.  A failed check leaves the
+    snapshot without a manifest, invisible to readers.
     """
-    snap = store(spark, warehouse, warehouse_dir, run_ts)
+    with temporary_tables(spark):
+        snap = store(spark, build_for_storage(events, daily, run_ts), warehouse_dir, run_ts)
+    if check:
+        check(stored_warehouse(spark, snap))
     # One pass per stored table gives both its key check and its row count;
     # the result has one row per table.
     summary = key_summary(stored_warehouse(spark, snap)).collect()
@@ -96,7 +101,6 @@ def full_refresh(spark: SparkSession, events: DataFrame, daily: DataFrame, wareh
         raise EmptySourceError("analytics_events is empty; nothing was published")
     if daily.isEmpty():
         raise EmptySourceError("daily_tool_usage is empty; nothing was published")
-    snap = publish(spark, build_for_storage(events, daily, run_ts), warehouse_dir, run_ts)
+    snap = publish(spark, events, daily, warehouse_dir, run_ts)
     snapshots.open_latest_snapshot(spark, warehouse_dir)
-    return spark.read.json(f"{snap}/{snapshots.MANIFEST}",
-                           schema="table_name string, row_count bigint")
+    return snapshots.read_manifest(spark, snap)

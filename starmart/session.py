@@ -5,6 +5,9 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -66,9 +69,35 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/starmart/{purpose}-{uuid.uuid4().hex}"
 
 
+#: Folders that ``materialize`` made inside the innermost ``temporary_tables``.
+_TEMPORARY: ContextVar[list[str] | None] = ContextVar("temporary", default=None)
+
+
+def remove_own_dir(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling job itself made in this run."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """What ``materialize`` writes inside is removed at the end.  For jobs that
+    store their results themselves, and so leave no second copy of the data."""
+    made: list[str] = []
+    token = _TEMPORARY.set(made)
+    try:
+        yield
+    finally:
+        _TEMPORARY.reset(token)
+        for path in made:
+            remove_own_dir(spark, path)
+
+
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` under the checkpoint root and read it back: later steps start
     from shared files, so a lost executor costs no recomputation of ``df``."""
     path = new_work_dir(df.sparkSession, purpose)
+    if (made := _TEMPORARY.get()) is not None:
+        made.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
