@@ -37,6 +37,8 @@ DAILY_USAGE_COLUMNS = ["date", "tool_name", "total_events", "file_uploads", "pro
 REJECTED_COLUMNS = ["source_table", "row_id", "reject_reason"]
 
 NOT_OBJECT = "properties_not_object"
+#: Clients may send any long; sums of them can be larger than a long.
+WIDE = "decimal(20,0)"
 
 
 def event_properties(events: DataFrame) -> DataFrame:
@@ -250,8 +252,8 @@ def kpi_performance_averages(daily: DataFrame, events: DataFrame) -> DataFrame:
     # Rows without a session form their own group, which counts for the
     # measures but not for durations.
     per_session = (parsed.groupBy("date", "tool_name", "session_id")
-                   .agg(F.sum(pt).alias("pt_sum"), F.count(pt).alias("pt_n"),
-                        F.sum(fs).alias("fs_sum"), F.count(fs).alias("fs_n"),
+                   .agg(F.sum(pt.cast(WIDE)).alias("pt_sum"), F.count(pt).alias("pt_n"),
+                        F.sum(fs.cast(WIDE)).alias("fs_sum"), F.count(fs).alias("fs_n"),
                         (F.unix_micros(F.max("timestamp").cast("timestamp"))
                          - F.unix_micros(F.min("timestamp").cast("timestamp"))).alias("span_us")))
     span = F.when(F.col("session_id").isNotNull(), F.col("span_us"))

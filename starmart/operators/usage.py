@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starmart.functions import keys
 from starmart.functions.numbers import pct
 from starmart.functions.properties import with_parsed_properties
+from starmart.operators.facts import WIDE
 
 MICROS = 1_000_000
 
@@ -180,7 +181,7 @@ def processing_time_stats(events: DataFrame) -> DataFrame:
     tool = Window.partitionBy("tool_name")
     upto = tool.orderBy("ms").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ms, cum, n = F.col("ms"), F.col("cum"), F.col("n")
-    total = F.sum(ms.cast("decimal(38,0)") * F.col("c"))
+    total = F.sum(ms.cast(WIDE) * F.col("c"))
     return (counts.select("*", F.sum("c").over(upto).alias("cum"), F.sum("c").over(tool).alias("n"))
             .groupBy("tool_name").agg(
                 F.max(n).alias("n"), (total.cast("double") / F.max(n)).alias("mean_ms"),
@@ -216,7 +217,7 @@ def size_band(size):
 
 
 def file_size_buckets(events: DataFrame) -> DataFrame:
-    """Uploads and bytes per tool and file-size band."""
+    """Uploads and bytes per tool and file-size band; NULL bytes if they exceed a long."""
     uploads = (events.where(F.col("tool_name").isNotNull()
                             & keys.is_type(F.col("event_type"), keys.UPLOAD))
                .select("tool_name", "properties"))
@@ -225,7 +226,7 @@ def file_size_buckets(events: DataFrame) -> DataFrame:
             .where(F.col("size").isNotNull()))
     return (rows.groupBy("tool_name", size_band(F.col("size")).alias("size_band"))
             .agg(F.count(F.lit(1)).alias("uploads"),
-                 F.sum("size").cast("bigint").alias("total_bytes")))
+                 F.sum(F.col("size").cast(WIDE)).try_cast("bigint").alias("total_bytes")))
 
 
 def classify_user_agents(events: DataFrame) -> DataFrame:
