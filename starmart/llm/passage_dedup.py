@@ -12,6 +12,11 @@ bucket.  There each distinct window gets the smallest doc_id that has it, and
 then every window is compared with that.  Between these two passes windows are
 spooled, on disk if there are many, so what a task holds in memory grows with
 the distinct windows of one bucket, not with a passage's copies.
+
+A passage shared by very many documents would still send all its copies to one
+bucket.  So a task sends a super-k-mer only if it hasn't yet sent the same one
+from a smaller doc_id; otherwise the copy is known to repeat, and just its place
+travels, to any task.
 """
 
 from __future__ import annotations
@@ -22,6 +27,7 @@ from tempfile import SpooledTemporaryFile
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,22 +65,54 @@ def super_kmers(data: np.ndarray, offsets: np.ndarray, window: int = WINDOW) ->
     return text[run], hashes[least[run]], first - first_word[text[run]], last - first + 1, starts[first], ends[last]
 
 
+def _known_repeats(runs: list[bytes], docs: list[int], known: dict[bytes, int], repeated: dict[bytes, int]) -> np.ndarray:
+    """Which ``runs``, in order of their document, a smaller doc_id has too.
+
+    ``known`` has runs that were sent before, with their smallest doc_id; those
+    met again or found twice here are added to ``repeated`` in the same form.
+    """
+    least: dict[bytes, int] = {}
+    found = np.zeros(len(runs), bool)
+    for k, (run, doc) in enumerate(zip(runs, docs)):
+        before = least.get(run)
+        if before is None:
+            before = known.get(run)
+        if before is None:
+            least[run] = doc
+        else:
+            found[k] = before < doc
+            least[run] = repeated[run] = min(before, doc)
+    return found
+
+
 def _packets(docs: DataFrame, buckets: int, window: int) -> DataFrame:
-    """Super-k-mers of many documents for one bucket, packed and compressed."""
+    """Super-k-mers of many documents for one bucket, packed and compressed.
+    Buckets below zero hold places of known repeats, without their words."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        known: dict[bytes, int] = {}
+        for number, batch in enumerate(slices(batches, "text"), TaskContext.get().partitionId()):
             data, offsets = text_bytes(batch.column("text"))
             text, minimiser, first, length, start, end = super_kmers(data, offsets, window)
             doc, key = (batch.column(x).to_numpy()[text] for x in ("_doc", "_text"))
             bucket = (minimiser % np.uint64(buckets)).astype(np.int32)
-            order, whole = np.argsort(bucket, kind="stable"), data.tobytes()
+            order, whole = np.lexsort((doc, bucket)), data.tobytes()
             edges = np.flatnonzero(np.diff(bucket[order], prepend=-1, append=buckets))
-            rows = []
+            rows, settled, repeated = [], [order[:0]], {}
+
+            def add(bucket: int, here: np.ndarray, words: list[bytes]) -> None:
+                if len(here):
+                    raw = b"".join((doc[here].astype("<i8").tobytes(), np.stack((key[here], first[here], length[here])).astype("<u4").tobytes(),
+                                    b" ".join(words)))
+                    rows.append((bucket, len(here), len(raw), pa.compress(raw, "zstd", asbytes=True)))
+
             for here in (order[a:b] for a, b in zip(edges, edges[1:])):
-                raw = b"".join((doc[here].astype("<i8").tobytes(), np.stack((key[here], first[here], length[here])).astype("<u4").tobytes(),
-                                b" ".join([whole[a:b] for a, b in zip(start[here].tolist(), end[here].tolist())])))
-                rows.append((int(bucket[here[0]]), len(here), len(raw), pa.compress(raw, "zstd", asbytes=True)))
+                words = [whole[a:b] for a, b in zip(start[here].tolist(), end[here].tolist())]
+                repeats = _known_repeats(words, doc[here].tolist(), known, repeated)
+                settled.append(here[repeats])
+                add(int(bucket[here[0]]), here[~repeats], [words[k] for k in np.flatnonzero(~repeats)])
+            add(-1 - number % buckets, np.sort(np.concatenate(settled)), [])
+            known = repeated
             if rows:
                 kinds = (pa.int32(), pa.int32(), pa.int64(), pa.binary())
                 yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows), kinds)],
@@ -83,12 +121,17 @@ def _packets(docs: DataFrame, buckets: int, window: int) -> DataFrame:
     return docs.mapInArrow(pack, "bucket int, runs int, raw_bytes long, packed binary")
 
 
+def _unpack(runs: int, raw_bytes: int, packed: bytes) -> tuple[np.ndarray, ...]:
+    """A packet's runs: document, text, first word and number of words of each,
+    and the bytes of all words."""
+    raw = pa.decompress(packed, raw_bytes, "zstd", asbytes=True)
+    return (np.frombuffer(raw, "<i8", runs), *np.frombuffer(raw, "<u4", 3 * runs, 8 * runs).reshape(3, runs).astype(np.int64),
+            np.frombuffer(raw, np.uint8, offset=20 * runs) if len(raw) > 20 * runs else np.zeros(0, np.uint8))
+
+
 def _windows(runs: int, raw_bytes: int, packed: bytes, window: int) -> np.ndarray:
     """A packet's windows, in order."""
-    raw = pa.decompress(packed, raw_bytes, "zstd", asbytes=True)
-    docs = np.frombuffer(raw, "<i8", runs)
-    keys, firsts, lengths = np.frombuffer(raw, "<u4", 3 * runs, 8 * runs).reshape(3, runs).astype(np.int64)
-    words = np.frombuffer(raw, np.uint8, offset=20 * runs)
+    docs, keys, firsts, lengths, words = _unpack(runs, raw_bytes, packed)
     starts, ends, _ = word_bounds(words, np.array([0, len(words)]), _IN_WORD)
     hashes = word_hashes(words, starts, ends)
     each = lengths - window + 1
@@ -170,9 +213,19 @@ def _repeats(rows: Iterator[tuple[int, int, bytes]], window: int) -> Iterator[np
 def _spans(packets: DataFrame, window: int) -> DataFrame:
     """``(_doc, _text, first, end)``: runs of words to remove."""
 
+    def spans(doc: np.ndarray, text: np.ndarray, first: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
+        kinds = {"_doc": pa.int64(), "_text": pa.int64(), "first": pa.int32(), "end": pa.int32()}
+        return pa.RecordBatch.from_arrays([pa.array(x.astype(kind.to_pandas_dtype())) for x, kind in
+                                           zip((doc, text, first, end), kinds.values())], list(kinds))
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*(batch.column(x).to_pylist() for x in ("bucket", "runs", "raw_bytes", "packed"))))
-        for _, bucket in groupby(rows, lambda row: row[0]):
+        for number, bucket in groupby(rows, lambda row: row[0]):
+            if number < 0:
+                for row in bucket:
+                    doc, text, first, length, _ = _unpack(*row[1:])
+                    yield spans(doc, text, first, first + length)
+                continue
             for found in _repeats((row[1:] for row in bucket), window):
                 if not len(found):
                     continue
@@ -180,10 +233,8 @@ def _spans(packets: DataFrame, window: int) -> DataFrame:
                     found["first"][1:].astype(np.int64) - found["first"][:-1] == 1)
                 starts = np.flatnonzero(np.concatenate(([True], ~follows)))
                 ends = np.append(starts[1:], len(found)) - 1
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(found["doc"][starts].copy()), pa.array(found["text"][starts].astype(np.int64)),
-                     pa.array(found["first"][starts].astype(np.int32)), pa.array(found["first"][ends].astype(np.int32) + window)],
-                    ["_doc", "_text", "first", "end"])
+                yield spans(found["doc"][starts], found["text"][starts], found["first"][starts],
+                            found["first"][ends].astype(np.int64) + window)
 
     return (packets.repartition("bucket").sortWithinPartitions("bucket")
             .mapInArrow(find, "_doc long, _text long, first int, end int"))

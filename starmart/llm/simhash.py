@@ -54,14 +54,16 @@ def fingerprint(text: bytes) -> int:
 
 
 def fingerprints(docs: DataFrame) -> DataFrame:
-    """``(doc_id, fingerprint long)`` for each row of ``docs``."""
+    """``(doc_id, text_hash long, fingerprint long)`` for each row of ``docs``."""
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = pa.array([fingerprint(x) for x in texts_of(batch.column("text"))], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), found], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_hash"), found],
+                                             ["doc_id", "text_hash", "fingerprint"])
 
-    return docs.select("doc_id", "text").mapInArrow(each, "doc_id long, fingerprint long")
+    return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(
+        each, "doc_id long, text_hash long, fingerprint long")
 
 
 def _balls(segment: Column, bits: int) -> Column:
@@ -191,11 +193,12 @@ def near_links(distinct: DataFrame, max_bits: int = MAX_BITS, bucket_rows: int =
 
 
 def near_duplicates(docs: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
-    """``(doc_id, fingerprint, component_id)`` for each row of ``docs`` (doc_id
-    long, text).
+    """``(doc_id, text_hash, fingerprint, root, component_id)`` for each row of
+    ``docs`` (doc_id long, text).
 
-    ``component_id`` is the smallest doc_id reachable over near fingerprints.
-    A row without doc_id is linked like any other but never names a component.
+    ``component_id`` is the smallest doc_id reachable over near fingerprints,
+    and ``root`` the smallest fingerprint.  A row without doc_id is linked like
+    any other but never names a component.
     """
     prints = materialize(fingerprints(docs), "simhash-fingerprints")
     # The smallest id of each distinct fingerprint, and then of each component.
@@ -204,12 +207,26 @@ def near_duplicates(docs: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     joined = classes.join(roots, classes["fingerprint"] == roots["node"], "left").select(
         "fingerprint", "least", F.coalesce("root", "fingerprint").alias("root"))
     named = joined.groupBy("root").agg(F.min("least").alias("component_id"))
-    classes = joined.join(named, "root").select("fingerprint", "component_id")
-    return prints.join(classes, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    classes = joined.join(named, "root").select("fingerprint", "root", "component_id")
+    return prints.join(classes, "fingerprint").select("doc_id", "text_hash", "fingerprint", "root", "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
-    """The rows of ``docs`` whose doc_id names their component, with all their
-    columns: one document of each group of near duplicates."""
-    kept = near_duplicates(docs, max_bits).filter("doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"] == kept["kept_id"], "left_semi")
+    """One row of ``docs`` of each group of near duplicates, with all its columns.
+
+    That with the smallest doc_id stays; one without doc_id only if its whole
+    group has none.  A row that is repeated stays once.
+    """
+    row = [F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id"), F.col("text_hash")]
+    rows = near_duplicates(docs, max_bits).groupBy("root", *row).agg(F.count("*").alias("copies"))
+    kept = materialize(rows.groupBy("root").agg(F.min(F.struct("unnamed", "doc_id", "text_hash", "copies")).alias("kept"))
+                       .select("kept.*"), "simhash-kept")
+
+    def stay(chosen: DataFrame) -> DataFrame:
+        return docs.join(chosen, docs["doc_id"].eqNullSafe(chosen["doc_id"]) & (F.xxhash64(docs["text"]) == chosen["text_hash"]),
+                         "left_semi")
+
+    repeated = kept.filter("copies > 1")
+    if repeated.isEmpty():
+        return stay(kept)
+    return stay(kept.filter("copies = 1")).unionByName(stay(repeated).dropDuplicates(["doc_id", "text"]))

@@ -36,5 +36,13 @@ def test_equals_plain_version(spark, window, monkeypatch):
     assert sorted((str(r["doc_id"]), r["n_words"], r["n_removed"], r["text"]) for r in found) == plain(texts, window)
 
 
+def test_copies_travel_once_from_each_task(spark):
+    text = " ".join(f"word{k}" for k in range(200))
+    docs = documents(spark, [(k, text) for k in range(500, 0, -1)]).coalesce(1).selectExpr("doc_id AS _doc", "0L AS _text", "text")
+    packets = passage_dedup._packets(docs, 8, 13)
+    sent = {r["sent"]: r["runs"] for r in packets.groupBy((packets["bucket"] >= 0).alias("sent")).sum("runs").toDF("sent", "runs").collect()}
+    assert sent[False] == 499 * sent[True]
+
+
 def test_empty_table(spark):
     assert passage_dedup.remove_repeated_passages(spark.createDataFrame([], SCHEMA)).count() == 0

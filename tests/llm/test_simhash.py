@@ -81,5 +81,13 @@ def test_keeps_one_of_each_group_and_all_columns(spark):
     assert kept.columns == with_clashing_columns(documents(spark, [])).columns
 
 
+def test_keeps_one_row_of_repeated_and_unnamed_ones(spark):
+    one, two, three = "a b c d e f g", "some other words of no relation", "yet another text with its own words"
+    texts = [(4, one), (4, one), (4, "entirely unrelated content here today"), (None, one), (None, two), (None, two), (7, three)]
+    kept = simhash.keep_one_of_each(documents(spark, texts)).collect()
+    assert sorted((str(r["doc_id"]), r["text"]) for r in kept) == sorted(
+        (str(i), t) for i, t in {texts[0], texts[2], texts[4], texts[6]})
+
+
 def test_empty_table(spark):
     assert simhash.near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
