@@ -37,7 +37,7 @@ HASH_BITS = 20
 GRAM = 5
 #: Text whose n-grams are counted at once; each byte takes about 60 bytes meanwhile.
 SLICE_BYTES = 1 << 20
-STEPS = 150
+STEPS = 60
 LEARNING_RATE = 0.5
 #: Keeps weights small.
 DECAY = 1e-5
