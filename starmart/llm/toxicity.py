@@ -11,10 +11,13 @@ score and ``l`` the logistic loss, the risk is
 The second part estimates the loss on clean texts.  It can't be below zero in
 truth, so a step that finds it there leaves that part out.
 
-A text's features are its 5-byte character n-grams, lower-cased and with other
-ASCII characters as blanks, hashed into ``2**HASH_BITS`` weights, so insults
-count in any language and ending.  Several linear classifiers are trained in
-parallel tasks, each on unlabelled texts of its own, and averaged.
+A text's features are its 5-byte character n-grams and its whole words,
+lower-cased and with other ASCII characters as blanks, hashed into
+``2**HASH_BITS`` weights.  N-grams find insults in any ending; words find those
+that differ from harmless words by their ending only.  Each feature counts by
+the square of its log ratio between toxic and unlabelled texts, so that a few
+examples are enough to learn a telling word.  Several linear classifiers are
+trained in parallel tasks, each on unlabelled texts of its own, and averaged.
 
 Training reads a bounded sample (``Sample``); scoring reads every whole text.
 """
@@ -31,9 +34,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.arrow_text import ASCII_LOWER, slices, text_bytes
+from starmart.llm.arrow_text import ASCII_LOWER, slices, text_bytes, word_bounds, word_hashes
 
-HASH_BITS = 20
+#: The upper half of the weights is for words, the lower one for n-grams.
+HASH_BITS = 21
 GRAM = 5
 #: Text whose n-grams are counted at once; each byte takes about 60 bytes meanwhile.
 SLICE_BYTES = 1 << 20
@@ -46,7 +50,8 @@ DECAY = 1e-5
 LEAST_SHARE = 0.0075
 
 #: Lower-cased bytes, with ASCII characters that are no letters or digits as blanks.
-_FOLDED = np.array([b if b >= 128 or chr(b).isalnum() else 32 for b in ASCII_LOWER], np.uint64)
+_FOLDED = np.array([b if b >= 128 or chr(b).isalnum() else 32 for b in ASCII_LOWER], np.uint8)
+_IN_WORD = _FOLDED != 32
 
 
 @dataclass(frozen=True)
@@ -78,8 +83,9 @@ class Model:
 
 
 def features(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(row, gram, value)`` triples in row order: the log of one plus each
-    n-gram's count, scaled so that each row's values have length 1."""
+    """``(row, gram, value)`` triples in row order: the log of one plus the
+    count of each n-gram and word, scaled so that a row's n-grams and its words
+    have the same length, together 1."""
     empty, blank = pa.scalar(b"", pa.large_binary()), pa.scalar(b" ", pa.large_binary())
     column = pc.binary_join_element_wise(empty, column.cast(pa.large_binary()).fill_null(b""), blank)
     data, offsets = text_bytes(column)
@@ -89,18 +95,22 @@ def features(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     folded = _FOLDED[data]
     packed = np.zeros(windows, np.uint64)
     for k in range(GRAM):
-        packed = (packed << np.uint64(8)) | folded[k:k + windows]
-    gram = (packed * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - HASH_BITS)
+        packed = (packed << np.uint64(8)) | folded[k:k + windows].astype(np.uint64)
+    gram = (packed * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(65 - HASH_BITS)
     row = np.repeat(np.arange(len(column)), np.diff(offsets))[:windows]
     inside = np.arange(windows) + GRAM <= offsets[row + 1]
-    key = np.sort((row[inside] << HASH_BITS) | gram[inside].astype(np.int64))
+    starts, ends, words = word_bounds(folded, offsets, _IN_WORD)
+    word = (word_hashes(folded, starts, ends) >> np.uint64(65 - HASH_BITS)).astype(np.int64) | 1 << (HASH_BITS - 1)
+    key = np.sort(np.concatenate(((row[inside] << HASH_BITS) | gram[inside].astype(np.int64),
+                                  (np.repeat(np.arange(len(column)), np.diff(words)) << HASH_BITS) | word)))
     if not len(key):
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
     first = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1])))
     value = np.log1p(np.diff(np.append(first, len(key))))
     row, gram = key[first] >> HASH_BITS, key[first] & ((1 << HASH_BITS) - 1)
-    length = np.sqrt(np.bincount(row, value * value, minlength=len(column)))
-    return row, gram, value / length[row]
+    kind = 2 * row + (gram >> (HASH_BITS - 1))
+    length = np.sqrt(2 * np.bincount(kind, value * value))
+    return row, gram, value / length[kind]
 
 
 def _sigmoid(margin: np.ndarray) -> np.ndarray:
@@ -116,14 +126,21 @@ def fit(texts: pa.Array, toxic: np.ndarray, prior: float) -> tuple[np.ndarray, f
         row, gram, value = features(batch.column("text"))
         blocks.append((slice(first, first + len(batch)), row.astype(np.int32), gram.astype(np.int32), value.astype(np.float32)))
         first += len(batch)
-    found_in = sum((np.bincount(gram, minlength=1 << HASH_BITS) for _, _, gram, _ in blocks), np.zeros(1 << HASH_BITS, int))
-    used = np.flatnonzero(found_in >= max(2, LEAST_SHARE * len(texts)))
+    n_toxic, n_other = max(1, toxic.sum()), max(1, (~toxic).sum())
+    in_toxic, in_other = np.zeros((2, 1 << HASH_BITS), int)
+    for rows, row, gram, _ in blocks:
+        of_toxic = toxic[rows][row]
+        in_toxic += np.bincount(gram[of_toxic], minlength=1 << HASH_BITS)
+        in_other += np.bincount(gram[~of_toxic], minlength=1 << HASH_BITS)
+    used = np.flatnonzero(in_toxic + in_other >= max(2, LEAST_SHARE * len(texts)))
+    ratio = np.log((in_toxic[used] + 1) / (n_toxic + 2)) - np.log((in_other[used] + 1) / (n_other + 2))
+    telling = (ratio * ratio).astype(np.float32)
     column = np.full(1 << HASH_BITS, -1, np.int32)
     column[used] = np.arange(len(used))
     for k, (rows, row, gram, value) in enumerate(blocks):
         has_weight = column[gram] >= 0
-        blocks[k] = rows, row[has_weight], column[gram[has_weight]], value[has_weight]
-    n_toxic, n_other = max(1, toxic.sum()), max(1, (~toxic).sum())
+        gram = column[gram[has_weight]]
+        blocks[k] = rows, row[has_weight], gram, value[has_weight] * telling[gram]
     solution, mean, square = np.zeros((3, len(used) + 1))  # the last weight is the bias
     for step in range(1, STEPS + 1):
         margin = np.full(len(texts), solution[-1])
@@ -144,7 +161,7 @@ def fit(texts: pa.Array, toxic: np.ndarray, prior: float) -> tuple[np.ndarray, f
         rate = LEARNING_RATE * (1 - (step - 1) / STEPS)
         solution -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
     weights = np.zeros(1 << HASH_BITS, np.float32)
-    weights[used] = solution[:-1]
+    weights[used] = solution[:-1] * telling
     return weights, float(solution[-1])
 
 

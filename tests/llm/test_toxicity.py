@@ -33,6 +33,23 @@ def test_held_out_texts_are_told_apart(spark):
     assert kept.count() == sum(s < 0.5 for s in scores.values())
 
 
+def test_insults_made_of_harmless_parts(spark):
+    """Every 5-byte part of the made-up insult is also in harmless words."""
+    chance = random.Random(2)
+    plain = ["bacodi", "fugelo", "minapo", "rudifu", "éloba"]
+    texts, labels = [], []
+    for k in range(1200):
+        words = chance.choices(plain, k=40)
+        bad = k % 8 == 0
+        words[5:5] = ["vréteskuml", "vréteskum", "eskuml"] if bad else ["vréteskum", "teskuml", "vréteskum", "eskuml"]
+        texts.append((k, " ".join(words)))
+        labels.append((k, int(bad)))
+    known = spark.createDataFrame(labels[:800], "doc_id long, toxic int")
+    docs = documents(spark, texts)
+    scores = {r["doc_id"]: r["score"] for r in toxicity.score(docs, toxicity.train(docs, known)).collect()}
+    assert sum((scores[k] >= 0.5) == bool(bad) for k, bad in labels[800:]) >= 0.97 * 400
+
+
 def test_odd_rows_and_missing_labels(spark):
     docs = documents(spark, odd_texts())
     none = spark.createDataFrame([], "doc_id long, toxic int")
