@@ -45,9 +45,9 @@ STEPS = 60
 LEARNING_RATE = 0.5
 #: Keeps weights small.
 DECAY = 1e-5
-#: N-grams found in a smaller share of the training texts have no weight:
-#: they would let the classifier learn single texts by heart.
-LEAST_SHARE = 0.0075
+#: N-grams and words found in fewer toxic examples and in fewer unlabelled texts
+#: have no weight: they would let the classifier learn single texts by heart.
+LEAST_TEXTS = 5
 
 #: Lower-cased bytes, with ASCII characters that are no letters or digits as blanks.
 _FOLDED = np.array([b if b >= 128 or chr(b).isalnum() else 32 for b in ASCII_LOWER], np.uint8)
@@ -132,7 +132,7 @@ def fit(texts: pa.Array, toxic: np.ndarray, prior: float) -> tuple[np.ndarray, f
         of_toxic = toxic[rows][row]
         in_toxic += np.bincount(gram[of_toxic], minlength=1 << HASH_BITS)
         in_other += np.bincount(gram[~of_toxic], minlength=1 << HASH_BITS)
-    used = np.flatnonzero(in_toxic + in_other >= max(2, LEAST_SHARE * len(texts)))
+    used = np.flatnonzero((in_toxic >= LEAST_TEXTS) | (in_other >= LEAST_TEXTS))
     ratio = np.log((in_toxic[used] + 1) / (n_toxic + 2)) - np.log((in_other[used] + 1) / (n_other + 2))
     telling = (ratio * ratio).astype(np.float32)
     column = np.full(1 << HASH_BITS, -1, np.int32)

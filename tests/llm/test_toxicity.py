@@ -2,6 +2,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 from starmart.llm import toxicity
 from tests.llm.rows import SCHEMA, documents, odd_texts, with_clashing_columns
 
@@ -50,6 +52,20 @@ def test_insults_made_of_harmless_parts(spark):
     assert sum((scores[k] >= 0.5) == bool(bad) for k, bad in labels[800:]) >= 0.97 * 400
 
 
+def test_insults_of_a_rare_language(spark):
+    """Twelve of 3000 texts have made-up insults of their own; half are examples."""
+    texts, labels = made_up_corpus(3000)
+    rare = range(1, 3000, 250)
+    for k in rare:
+        texts[k] = k, texts[k][1] + " zwackelo" * 6
+        labels[k] = k, 1
+    unknown = rare[6:]
+    known = spark.createDataFrame(labels[:1500], "doc_id long, toxic int")
+    docs = documents(spark, texts)
+    model = toxicity.train(docs, known, toxicity.Sample(classifiers=1))
+    assert toxicity.score(docs, model).filter(F.col("doc_id").isin(*unknown) & (F.col("score") >= 0.5)).count() == len(unknown)
+
+
 def test_odd_rows_and_missing_labels(spark):
     docs = documents(spark, odd_texts())
     none = spark.createDataFrame([], "doc_id long, toxic int")
