@@ -19,7 +19,8 @@ the square of its log ratio between toxic and unlabelled texts, so that a few
 examples are enough to learn a telling word.  Several linear classifiers are
 trained in parallel tasks, each on unlabelled texts of its own, and averaged.
 
-Training reads a bounded sample (``Sample``); scoring reads every whole text.
+Training reads a bounded sample of documents (``Sample``), scoring every one, and
+both read whole texts.
 """
 
 from __future__ import annotations
@@ -28,7 +29,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -41,6 +41,8 @@ HASH_BITS = 21
 GRAM = 5
 #: Text whose n-grams are counted at once; each byte takes about 60 bytes meanwhile.
 SLICE_BYTES = 1 << 20
+#: Features that a training step takes at once.
+BLOCK = 1 << 20
 STEPS = 60
 LEARNING_RATE = 0.5
 #: Keeps weights small.
@@ -56,12 +58,10 @@ _IN_WORD = _FOLDED != 32
 
 @dataclass(frozen=True)
 class Sample:
-    """Bounds of the training data: expected numbers of documents, and the
-    characters read of each (scoring has no such bound)."""
+    """Bounds of the training data, as expected numbers of documents."""
 
     toxic: int = 2000
     unlabelled: int = 18_000
-    characters: int = 8000
     classifiers: int = 3
 
 
@@ -117,19 +117,20 @@ def _sigmoid(margin: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(margin, -40, 40)))
 
 
-def fit(texts: pa.Array, toxic: np.ndarray, prior: float) -> tuple[np.ndarray, float]:
+def _blocks(grams: list[np.ndarray]) -> Iterator[slice]:
+    """Runs of texts with about ``BLOCK`` features together."""
+    block = np.cumsum([len(x) for x in grams]) // BLOCK
+    edges = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(grams)]
+    return map(slice, edges[:-1], edges[1:])
+
+
+def fit(toxic: np.ndarray, grams: list[np.ndarray], values: list[np.ndarray], prior: float) -> tuple[np.ndarray, float]:
     """Weights and bias that minimise the risk above, by Adam with a step size
-    falling to zero."""
-    # Features stay in blocks of compact arrays, so that temporary ones are small.
-    blocks, first = [], 0
-    for batch in slices([pa.RecordBatch.from_arrays([texts], ["text"])], "text", SLICE_BYTES):
-        row, gram, value = features(batch.column("text"))
-        blocks.append((slice(first, first + len(batch)), row.astype(np.int32), gram.astype(np.int32), value.astype(np.float32)))
-        first += len(batch)
+    falling to zero.  ``grams`` and ``values`` are each text's features."""
     n_toxic, n_other = max(1, toxic.sum()), max(1, (~toxic).sum())
     in_toxic, in_other = np.zeros((2, 1 << HASH_BITS), int)
-    for rows, row, gram, _ in blocks:
-        of_toxic = toxic[rows][row]
+    for rows in _blocks(grams):
+        gram, of_toxic = np.concatenate(grams[rows]), np.repeat(toxic[rows], [len(x) for x in grams[rows]])
         in_toxic += np.bincount(gram[of_toxic], minlength=1 << HASH_BITS)
         in_other += np.bincount(gram[~of_toxic], minlength=1 << HASH_BITS)
     used = np.flatnonzero((in_toxic >= LEAST_TEXTS) | (in_other >= LEAST_TEXTS))
@@ -137,13 +138,16 @@ def fit(texts: pa.Array, toxic: np.ndarray, prior: float) -> tuple[np.ndarray, f
     telling = (ratio * ratio).astype(np.float32)
     column = np.full(1 << HASH_BITS, -1, np.int32)
     column[used] = np.arange(len(used))
-    for k, (rows, row, gram, value) in enumerate(blocks):
-        has_weight = column[gram] >= 0
-        gram = column[gram[has_weight]]
-        blocks[k] = rows, row[has_weight], gram, value[has_weight] * telling[gram]
+    blocks = []
+    for rows in _blocks(grams):
+        gram = column[np.concatenate(grams[rows])]
+        row = np.repeat(np.arange(rows.stop - rows.start, dtype=np.int32), [len(x) for x in grams[rows]])
+        has_weight = gram >= 0
+        gram = gram[has_weight]
+        blocks.append((rows, row[has_weight], gram, np.concatenate(values[rows])[has_weight] * telling[gram]))
     solution, mean, square = np.zeros((3, len(used) + 1))  # the last weight is the bias
     for step in range(1, STEPS + 1):
-        margin = np.full(len(texts), solution[-1])
+        margin = np.full(len(toxic), solution[-1])
         for rows, row, gram, value in blocks:
             margin[rows] += np.bincount(row, value * solution[gram], minlength=rows.stop - rows.start)
         loss_if_clean = np.logaddexp(0, margin)
@@ -165,6 +169,17 @@ def fit(texts: pa.Array, toxic: np.ndarray, prior: float) -> tuple[np.ndarray, f
     return weights, float(solution[-1])
 
 
+def _featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replaces each text by its features, as bytes."""
+    for batch in slices(batches, "text", SLICE_BYTES):
+        row, gram, value = features(batch.column("text"))
+        ends = pa.py_buffer((4 * np.searchsorted(row, np.arange(len(batch) + 1))).astype(np.int32))
+        columns = [pa.Array.from_buffers(pa.binary(), len(batch), [None, ends, pa.py_buffer(x)])
+                   for x in (gram.astype("<i4"), value.astype("<f4"))]
+        yield pa.RecordBatch.from_arrays([*(batch.column(x) for x in ("digest", "positive", "bag")), *columns],
+                                         ["digest", "positive", "bag", "grams", "amounts"])
+
+
 def _part_of(docs: DataFrame, rows: int, total: int) -> DataFrame:
     """About ``rows`` of ``total`` rows, the same ones in every run."""
     most = 1 << 30
@@ -181,23 +196,32 @@ def train(docs: DataFrame, labels: DataFrame, sample: Sample = Sample()) -> Mode
     known, toxic = labels.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     if not toxic:
         return Model(None)
-    docs = docs.select("doc_id", F.substring(F.coalesce("text", F.lit("")), 1, sample.characters).alias("text"))
+    docs = docs.select("doc_id", "text")
     total = docs.count()
     positives = _part_of(labels.filter("toxic = 1"), sample.toxic, toxic).select("doc_id").distinct()
     bag = F.pmod(F.xxhash64(F.lit("bag"), "doc_id"), F.lit(sample.classifiers)).cast("int")
-    rows = (docs.join(F.broadcast(positives), "doc_id")
-            .select("doc_id", "text", F.lit(True).alias("positive"),
-                    F.explode(F.sequence(F.lit(0), F.lit(sample.classifiers - 1))).alias("bag"))
-            .unionByName(_part_of(docs, sample.unlabelled, total)
-                         .select("doc_id", "text", F.lit(False).alias("positive"), bag.alias("bag"))))
+    examples = docs.join(F.broadcast(positives), "doc_id").withColumn("positive", F.lit(True))
+    others = _part_of(docs, sample.unlabelled, total).withColumn("positive", F.lit(False))
+    # Each text is read once, where it is stored; only its features travel.
+    rows = (examples.unionByName(others).select(F.xxhash64("text").alias("digest"), "positive", bag.alias("bag"), "text")
+            .mapInArrow(_featured, "digest long, positive boolean, bag int, grams binary, amounts binary")
+            .withColumn("bag", F.explode(F.when(F.col("positive"), F.sequence(F.lit(0), F.lit(sample.classifiers - 1)))
+                                         .otherwise(F.array("bag")))))
     prior = toxic / known
 
-    def fit_bag(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["positive", "doc_id", "text"])
-        weights, bias = fit(pa.array(pdf["text"], pa.string()), pdf["positive"].to_numpy(bool), prior)
-        return pd.DataFrame({"weights": [weights.astype("<f4").tobytes()], "bias": [bias]})
-
-    fitted = rows.groupBy("bag").applyInPandas(fit_bag, "weights binary, bias double").collect()
+    def fit_bag(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        digest, positive, grams, values = [], [], [], []
+        for batch in batches:
+            digest += batch.column("digest").to_pylist()
+            positive += batch.column("positive").to_pylist()
+            grams += [np.frombuffer(x.as_buffer(), "<i4") for x in batch.column("grams")]
+            values += [np.frombuffer(x.as_buffer(), "<f4") for x in batch.column("amounts")]
+        # Sums of floats depend on the order, and rows arrive in any.
+        order = np.lexsort((digest, positive))
+        weights, bias = fit(np.array(positive, bool)[order], [grams[k] for k in order], [values[k] for k in order], prior)
+        yield pa.RecordBatch.from_arrays([pa.array([weights.astype("<f4").tobytes()]), pa.array([bias])], ["weights", "bias"])
+
+    fitted = rows.groupBy("bag").applyInArrow(fit_bag, "weights binary, bias double").collect()
     if not fitted:
         return Model(None)
     return Model(np.mean([np.frombuffer(r["weights"], "<f4") for r in fitted], axis=0),

@@ -66,6 +66,16 @@ def test_insults_of_a_rare_language(spark):
     assert toxicity.score(docs, model).filter(F.col("doc_id").isin(*unknown) & (F.col("score") >= 0.5)).count() == len(unknown)
 
 
+def test_insults_late_in_long_texts(spark):
+    """Long made-up texts whose insults all come after 20,000 characters."""
+    texts, labels = made_up_corpus(480)
+    opening = "bacodi fugelo minapo rudifu " * 750
+    docs = documents(spark, [(k, opening + text) for k, text in texts])
+    model = toxicity.train(docs, spark.createDataFrame(labels[:320], "doc_id long, toxic int"))
+    scores = {r["doc_id"]: r["score"] for r in toxicity.score(docs, model).collect()}
+    assert sum((scores[k] >= 0.5) == bool(bad) for k, bad in labels[320:]) >= 0.97 * 160
+
+
 def test_odd_rows_and_missing_labels(spark):
     docs = documents(spark, odd_texts())
     none = spark.createDataFrame([], "doc_id long, toxic int")
