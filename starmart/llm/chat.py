@@ -9,7 +9,8 @@ first, so a first turn or a whole conversation shared by very many logs is a
 single row there.
 
 Turns are ordered by number, role and text, and exact repeats of a turn count
-once.  A missing role or text is rendered as an empty one.
+once.  A missing role or text is rendered as an empty one.  Turns without a
+conv_id count as one conversation, whose conv_id is NULL.
 """
 
 from __future__ import annotations
@@ -61,7 +62,8 @@ def format_conversations(turns: DataFrame, part_turns: int = PART_TURNS) -> Data
     joining its parts' texts in order gives the whole.
     """
     named = materialize(_prefix_names(turns), "chat-prefixes")
-    kept = named.join(maximal_conversations(named), "conv_id", "left_semi")
+    maximal = maximal_conversations(named).withColumnRenamed("conv_id", "maximal_id")
+    kept = named.join(maximal, F.col("conv_id").eqNullSafe(F.col("maximal_id")), "left_semi")
     parts = kept.groupBy("conv_id", F.expr("int(place div {})".format(int(part_turns))).alias("part")).agg(
         F.count("*").alias("n_turns"), F.sort_array(F.collect_list(F.struct("place", render(F.col("role"), F.col("text")).alias("text")))).alias("turns"))
     return parts.select("conv_id", "part", "n_turns", F.array_join("turns.text", "").alias("text"))

@@ -38,5 +38,12 @@ def test_keeps_conversations_that_no_other_one_continues(spark, part_turns):
     assert texts == plain(rows)
 
 
+def test_turns_without_conv_id_stay(spark):
+    rows = [(None, 0, "user", "hi", "x"), (None, 1, "assistant", "yes", "x"), (1, 0, "user", "hi", "x"), (2, 0, "user", "no", "x")]
+    found = chat.format_conversations(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {(r["conv_id"], r["n_turns"], r["text"]) for r in found} == {
+        (None, 2, "<|im_start|>user\nhi<|im_end|>\n<|im_start|>assistant\nyes<|im_end|>\n"), (2, 1, "<|im_start|>user\nno<|im_end|>\n")}
+
+
 def test_empty_table(spark):
     assert chat.format_conversations(spark.createDataFrame([], SCHEMA)).count() == 0
