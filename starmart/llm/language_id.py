@@ -20,13 +20,15 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.arrow_text import slices
 from starmart.llm.suffix_automaton import transitions
 
 BLOCK = 256
+#: Passages that stand for a text longer than the sample's bound.
+PASSAGES = 5
 UNKNOWN = "und"
 _CODE_POINTS = 0x110000
 
@@ -120,14 +122,28 @@ class Model:
         return phrases * phrase_bits / np.maximum(1, np.diff(offsets))[:, None], has_letters
 
 
+def _passages(characters: int) -> Column:
+    """The whole text if it has at most ``characters``; otherwise a passage from
+    a hashed place in each of ``PASSAGES`` equal parts, ``characters`` together."""
+    size, length = max(1, characters // PASSAGES), F.char_length("text")
+
+    def passage(k: Column) -> Column:
+        start, end = F.floor(k * length / PASSAGES), F.floor((k + 1) * length / PASSAGES)
+        place = start + F.pmod(F.xxhash64("doc_id", k), F.greatest(F.lit(1), end - start - size + 1))
+        return F.substring("text", (place + 1).cast("int"), F.lit(size))
+
+    parts = F.transform(F.sequence(F.lit(0), F.lit(PASSAGES - 1)), passage)
+    return F.when(length <= characters, F.col("text")).otherwise(F.array_join(parts, " "))
+
+
 def train(docs: DataFrame, sample: Sample = Sample()) -> Model:
     """Learn from ``docs`` (doc_id, text, lang); rows without a text or lang are
     ignored.  Reads ``sample.documents`` texts of each language, chosen by a
-    hash of doc_id, up to ``sample.characters`` of each."""
+    hash of doc_id, up to ``sample.characters`` from all over each."""
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
     chosen = (docs.filter("lang IS NOT NULL AND length(text) > 0").select("doc_id", "lang").withColumn("place", place)
               .filter(F.col("place") <= sample.documents).drop("place"))
-    texts = docs.select("doc_id", F.substring("text", 1, sample.characters).alias("text"))
+    texts = docs.select("doc_id", _passages(sample.characters).alias("text"))
     samples: dict[str, list[str]] = {}
     for lang, text in texts.join(F.broadcast(chosen.select("doc_id", "lang").distinct()), "doc_id").select("lang", "text").collect():
         if text is not None:

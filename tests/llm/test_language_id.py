@@ -56,6 +56,17 @@ def test_held_out_accuracy(spark):
     assert right >= 0.97
 
 
+def test_learns_from_all_over_a_text(spark):
+    """Made-up texts that all open with the same long notice."""
+    notice = "this notice is in another language " * 40
+    own = {"aa": "der fluss und der stein ", "bb": "la rivière et la pierre "}
+    rows = [(k, notice + own[lang] * 200, lang, "s", None) for k, lang in enumerate(["aa", "bb"] * 5)]
+    model = language_id.train(spark.createDataFrame(rows, SCHEMA))
+    assert all(len(text) < 1010 for texts in model.samples for text in texts)
+    found = language_id.identify(documents(spark, [(1, own["aa"]), (2, own["bb"])]), model).collect()
+    assert {r["doc_id"]: r["lang_pred"] for r in found} == {1: "aa", 2: "bb"}
+
+
 def test_odd_rows(spark):
     docs = with_clashing_columns(documents(spark, odd_texts()))
     untrained = language_id.identify(docs, language_id.train(docs))  # no row has a language
