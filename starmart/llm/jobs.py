@@ -20,6 +20,7 @@ from starmart.llm import (
     line_dedup,
     packing,
     passage_dedup,
+    repeated_bytes,
     sharding,
     simhash,
     toxicity,
@@ -112,3 +113,10 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     documents, and a digest of what it keeps."""
     found = passage_dedup.remove_repeated_passages(read(spark, source_dir, "documents"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def repeated_strings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many bytes each document has and loses as strings of 200 bytes that
+    occur elsewhere too, and a digest of what it keeps."""
+    found = repeated_bytes.remove_repeated_bytes(read(spark, source_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
