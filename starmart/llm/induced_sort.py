@@ -23,7 +23,7 @@ import numpy as np
 #: Bytes that a queue holds in memory.
 MEMORY = 64 << 20
 #: Tuples handled together, and sorted in memory.
-BLOCK = 1 << 16
+BLOCK = 1 << 17
 
 
 class ByteQueue:

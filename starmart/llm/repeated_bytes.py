@@ -16,25 +16,30 @@ are known to be repeated.  So a text with very many copies doesn't fill a shard.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.arrow_text import slices, text_bytes, texts_of
 from starmart.llm.induced_sort import blocks_of, by_suffix, repeated_windows, with_common
 
 WINDOW = 200
-GRAM = 16
-#: Text for each shard.
-SHARD_BYTES = 32 << 20
-#: Buckets for each shard, which even out their sizes.
-BUCKETS = 4
-#: Windows handled together.
+GRAM = 32
+#: Text for each task, at most.
+SHARD_BYTES = 1 << 30
+#: Text for each bucket, unless that makes more than ``MOST_BUCKETS``: more would
+#: leave few strings for each packet.  Buckets beyond memory are sorted on disk.
+BUCKET_BYTES = 8 << 20
+MOST_BUCKETS = 1024
+#: Windows and strings handled together.
 WINDOWS_AT_ONCE = 1 << 18
+STRINGS_AT_ONCE = 1 << 17
 _NO_ID = -(1 << 63)
-_FACTORS = [np.uint64(f) for f in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)]
+_FACTORS = [np.uint64(f) for f in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
+                                       0x27D4EB2F165667C5)]
 _PLACE = [("doc", "<i8"), ("text", "<u4"), ("anchor", "<u4"), ("near", "<i2"), ("far", "<i2")]
 
 
@@ -95,40 +100,51 @@ def _settle(found: list[bytes], known: set[bytes]) -> tuple[np.ndarray, np.ndarr
     return repeated, sent, again
 
 
+def _gathered(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[tuple[np.ndarray, np.ndarray, list[bytes]]]:
+    """The places, anchor hashes and bytes of many strings at a time."""
+    places, hashes, found = [], [], []
+    for batch in slices(batches, "text"):
+        data, offsets = text_bytes(batch.column("text"))
+        docs, keys = (batch.column(x).to_numpy() for x in ("_doc", "_text"))
+        # No text in UTF-8 has a byte 255; a byte 0 marks the end of a string.
+        data = np.where(data == 0, np.uint8(255), data)
+        raw = data.tobytes()
+        for text, anchor_hash, anchor, first, last in strings(data, offsets, window):
+            place = np.zeros(len(text), _PLACE)
+            place["doc"], place["text"], place["anchor"] = docs[text], keys[text], anchor - offsets[text]
+            place["near"], place["far"] = anchor - last, anchor - first
+            places.append(place)
+            hashes.append(anchor_hash)
+            found += [raw[a:b] for a, b in zip(first.tolist(), (last + window).tolist())]
+            if len(found) >= STRINGS_AT_ONCE:
+                yield np.concatenate(places), np.concatenate(hashes), found
+                places, hashes, found = [], [], []
+    if found:
+        yield np.concatenate(places), np.concatenate(hashes), found
+
+
 def _packets(docs: DataFrame, buckets: int, window: int) -> DataFrame:
     """Strings for one bucket, packed and compressed.  Buckets below zero hold
     bytes that are known to be repeated, as places only."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: set[bytes] = set()
-        for batch in slices(batches, "text"):
-            data, offsets = text_bytes(batch.column("text"))
-            docs, keys = (batch.column(x).to_numpy() for x in ("_doc", "_text"))
-            # No text in UTF-8 has a byte 255; a byte 0 marks the end of a string.
-            data = np.where(data == 0, np.uint8(255), data)
-            raw = data.tobytes()
-            for text, hashes, anchor, first, last in strings(data, offsets, window):
-                found = [raw[a:b] for a, b in zip(first.tolist(), (last + window).tolist())]
-                repeated, sent, known = _settle(found, known)
-                rows = []
-                place = np.zeros(len(text), _PLACE)
-                place["doc"], place["text"], place["anchor"] = docs[text], keys[text], anchor - offsets[text]
-                place["near"], place["far"] = anchor - last, anchor - first
-                if repeated.any():
-                    rows.append((-1 - int(hashes[0] % np.uint64(buckets)), int(repeated.sum()), place[repeated].tobytes()))
-                bucket = (hashes % np.uint64(buckets)).astype(np.int64)
-                bucket[~sent] = buckets
-                order = np.argsort(bucket, kind="stable")
-                edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
-                for number in np.flatnonzero(np.diff(edges)).tolist():
-                    here = order[edges[number]:edges[number + 1]]
-                    rows.append((number, len(here), place[here].tobytes() + b"".join([found[k] for k in here.tolist()])))
-                if rows:
-                    number, count, packed = zip(*rows)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(number, pa.int32()), pa.array(count, pa.int32()), pa.array(list(map(len, packed)), pa.int64()),
-                         pa.array([pa.compress(p, "zstd", asbytes=True) for p in packed], pa.binary())],
-                        ["bucket", "strings", "raw_bytes", "packed"])
+        codec = pa.Codec("zstd", compression_level=3)
+        for place, hashes, found in _gathered(batches, window):
+            repeated, sent, known = _settle(found, known)
+            bucket = (hashes % np.uint64(buckets)).astype(np.int64)
+            rows = [(-1 - int(bucket[0]), int(repeated.sum()), place[repeated].tobytes())] if repeated.any() else []
+            bucket[~sent] = buckets
+            order = np.argsort(bucket, kind="stable")
+            edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
+            for number in np.flatnonzero(np.diff(edges)).tolist():
+                here = order[edges[number]:edges[number + 1]]
+                rows.append((number, len(here), place[here].tobytes() + b"".join([found[k] for k in here.tolist()])))
+            number, count, packed = zip(*rows)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(number, pa.int32()), pa.array(count, pa.int32()), pa.array(list(map(len, packed)), pa.int64()),
+                 pa.array([codec.compress(p, asbytes=True) for p in packed], pa.binary())],
+                ["bucket", "strings", "raw_bytes", "packed"])
 
     return docs.mapInArrow(pack, "bucket int, strings int, raw_bytes long, packed binary")
 
@@ -162,26 +178,30 @@ def _spans(packets: DataFrame, shards: int, window: int) -> DataFrame:
         columns = runs["doc"][starts], runs["text"][starts], first[starts], np.maximum.reduceat(end, starts)
         return pa.RecordBatch.from_arrays([pa.array(x.astype(np.int64)) for x in columns], list(kinds))
 
+    def tuples(rows: Iterator[tuple[int, int, int, bytes]]) -> Iterator[np.ndarray]:
+        for _, count, size, packed in rows:
+            raw = pa.decompress(packed, size, "zstd", asbytes=True)
+            place = np.frombuffer(raw, _PLACE, count)
+            yield _tuples(place, np.frombuffer(raw, np.uint8, offset=place.nbytes), window)
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        settled: list[pa.RecordBatch] = []
+        rows = (row for batch in batches for row in zip(*(batch.column(x).to_pylist() for x in ("bucket", "strings", "raw_bytes", "packed"))))
+        for number, bucket in groupby(rows, lambda row: row[0]):
+            if number < 0:
+                for _, count, size, packed in bucket:
+                    yield spans(np.frombuffer(pa.decompress(packed, size, "zstd", asbytes=True), _PLACE, count))
+                continue
+            for runs in repeated_windows(with_common(by_suffix(blocks_of(tuples(bucket))), sorted_kind), window):
+                yield spans(runs)
 
-        def tuples() -> Iterator[np.ndarray]:
-            for batch in batches:
-                for number, count, size, packed in zip(*(batch.column(x).to_pylist() for x in ("bucket", "strings", "raw_bytes", "packed"))):
-                    raw = pa.decompress(packed, size, "zstd", asbytes=True)
-                    place = np.frombuffer(raw, _PLACE, count)
-                    if number < 0:
-                        settled.append(spans(place))
-                    else:
-                        yield _tuples(place, np.frombuffer(raw, np.uint8, offset=place.nbytes), window)
+    return (packets.repartition(shards, "bucket").sortWithinPartitions("bucket")
+            .mapInArrow(find, "_doc long, _text long, first long, end long"))
 
-        for runs in repeated_windows(with_common(by_suffix(blocks_of(tuples())), sorted_kind), window):
-            yield from settled
-            settled.clear()
-            yield spans(runs)
-        yield from settled
 
-    return packets.repartition(shards, "bucket").mapInArrow(find, "_doc long, _text long, first long, end long")
+def _shards(spark: SparkSession, size: int) -> tuple[int, int]:
+    """The number of tasks and of buckets for ``size`` bytes of text."""
+    shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // SHARD_BYTES)
+    return shards, max(2 * shards, min(size // BUCKET_BYTES, MOST_BUCKETS))
 
 
 def remove_repeated_bytes(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -196,8 +216,8 @@ def remove_repeated_bytes(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     keyed = docs.select("doc_id", "text", F.coalesce("doc_id", F.lit(_NO_ID)).alias("_doc"),
                         F.xxhash64(F.coalesce("text", F.lit(""))).bitwiseAND(F.lit(0xFFFFFFFF)).alias("_text"))
     size = keyed.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = 1 + size // SHARD_BYTES
-    spans = (_spans(_packets(keyed.select("_doc", "_text", "text"), BUCKETS * shards, window), shards, window)
+    shards, buckets = _shards(docs.sparkSession, size)
+    spans = (_spans(_packets(keyed.select("_doc", "_text", "text"), buckets, window), shards, window)
              .groupBy("_doc", "_text").agg(F.collect_list(F.struct("first", "end")).alias("spans")))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -35,12 +35,13 @@ def texts(seed):
     return found
 
 
-@pytest.mark.parametrize("window, block", [(200, 1 << 16), (200, 50), (40, 300), (17, 1 << 16)])
+@pytest.mark.parametrize("window, block", [(200, 1 << 16), (200, 50), (40, 300), (33, 1 << 16)])
 def test_equals_plain_version(spark, window, block, monkeypatch):
     # Small blocks send the order through queues on disk.
     monkeypatch.setattr(induced_sort, "BLOCK", block)
     monkeypatch.setattr(induced_sort, "MEMORY", 10_000 if block < 1000 else 1 << 26)
-    monkeypatch.setattr(repeated_bytes, "SHARD_BYTES", 100_000)
+    monkeypatch.setattr(repeated_bytes, "BUCKET_BYTES", 100_000)
+    monkeypatch.setattr(repeated_bytes, "STRINGS_AT_ONCE", 1 << 17 if block > 1000 else 2000)
     monkeypatch.setattr(repeated_bytes, "WINDOWS_AT_ONCE", 1 << 18 if block > 1000 else 5000)
     rows = texts(window)
     found = repeated_bytes.remove_repeated_bytes(with_clashing_columns(documents(spark, rows)), window).collect()
@@ -52,7 +53,8 @@ def test_copies_travel_once_from_each_task(spark):
     docs = documents(spark, [(k, text) for k in range(100)]).coalesce(1).selectExpr("doc_id AS _doc", "0L AS _text", "text")
     packets = repeated_bytes._packets(docs, 8, 200).collect()
     sent, settled = (sum(r["strings"] for r in packets if (r["bucket"] >= 0) == kind) for kind in (True, False))
-    assert settled == 100 * sent
+    # A few strings are cut where a block of windows ends.
+    assert 0 < sent < settled / 90
 
 
 def test_empty_table(spark):
