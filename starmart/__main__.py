@@ -14,7 +14,7 @@ import sys
 from starmart import jobs
 from starmart.session import build_session
 
-HELPERS = {"warehouse", "source_tables", "distinct_record_counts"}
+HELPERS = {"warehouse", "source_tables"}
 
 
 def available() -> list[str]:

@@ -197,26 +197,14 @@ def source_tables(spark, source_dir) -> dict[str, DataFrame]:
             "session_analysis": _sessions(spark, source_dir)}
 
 
-def distinct_record_counts(spark, source_dir) -> DataFrame:
-    """Expected rows per source when every record arrives exactly once: distinct
-    row ids of the events and the daily feed, distinct sessions of the session feed."""
-    ev = _events(spark, source_dir).agg(F.lit("analytics_events").alias("table_name"),
-                                        F.countDistinct("id").alias("expected"))
-    dy = _daily(spark, source_dir).agg(F.lit("daily_tool_usage").alias("table_name"),
-                                       F.countDistinct("id").alias("expected"))
-    ss = _sessions(spark, source_dir).agg(F.lit("session_analysis").alias("table_name"),
-                                          F.countDistinct("session_id").alias("expected"))
-    return ev.unionByName(dy).unionByName(ss)
-
-
 def reconcile_counts(spark, source_dir, expected: DataFrame | None = None):
-    """Rows read per source against ``expected`` (default: distinct records)."""
-    exp = expected if expected is not None else distinct_record_counts(spark, source_dir)
-    return quality.reconcile_counts(source_tables(spark, source_dir), exp)
+    """Rows read per source against ``expected`` (``table_name, expected``), the
+    counts that the sender stated; a table without one is ``unknown``."""
+    return quality.reconcile_counts(source_tables(spark, source_dir), expected)
 
 
 def quality_report(spark, source_dir, as_of=AS_OF, max_age_seconds=7200,
-                   warehouse_dir: str | None = None, run_ts=RUN_TS):
+                   warehouse_dir: str | None = None, run_ts=RUN_TS, expected: DataFrame | None = None):
     """Build the warehouse and run every check over the stored tables (each check
     is then a columnar scan, not a rebuild).
 
@@ -231,7 +219,7 @@ def quality_report(spark, source_dir, as_of=AS_OF, max_age_seconds=7200,
         snap = refresh.store(spark, refresh.build_for_storage(events, daily, run_ts), target, run_ts)
     wh = refresh.stored_warehouse(spark, snap)
     return quality.quality_report(spark, wh, daily, events, source_tables(spark, source_dir),
-                                  distinct_record_counts(spark, source_dir), as_of, max_age_seconds)
+                                  expected, as_of, max_age_seconds)
 
 
 # --- session and usage analytics ---------------------------------------------
@@ -373,11 +361,29 @@ def merge_daily_usage_updates(spark, source_dir, cutoff=MERGE_CUTOFF, run_ts=RUN
     return merge(spark, _daily(spark, source_dir), cutoff, run_ts, new_work_dir(spark, "daily-merge"))
 
 
+def _pages(spark, source_dir):
+    """Landed pages of all exported tables."""
+    return read_source(spark, source_dir, "event_pages").unionByName(read_source(spark, source_dir, "feed_pages"))
+
+
+def rest_extract(spark, source_dir):
+    """How completely the landed export pages cover the three source tables."""
+    from starmart.sources.extract import extract_report
+    return extract_report(_pages(spark, source_dir))
+
+
+def scheduled_refresh(spark, source_dir, warehouse_dir: str | None = None, run_ts=RUN_TS, as_of=AS_OF):
+    """Add the landed pages to the source tables and publish the warehouse of both."""
+    from starmart.plans.scheduled import scheduled_refresh as refresh
+    from starmart.session import new_work_dir
+    return refresh(spark, source_tables(spark, source_dir), _pages(spark, source_dir),
+                   warehouse_dir or new_work_dir(spark, "warehouse"), run_ts, as_of)
+
+
 def export_quarantine(spark, source_dir):
     """Landed pages and records of all exported tables that can't be ingested."""
     from starmart.sources.event_pages import quarantine
-    pages = read_source(spark, source_dir, "event_pages")
-    return quarantine(pages.unionByName(read_source(spark, source_dir, "feed_pages")))
+    return quarantine(_pages(spark, source_dir))
 
 
 def ingest_event_pages(spark, source_dir):

@@ -105,18 +105,21 @@ def check_referential_integrity(warehouse: Warehouse) -> DataFrame:
     return out.withColumn("passed", F.col("orphan_rows") == 0)
 
 
-def reconcile_counts(sources: dict[str, DataFrame], expected: DataFrame) -> DataFrame:
+def reconcile_counts(sources: dict[str, DataFrame], expected: DataFrame | None) -> DataFrame:
     """Expected versus actual rows per source table.
 
-    ``expected`` has columns ``table_name, expected``.  The percentage is of
-    the expected count; status is match, missing, extra or unknown.
+    ``expected`` has columns ``table_name, expected``, as stated by whoever sent
+    the tables.  The percentage is of the expected count; status is match,
+    missing, extra, or unknown for a table without one.
     """
     actual = None
     for name, df in sources.items():
         part = df.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("actual"))
         actual = part if actual is None else actual.unionByName(part)
-    joined = actual.join(expected.select("table_name", F.col("expected").cast("bigint")),
-                         "table_name", "left")
+    if expected is None:
+        joined = actual.withColumn("expected", F.lit(None).cast("bigint"))
+    else:
+        joined = actual.join(expected.select("table_name", F.col("expected").cast("bigint")), "table_name", "left")
     delta = F.col("actual") - F.col("expected")
     d100 = F.try_divide(delta.cast("double") * F.lit(100.0),
                         F.when(F.col("expected") != 0, F.col("expected")).cast("double"))
@@ -130,7 +133,7 @@ def reconcile_counts(sources: dict[str, DataFrame], expected: DataFrame) -> Data
 
 
 def quality_report(spark: SparkSession, warehouse: Warehouse, daily_raw: DataFrame,
-                   events: DataFrame, sources: dict[str, DataFrame], expected: DataFrame,
+                   events: DataFrame, sources: dict[str, DataFrame], expected: DataFrame | None,
                    as_of: datetime, max_age_seconds: int = 7200) -> DataFrame:
     """One pass/fail table over every check.
 

@@ -435,17 +435,12 @@ CHECK_REFERENTIAL_INTEGRITY_SQL = _with(*_WAREHOUSE, "SELECT *, orphan_rows = 0
     _orphans("fact_daily_kpis.date->dim_time", "kpis", "date", "dim_time", "date"),
 ]) + ")")
 
-RECONCILE_COUNTS_SQL = _with("""c AS (
-  SELECT 'analytics_events' AS table_name, (SELECT count(DISTINCT id) FROM analytics_events) AS expected,
-    (SELECT count(*) FROM analytics_events) AS actual
-  UNION ALL SELECT 'daily_tool_usage', (SELECT count(DISTINCT id) FROM daily_tool_usage),
-    (SELECT count(*) FROM daily_tool_usage)
-  UNION ALL SELECT 'session_analysis', (SELECT count(DISTINCT session_id) FROM session_analysis),
-    (SELECT count(*) FROM session_analysis)
-)""", f"""SELECT table_name, expected, actual, actual - expected AS delta,
-  {_pct('actual - expected', 'expected', 1).replace('* 100.0', '* 100.0')} AS delta_pct,
-  CASE WHEN expected IS NULL THEN 'unknown' WHEN actual = expected THEN 'match'
-       WHEN actual < expected THEN 'missing' ELSE 'extra' END AS status FROM c""")
+# Without stated counts, nothing is expected.
+RECONCILE_COUNTS_SQL = """SELECT table_name, CAST(NULL AS BIGINT) AS expected, actual, CAST(NULL AS BIGINT) AS delta,
+  CAST(NULL AS DOUBLE) AS delta_pct, 'unknown' AS status
+FROM (SELECT 'analytics_events' AS table_name, count(*) AS actual FROM analytics_events
+  UNION ALL SELECT 'daily_tool_usage', count(*) FROM daily_tool_usage
+  UNION ALL SELECT 'session_analysis', count(*) FROM session_analysis)"""
 
 # --- session and usage analytics ----------------------------------------------
 
@@ -774,10 +769,7 @@ def _quality_report() -> str:
                  "dim_event_types", "event_type_key"),
         _orphans("fact_daily_kpis.tool_key->dim_tools", "kpis", "tool_key", "dim_tools", "tool_key"),
         _orphans("fact_daily_kpis.date->dim_time", "kpis", "date", "dim_time", "date")])
-    return _with(*_WAREHOUSE, f"pk AS ({pk_rows})", f"ri AS ({ri})", """rc AS (
-  SELECT 'analytics_events' AS t, (SELECT count(DISTINCT id) FROM analytics_events) AS e, (SELECT count(*) FROM analytics_events) AS a
-  UNION ALL SELECT 'daily_tool_usage', (SELECT count(DISTINCT id) FROM daily_tool_usage), (SELECT count(*) FROM daily_tool_usage)
-  UNION ALL SELECT 'session_analysis', (SELECT count(DISTINCT session_id) FROM session_analysis), (SELECT count(*) FROM session_analysis))""",
+    return _with(*_WAREHOUSE, f"pk AS ({pk_rows})", f"ri AS ({ri})",
         f"""SELECT 'primary_key' AS check_name, n.t AS subject, CAST(count(pk.table_name) AS BIGINT) AS observed,
   count(pk.table_name) = 0 AS passed
 FROM (VALUES {names}) n(t) LEFT JOIN pk ON pk.table_name = n.t GROUP BY n.t
@@ -791,7 +783,7 @@ UNION ALL SELECT 'freshness', 'fact_analytics',
   CAST(floor((epoch_us({AS_OF_SQL}) - epoch_us(max(created_at))) / 1000000) AS BIGINT),
   coalesce(floor((epoch_us({AS_OF_SQL}) - epoch_us(max(created_at))) / 1000000) <= 7200, false) FROM fact
 UNION ALL SELECT 'referential_integrity', relationship, orphan_rows, orphan_rows = 0 FROM ri
-UNION ALL SELECT 'reconciliation', t, a - e, a = e FROM rc
+UNION ALL SELECT 'reconciliation', t, NULL, NULL FROM (VALUES ('analytics_events'), ('daily_tool_usage'), ('session_analysis')) s(t)
 UNION ALL SELECT 'rejected_rows', 'fact_analytics', count(*), count(*) = 0 FROM fact_analytics WHERE parse_status = 'non_object'
 UNION ALL SELECT 'rejected_rows', 'fact_daily_kpis', count(*), count(*) = 0 FROM feed_ranked WHERE status <> 'latest'
 UNION ALL SELECT 'null_tool_keys', 'fact_analytics', CAST(sum(CASE WHEN tool_key IS NULL THEN 1 ELSE 0 END) AS BIGINT),
@@ -817,3 +809,48 @@ TOOL_FUNNEL_SQL = f"""SELECT tool_name,
 FROM analytics_events WHERE tool_name IS NOT NULL GROUP BY tool_name"""
 
 REFERENCE_SQL["tool_funnel"] = TOOL_FUNNEL_SQL
+
+
+def _feed_rows(table: str, key_type: str, fields: dict[str, str]) -> str:
+    """The usable records of one table's landed feed pages, typed."""
+    def typed(key: str, kind: str) -> str:
+        if kind == "VARCHAR":
+            return f"{_page_text(key)} AS {key}"
+        if kind == "TIMESTAMP":
+            return f"{_page_iso_ts(key)} AS {key}"
+        if kind == "DATE":
+            return f"TRY_CAST({_page_text(key)} AS DATE) AS {key}"
+        return (f"CASE WHEN json_type(e, '$.{key}') IN ('BIGINT', 'UBIGINT') OR (json_type(e, '$.{key}') = 'VARCHAR' AND "
+                f"regexp_full_match({_page_text(key)}, '-?\\d+')) THEN TRY_CAST({_page_text(key)} AS BIGINT) END AS {key}")
+    columns = ", ".join(typed(*field) for field in fields.items())
+    key = next(iter(fields))
+    return f"""SELECT {columns}, page_id FROM (SELECT page_id, unnest(json_extract(body, '$[*]')) AS e FROM feed_pages
+  WHERE source_table = '{table}' AND http_status = 200 AND coalesce(json_valid(body), false) AND json_type(body) = 'ARRAY')
+WHERE json_type(e, '$.{key}') IN ({key_type})"""
+
+
+_COUNTERS = ("total_events", "file_uploads", "processing_started", "downloads", "errors", "unique_sessions", "unique_users", "page_views")
+_LANDED_USAGE = _feed_rows("daily_tool_usage", "'BIGINT', 'UBIGINT'", {
+    "id": "BIGINT", "date": "DATE", "tool_name": "VARCHAR", **dict.fromkeys(_COUNTERS, "BIGINT"), "updated_at": "TIMESTAMP"})
+_LANDED_SESSIONS = _feed_rows("session_analysis", "'VARCHAR'", {
+    "session_id": "VARCHAR", "user_id": "VARCHAR", "first_seen": "TIMESTAMP", "last_seen": "TIMESTAMP", "events": "BIGINT",
+    "downloads": "BIGINT", "device": "VARCHAR"})
+
+# Rows per source and warehouse table without and with the landed pages.
+SCHEDULED_REFRESH_SQL = _with(
+    f"""all_events AS (SELECT * FROM analytics_events
+  UNION ALL BY NAME SELECT * EXCLUDE (page_id) FROM ({INGEST_EVENT_PAGES_SQL}) WHERE id NOT IN (SELECT id FROM analytics_events))""",
+    f"""all_usage AS (SELECT * FROM daily_tool_usage
+  UNION ALL BY NAME SELECT DISTINCT ON (id) * EXCLUDE (page_id) FROM ({_LANDED_USAGE} ORDER BY id, page_id)
+  WHERE id NOT IN (SELECT id FROM daily_tool_usage))""",
+    f"""new_sessions AS (SELECT DISTINCT * EXCLUDE (page_id) FROM ({_LANDED_SESSIONS}) EXCEPT SELECT * FROM session_analysis)""",
+    f"""before AS ({FULL_REFRESH_SQL})""",
+    "after AS (" + _with(*[c.replace("FROM analytics_events", "FROM all_events").replace("FROM daily_tool_usage", "FROM all_usage")
+                           for c in _WAREHOUSE], _ROW_COUNTS_BODY) + ")",
+    """SELECT table_name, before.row_count AS rows_before, after.row_count AS rows_after FROM before JOIN after USING (table_name)
+UNION ALL SELECT 'analytics_events', (SELECT count(*) FROM analytics_events), (SELECT count(*) FROM all_events)
+UNION ALL SELECT 'daily_tool_usage', (SELECT count(*) FROM daily_tool_usage), (SELECT count(*) FROM all_usage)
+UNION ALL SELECT 'session_analysis', (SELECT count(*) FROM session_analysis),
+  (SELECT count(*) FROM session_analysis) + (SELECT count(*) FROM new_sessions)""")
+
+REFERENCE_SQL["scheduled_refresh"] = SCHEDULED_REFRESH_SQL

@@ -40,7 +40,7 @@ def erase_users(spark: SparkSession, events: DataFrame, daily: DataFrame, user_i
     """
     configure(spark)
 
-    def check(tables: Warehouse) -> None:
+    def check(tables: Warehouse, _: str) -> None:
         if not tables.fact_analytics.join(user_ids, "user_id", "left_semi").isEmpty():
             raise ErasureError("events of users to erase are left; nothing was published")
 

@@ -68,17 +68,17 @@ def store(spark: SparkSession, warehouse: Warehouse, warehouse_dir: str, run_ts:
 
 
 def publish(spark: SparkSession, events: DataFrame, daily: DataFrame, warehouse_dir: str, run_ts: datetime,
-            check: Callable[[Warehouse], None] | None = None) -> str:
+            check: Callable[[Warehouse, str], None] | None = None) -> str:
     """Build, write and key-check the tables, then mark them complete; returns the snapshot path.
 
     Keys are checked on the written files, so the tables are computed once.
-    ``check`` may raise for reasons of its own.  A failed check leaves the
+    ``check`` gets the tables and the snapshot's path, and may raise for reasons of its own.  A failed check leaves the
     snapshot without a manifest, invisible to readers.
     """
     with temporary_tables(spark):
         snap = store(spark, build_for_storage(events, daily, run_ts), warehouse_dir, run_ts)
     if check:
-        check(stored_warehouse(spark, snap))
+        check(stored_warehouse(spark, snap), snap)
     # One pass per stored table gives both its key check and its row count;
     # the result has one row per table.
     summary = key_summary(stored_warehouse(spark, snap)).collect()

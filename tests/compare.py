@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-SOURCES = ("analytics_events", "daily_tool_usage", "session_analysis", "event_pages")
+SOURCES = ("analytics_events", "daily_tool_usage", "session_analysis", "event_pages", "feed_pages")
 
 
 def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
