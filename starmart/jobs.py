@@ -470,3 +470,26 @@ def campaign_attribution(spark, source_dir):
 
 def experiment_results(spark, source_dir):
     return marketing.experiment_results(_events(spark, source_dir))
+
+
+def tool_category_history(spark, source_dir):
+    from starmart.operators.tool_history import tool_category_history as history
+    return history(_events(spark, source_dir))
+
+
+def event_categories(spark, source_dir):
+    """Each event with the category that was valid for its tool on its date."""
+    from starmart.operators.tool_history import event_categories as categories
+    return categories(_events(spark, source_dir))
+
+
+def unique_users_by_period(spark, source_dir, summaries_dir: str | None = None, periods: DataFrame | None = None):
+    """Estimated distinct users per tool and period (calendar months and quarters by
+    default).  Summaries stored in ``summaries_dir`` earlier are used as they are."""
+    from starmart.operators import period_users
+    from starmart.session import new_work_dir
+    stored = period_users.UserSummaries(spark, summaries_dir or new_work_dir(spark, "user-summaries"))
+    if summaries_dir is None:
+        stored.refresh(_events(spark, source_dir), 0)
+    summaries = stored.read()
+    return period_users.unique_users_by_period(summaries, periods if periods is not None else period_users.months_and_quarters(summaries))
