@@ -15,6 +15,7 @@ best one is taken.  Texts and ids stay where they are: islands see sizes only.
 from __future__ import annotations
 
 import json
+import re
 import zlib
 from collections.abc import Iterator
 from functools import cached_property
@@ -42,16 +43,22 @@ ISLANDS_A_TASK = 16
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+#: White space in a row that ``tiktoken`` may fail on; it is known to at a million.
+LONG_BLANK = 100_000
+
+
 class ByteTokenizer:
     """A byte-level BPE vocabulary in the ``tokenizers`` JSON format, whose ids
-    are in merge order, read once and encoded by the faster ``tiktoken``.
+    are in merge order, read once and encoded by the faster ``tiktoken``.  Texts
+    with very long white space are left to ``tokenizers`` itself.
 
     The file's added tokens are recognised in texts, as ``tokenizers`` does.
     """
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
-            found = json.load(file)
+            self.vocabulary = file.read()
+        found = json.loads(self.vocabulary)
         self.added = {x["content"]: x["id"] for x in found["added_tokens"]}
         # Printable bytes stand for themselves, the others for characters from 256 on.
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -61,7 +68,13 @@ class ByteTokenizer:
                       for token, number in found["model"]["vocab"].items() if token not in self.added}
 
     def __getstate__(self) -> dict:
-        return {"added": self.added, "ranks": self.ranks}
+        return {"added": self.added, "ranks": self.ranks, "vocabulary": self.vocabulary}
+
+    @cached_property
+    def slow(self):
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_str(self.vocabulary)
 
     @cached_property
     def encoding(self):
@@ -70,6 +83,8 @@ class ByteTokenizer:
         return tiktoken.Encoding("byte-level", pat_str=_SPLIT, mergeable_ranks=self.ranks, special_tokens=self.added)
 
     def encode(self, text: str) -> list[int]:
+        if len(text) >= LONG_BLANK and re.search(rf"\s{{{LONG_BLANK}}}", text):
+            return self.slow.encode(text, add_special_tokens=False).ids
         if any(token in text for token in self.added):
             return self.encoding.encode(text, allowed_special="all")
         return self.encoding.encode_ordinary(text)

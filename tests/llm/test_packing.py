@@ -5,6 +5,7 @@ import random
 import zlib
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 from starmart.llm import packing
@@ -21,6 +22,18 @@ def test_ids_equal_those_of_the_vocabulary_s_own_library():
         assert list(ours.encode(text)) == theirs.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("part", [" ", "\n", "x", "\t ", "\u3000"])
+def test_two_million_equal_characters(part):
+    ours, theirs = packing.ByteTokenizer(PATH), Tokenizer.from_file(PATH)
+    text = "start" + part * (2_000_000 // len(part)) + "end"
+    assert list(ours.encode(text)) == theirs.encode(text, add_special_tokens=False).ids
+
+
+def test_long_white_space_is_packed(spark):
+    pieces = packing.pack(documents(spark, [(1, "a" + "\n" * 1_500_000 + "b"), (2, "c")]), PATH)
+    assert {r["doc_id"] for r in pieces.select("doc_id").distinct().collect()} == {1, 2}
+
+
 def test_pieces_fill_sequences_without_gaps(spark):
     texts = odd_texts() + [(1000 + k, "river stone " * random.Random(k).randrange(1, 900)) for k in range(150)]
     pieces = packing.pack(with_clashing_columns(documents(spark, texts)), PATH).collect()
