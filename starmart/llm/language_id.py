@@ -1,7 +1,7 @@
 """Language identification by cross-parsing entropy.
 
-For each language a suffix automaton holds every substring of a bounded sample
-of labelled text.  A text is parsed from left to right into the longest phrases
+For each language a suffix automaton holds every substring of a sample of ``SAMPLE``
+labelled texts.  A text is parsed from left to right into the longest phrases
 that occur in the sample.  Text in the sample's language needs few phrases.
 With ``n`` characters, ``c`` phrases and a sample of ``m`` characters, the
 cross-entropy estimate is ``c * log2(m) / n`` bits a character; the language
@@ -15,30 +15,23 @@ together; a block's end also ends a phrase, for every language alike.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.arrow_text import slices
-from starmart.llm.suffix_automaton import transitions
+from starmart.llm.suffix_automaton import Automata
 
 BLOCK = 256
-#: Passages that stand for a text longer than the sample's bound.
-PASSAGES = 5
 UNKNOWN = "und"
 _CODE_POINTS = 0x110000
 
 
-@dataclass(frozen=True)
-class Sample:
-    """Bounds of the training data for each language."""
-
-    documents: int = 60
-    characters: int = 1000
+#: Labelled texts that each language is learned from; they are read whole.
+SAMPLE = 60
 
 
 def _letters(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -74,20 +67,15 @@ class Model:
         return {"languages": self.languages, "samples": self.samples}
 
     @cached_property
-    def _automata(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Symbols by code point, all automata in one table, and each language's
-        start state and bits a phrase."""
+    def _automata(self) -> tuple[np.ndarray, Automata, np.ndarray]:
+        """Symbols by code point, all automata, and each language's bits a phrase."""
         points = [_letters(texts)[0] for texts in self.samples]
         known = np.unique(np.concatenate([np.zeros(1, np.uint32), *points]))
         # The last symbol stands for letters that no sample has.
-        symbol = np.full(_CODE_POINTS, len(known), np.int16)
+        symbol = np.full(_CODE_POINTS, len(known), np.int32)
         symbol[known] = np.arange(len(known))
-        tables, starts = [], []
-        for sample in points:
-            table = transitions(symbol[sample].tolist(), len(known) + 1)
-            starts.append(sum(map(len, tables)))
-            tables.append(np.where(table >= 0, table + starts[-1], -1))
-        return symbol, np.concatenate(tables), np.array(starts), np.log2([max(2, len(x)) for x in points])
+        automata = Automata([symbol[sample].tolist() for sample in points], len(known) + 1)
+        return symbol, automata, np.log2([max(2, len(x)) for x in points])
 
     def bits(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Bits a character by text and language, and which texts have letters."""
@@ -97,7 +85,8 @@ class Model:
         phrases = np.zeros((len(texts), len(self.languages)))
         if not self.languages or not len(points):
             return phrases, has_letters
-        symbol, table, starts, phrase_bits = self._automata
+        symbol, automata, phrase_bits = self._automata
+        starts = automata.starts
         blocks = -(-np.diff(offsets) // BLOCK)
         text = np.repeat(np.arange(len(texts)), blocks)
         number = np.arange(len(text)) - np.repeat(np.cumsum(blocks) - blocks, blocks)
@@ -111,42 +100,28 @@ class Model:
         for k in range(int(length[0])):
             going = int(np.searchsorted(-length, -k))  # the blocks with over k characters
             now = symbols[first[:going] + k]
-            found = table[state[:, :going], now]
+            found = automata.step(state[:, :going], now)
             ended = found < 0
             count[:, :going] += ended
             # A phrase that ends here is followed by one that starts here.
-            again = table[starts[:, None], now]
+            again = automata.from_start[:, now]
             state[:, :going] = np.where(ended, np.where(again < 0, starts[:, None], again), found)
         for k in range(len(starts)):
             phrases[:, k] = np.bincount(text, count[k], minlength=len(texts))
         return phrases * phrase_bits / np.maximum(1, np.diff(offsets))[:, None], has_letters
 
 
-def _passages(characters: int) -> Column:
-    """The whole text if it has at most ``characters``; otherwise a passage from
-    a hashed place in each of ``PASSAGES`` equal parts, ``characters`` together."""
-    size, length = max(1, characters // PASSAGES), F.char_length("text")
-
-    def passage(k: Column) -> Column:
-        start, end = F.floor(k * length / PASSAGES), F.floor((k + 1) * length / PASSAGES)
-        place = start + F.pmod(F.xxhash64("doc_id", k), F.greatest(F.lit(1), end - start - size + 1))
-        return F.substring("text", (place + 1).cast("int"), F.lit(size))
-
-    parts = F.transform(F.sequence(F.lit(0), F.lit(PASSAGES - 1)), passage)
-    return F.when(length <= characters, F.col("text")).otherwise(F.array_join(parts, " "))
-
-
-def train(docs: DataFrame, sample: Sample = Sample()) -> Model:
+def train(docs: DataFrame, documents: int = SAMPLE) -> Model:
     """Learn from ``docs`` (doc_id, text, lang); rows without a text or lang are
-    ignored.  Reads ``sample.documents`` texts of each language, chosen by a
-    hash of doc_id, up to ``sample.characters`` from all over each."""
+    ignored.  Reads ``documents`` whole texts of each language, chosen by a hash of
+    doc_id."""
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
     chosen = (docs.filter("lang IS NOT NULL AND length(text) > 0").select("doc_id", "lang").withColumn("place", place)
-              .filter(F.col("place") <= sample.documents).drop("place"))
-    texts = docs.select("doc_id", _passages(sample.characters).alias("text"))
+              .filter(F.col("place") <= documents).select("doc_id", "lang").distinct())
     samples: dict[str, list[str]] = {}
-    for lang, text in texts.join(F.broadcast(chosen.select("doc_id", "lang").distinct()), "doc_id").select("lang", "text").collect():
-        if text is not None:
+    # At most ``documents`` ids for each language.
+    for lang, text in docs.select("doc_id", "lang", "text").join(F.broadcast(chosen), ["doc_id", "lang"]).select("lang", "text").collect():
+        if text:
             samples.setdefault(lang, []).append(text)
     return Model(samples)
 

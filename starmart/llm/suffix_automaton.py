@@ -1,14 +1,18 @@
-"""Suffix automata of sample texts, as transition tables."""
+"""Suffix automata of sample texts, as sparse transition arrays.
+
+Most states have one way on, which two arrays hold.  All further transitions
+are one sorted list of keys, so memory grows with the samples, not with the
+number of different characters.
+"""
 
 from __future__ import annotations
 
 import numpy as np
 
 
-def transitions(symbols: list[int], alphabet: int) -> np.ndarray:
-    """``table[state, symbol]`` is the next state of the suffix automaton of
-    ``symbols``, or -1.  State 0 is the start; every walk from it spells a
-    substring of the sample."""
+def _transitions(symbols: list[int]) -> list[dict[int, int]]:
+    """The next state by state and symbol.  State 0 is the start; every walk from
+    it spells a substring of ``symbols``."""
     following: list[dict[int, int]] = [{}]
     length, link = [0], [-1]
     last = 0
@@ -36,7 +40,43 @@ def transitions(symbols: list[int], alphabet: int) -> np.ndarray:
                     following[state][symbol] = copy
                     state = link[state]
         last = new
-    table = np.full((len(following), alphabet), -1, np.int32)
-    for state, moves in enumerate(following):
-        table[state, list(moves)] = list(moves.values())
-    return table
+    return following
+
+
+class Automata:
+    """Suffix automata of several samples side by side, for walks in many texts at
+    once.  Symbols lie below ``alphabet``."""
+
+    def __init__(self, samples: list[list[int]], alphabet: int):
+        self.alphabet = alphabet
+        self.starts = np.zeros(len(samples), np.int64)
+        self.from_start = np.full((len(samples), alphabet), -1, np.int64)
+        symbols, states, keys, targets, total = [], [], [], [], 0
+        for number, sample in enumerate(samples):
+            following = _transitions(sample)
+            self.starts[number] = total
+            moves = following[0]
+            self.from_start[number, list(moves)] = np.array(list(moves.values()), np.int64) + total
+            firsts = [next(iter(moves.items()), (-1, 0)) for moves in following]
+            symbols.append(np.array([symbol for symbol, _ in firsts], np.int32))
+            states.append(np.array([state for _, state in firsts], np.int64) + total)
+            others = [(total + state) * alphabet + symbol for state, moves in enumerate(following) if len(moves) > 1 for symbol in moves]
+            keys.append(np.array(others, np.int64))
+            targets.append(np.array([state for moves in following if len(moves) > 1 for state in moves.values()], np.int64) + total)
+            total += len(following)
+        self.symbol, self.next, self.keys, self.targets = map(np.concatenate, (symbols, states, keys, targets))
+        order = np.argsort(self.keys)
+        self.keys, self.targets = self.keys[order], self.targets[order]
+        self.branches = np.zeros(total, bool)
+        self.branches[self.keys // alphabet] = True
+
+    def step(self, state: np.ndarray, symbol: np.ndarray) -> np.ndarray:
+        """The next state from each ``state``, or -1; ``symbol`` has its last dimension."""
+        symbol = np.broadcast_to(symbol, state.shape)
+        found = np.where(self.symbol[state] == symbol, self.next[state], -1)
+        rest = np.nonzero((found < 0) & self.branches[state])
+        if len(rest[0]):
+            keys = state[rest] * self.alphabet + symbol[rest]
+            at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+            found[rest] = np.where(self.keys[at] == keys, self.targets[at], -1)
+        return found

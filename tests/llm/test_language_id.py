@@ -2,11 +2,13 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from starmart.llm import jobs, language_id
-from starmart.llm.suffix_automaton import transitions
+from starmart.llm.suffix_automaton import Automata
 from tests.conftest import data_dir
 from tests.llm.rows import SCHEMA, documents, odd_texts, with_clashing_columns
 
@@ -14,12 +16,14 @@ from tests.llm.rows import SCHEMA, documents, odd_texts, with_clashing_columns
 def test_automaton_spells_exactly_the_substrings():
     chance = random.Random(2)
     sample = chance.choices(range(3), k=60)
-    table = transitions(sample, 4)
+    other = [3, 3, 1]
+    automata = Automata([other, sample], 4)
     substrings = {tuple(sample[a:b]) for a in range(60) for b in range(a + 1, 61)}
     for _ in range(3000):
-        walk, state = chance.choices(range(4), k=chance.randrange(1, 9)), 0
+        walk, state = chance.choices(range(4), k=chance.randrange(1, 9)), int(automata.starts[1])
+        assert (automata.from_start[1, walk[0]] >= 0) == (walk[0] in sample)
         for symbol in walk:
-            state = table[state, symbol] if state >= 0 else -1
+            state = int(automata.step(np.array([[state]]), np.array([symbol]))[0, 0]) if state >= 0 else -1
         assert (state >= 0) == (tuple(walk) in substrings)
 
 
@@ -56,17 +60,34 @@ def test_held_out_accuracy(spark):
     assert right >= 0.97
 
 
-def test_learns_from_all_over_a_text(spark):
+def test_learns_from_whole_texts(spark):
     """Made-up texts that all open with the same long notice."""
     notice = "this notice is in another language " * 40
     own = {"aa": "der fluss und der stein ", "bb": "la rivière et la pierre "}
     rows = [(k, notice + own[lang] * 200, lang, "s", None) for k, lang in enumerate(["aa", "bb"] * 5)]
-    model = language_id.train(spark.createDataFrame(rows, SCHEMA))
-    assert all(len(text) < 1010 for texts in model.samples for text in texts)
+    rows += [(0, "la rivière", "bb", "s", None)]  # an id that occurs twice, in two languages
+    model = language_id.train(spark.createDataFrame(rows, SCHEMA), 2)
+    for texts, lang in zip(model.samples, ["aa", "bb"]):
+        assert len(texts) <= 3 and all(own[lang].strip()[:10] in text and text in {r[1] for r in rows} for text in texts)
     found = language_id.identify(documents(spark, [(1, own["aa"]), (2, own["bb"])]), model).collect()
     assert {r["doc_id"]: r["lang_pred"] for r in found} == {1: "aa", 2: "bb"}
 
 
+def test_large_alphabet_stays_small():
+    """Made-up text with 5000 different characters beside four other languages."""
+    chance = random.Random(5)
+    characters = [chr(0x4E00 + k) for k in range(5000)]
+    samples = {"many": ["".join(chance.choices(characters, k=60_000))]}
+    samples |= {lang: ["".join(chance.choices(letters + " ", k=60_000))] for lang, letters in
+                zip("abcd", ("abcde", "fghij", "klmno", "pqrst"))}
+    tracemalloc.start()
+    bits, _ = (model := language_id.Model(samples)).bits(["".join(chance.choices(characters, k=300)), "fghhij gh"])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [model.languages[k] for k in bits.argmin(axis=1)] == ["many", "b"]
+    assert peak < 500 << 20
+
+
 def test_odd_rows(spark):
     docs = with_clashing_columns(documents(spark, odd_texts()))
     untrained = language_id.identify(docs, language_id.train(docs))  # no row has a language
