@@ -1,8 +1,6 @@
-"""Suffix automata of sample texts, as sparse transition arrays.
+"""Suffix automata of sample texts, as one hash table of transitions.
 
-Most states have one way on, which two arrays hold.  All further transitions
-are one sorted list of keys, so memory grows with the samples, not with the
-number of different characters.
+Memory grows with the samples, not with the number of different characters.
 """
 
 from __future__ import annotations
@@ -43,6 +41,9 @@ def _transitions(symbols: list[int]) -> list[dict[int, int]]:
     return following
 
 
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+
+
 class Automata:
     """Suffix automata of several samples side by side, for walks in many texts at
     once.  Symbols lie below ``alphabet``."""
@@ -51,32 +52,48 @@ class Automata:
         self.alphabet = alphabet
         self.starts = np.zeros(len(samples), np.int64)
         self.from_start = np.full((len(samples), alphabet), -1, np.int64)
-        symbols, states, keys, targets, total = [], [], [], [], 0
+        keys, targets, total = [], [], 0
         for number, sample in enumerate(samples):
             following = _transitions(sample)
             self.starts[number] = total
             moves = following[0]
             self.from_start[number, list(moves)] = np.array(list(moves.values()), np.int64) + total
-            firsts = [next(iter(moves.items()), (-1, 0)) for moves in following]
-            symbols.append(np.array([symbol for symbol, _ in firsts], np.int32))
-            states.append(np.array([state for _, state in firsts], np.int64) + total)
-            others = [(total + state) * alphabet + symbol for state, moves in enumerate(following) if len(moves) > 1 for symbol in moves]
-            keys.append(np.array(others, np.int64))
-            targets.append(np.array([state for moves in following if len(moves) > 1 for state in moves.values()], np.int64) + total)
+            state = np.repeat(np.arange(len(following)), list(map(len, following)))
+            symbols = np.fromiter((symbol for moves in following for symbol in moves), np.int64, len(state))
+            keys.append((state + total) * alphabet + symbols)
+            targets.append(np.fromiter((state for moves in following for state in moves.values()), np.int64, len(state)) + total)
             total += len(following)
-        self.symbol, self.next, self.keys, self.targets = map(np.concatenate, (symbols, states, keys, targets))
-        order = np.argsort(self.keys)
-        self.keys, self.targets = self.keys[order], self.targets[order]
-        self.branches = np.zeros(total, bool)
-        self.branches[self.keys // alphabet] = True
+        self._fill(np.concatenate(keys), np.concatenate(targets))
+
+    def _fill(self, keys: np.ndarray, targets: np.ndarray) -> None:
+        """Each key goes to the first free slot from its hash on."""
+        bits = max(4, int(2 * len(keys)).bit_length())
+        self.shift, self.mask = np.uint64(64 - bits), (1 << bits) - 1
+        self.keys, self.targets = np.full(1 << bits, -1, np.int64), np.zeros(1 << bits, np.int64)
+        slot = self._slot(keys)
+        while len(keys):
+            free = self.keys[slot] < 0
+            self.keys[slot[free]] = keys[free]
+            placed = self.keys[slot] == keys
+            self.targets[slot[placed]] = targets[placed]
+            keys, targets, slot = keys[~placed], targets[~placed], (slot[~placed] + 1) & self.mask
+
+    def _slot(self, keys: np.ndarray) -> np.ndarray:
+        return (keys.view(np.uint64) * _FACTOR >> self.shift).view(np.int64)
 
     def step(self, state: np.ndarray, symbol: np.ndarray) -> np.ndarray:
         """The next state from each ``state``, or -1; ``symbol`` has its last dimension."""
-        symbol = np.broadcast_to(symbol, state.shape)
-        found = np.where(self.symbol[state] == symbol, self.next[state], -1)
-        rest = np.nonzero((found < 0) & self.branches[state])
-        if len(rest[0]):
-            keys = state[rest] * self.alphabet + symbol[rest]
-            at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-            found[rest] = np.where(self.keys[at] == keys, self.targets[at], -1)
-        return found
+        keys = (state * self.alphabet + symbol).ravel()
+        slot = self._slot(keys)
+        there = self.keys[slot]
+        found = np.where(there == keys, self.targets[slot], -1)
+        rest = np.flatnonzero((there != keys) & (there >= 0))
+        slot = slot[rest]
+        while len(rest):
+            slot = (slot + 1) & self.mask
+            there = self.keys[slot]
+            same = there == keys[rest]
+            found[rest[same]] = self.targets[slot[same]]
+            more = ~same & (there >= 0)
+            rest, slot = rest[more], slot[more]
+        return found.reshape(state.shape)
