@@ -493,3 +493,8 @@ def unique_users_by_period(spark, source_dir, summaries_dir: str | None = None,
         stored.refresh(_events(spark, source_dir), 0)
     summaries = stored.read()
     return period_users.unique_users_by_period(summaries, periods if periods is not None else period_users.months_and_quarters(summaries))
+
+
+def kpi_cube(spark, source_dir):
+    from starmart.operators.kpi_cube import kpi_cube as cube
+    return cube(_events(spark, source_dir))
