@@ -498,3 +498,25 @@ def unique_users_by_period(spark, source_dir, summaries_dir: str | None = None,
 def kpi_cube(spark, source_dir):
     from starmart.operators.kpi_cube import kpi_cube as cube
     return cube(_events(spark, source_dir))
+
+
+def tool_paths(spark, source_dir):
+    from starmart.operators.tool_paths import tool_paths as paths
+    return paths(_events(spark, source_dir))
+
+
+def time_to_first_download(spark, source_dir):
+    from starmart.operators.first_download import time_to_first_download as first_download
+    return first_download(_events(spark, source_dir))
+
+
+def download_levels(spark, source_dir):
+    from starmart.operators.levels import download_levels as levels
+    return levels(_kpis(spark, source_dir))
+
+
+def finished_visits(spark, source_dir):
+    """Visits of the event stream that are over, each emitted once."""
+    from starmart.streaming.visits import stream_finished_visits
+    visits, checkpoint = _stream_dirs(spark, "stream-visits")
+    return stream_finished_visits(spark, _events_stream_source(source_dir), visits, checkpoint)

@@ -23,7 +23,9 @@ FORECAST_COLUMNS = ["tool_key", "forecast_date", "horizon_days", "forecast_downl
                     "lower_bound", "upper_bound", "history_days", "trend_per_day"]
 
 
-def _history(kpis: DataFrame, start: F.Column, last: F.Column) -> DataFrame:
+def daily_history(kpis: DataFrame, start: F.Column, last: F.Column) -> DataFrame:
+    """Each tool's downloads ``y`` on every day from ``start`` to ``last``, zero where
+    there is no KPI row, with the weekday ``wd`` and the days ``t`` since ``last``."""
     observed = (kpis.where(F.col("tool_key").isNotNull() & F.col("date").isNotNull())
                 .groupBy("tool_key", "date").agg(F.sum("total_downloads").alias("y")))
     tools = observed.where(F.col("date") >= start).select("tool_key").distinct()
@@ -42,7 +44,7 @@ def download_forecast(kpis: DataFrame, horizon: int = 7, history_days: int | Non
     """
     last = F.lit(as_of) if as_of is not None else kpis.agg(F.max("date")).scalar()
     start = F.date_sub(last, history_days - 1) if history_days else kpis.agg(F.min("date")).scalar()
-    hist = _history(kpis.where(F.col("date") <= last) if as_of is not None else kpis, start, last)
+    hist = daily_history(kpis.where(F.col("date") <= last) if as_of is not None else kpis, start, last)
     trend = hist.groupBy("tool_key").agg(
         F.coalesce(F.regr_slope("y", "t"), F.lit(0.0)).alias("slope"),
         F.coalesce(F.regr_intercept("y", "t"), F.avg("y")).alias("intercept"),
