@@ -20,8 +20,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     neighbours to its smallest neighbour, then its smaller ones.  Components
     turn into stars within a few rounds, however long their chains are.  A
     node's smallest neighbour is an aggregate, so a node with very many links
-    is combined before the shuffle, and its join is split like any skewed join.
-    Each round is written to shared storage.
+    is combined before the shuffle.  It is stored before the join, which can then be
+    split like any skewed join.  Each round is written to shared storage.
     """
     links = materialize(
         links.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(),
@@ -30,10 +30,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     while (now := _state(links)) != before and now[0]:
         before = now
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("root"))
-        large = (both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("root").alias("b"))
-                 .distinct())
-        least = large.groupBy("a").agg(F.min("b").alias("root"))
+        least = materialize(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("root")), "component-least")
+        large = materialize(both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("root").alias("b"))
+                            .distinct(), "component-links")
+        least = materialize(large.groupBy("a").agg(F.min("b").alias("root")), "component-least")
         joined = large.join(least, "a")
         small = (joined.select(F.col("b").alias("a"), F.col("root").alias("b"))
                  .unionByName(least.select("a", F.col("root").alias("b"))).filter("a <> b").distinct())

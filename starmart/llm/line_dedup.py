@@ -55,8 +55,10 @@ def dropped_lines(docs: DataFrame, least_characters: int = LEAST_CHARACTERS,
     first = (hashes.select("h1", "h2", "slice", "_doc", "position").repartitionByRange("h1", "h2", "slice")
              .withColumn("before", F.lag("_doc").over(in_slice))
              .filter("before IS NULL OR before <> _doc"))
-    repeated = (first.groupBy("h1", "h2").agg(F.max("_doc").alias("holder"), F.count("*").alias("documents"))
-                .filter(F.col("documents") >= least_documents).drop("documents"))
+    # A join with a stored table, unlike one with an aggregate, can be split where a line is very common.
+    repeated = materialize(
+        first.groupBy("h1", "h2").agg(F.max("_doc").alias("holder"), F.count("*").alias("documents"))
+        .filter(F.col("documents") >= least_documents).drop("documents"), "repeated-lines")
     words = (hashes.join(repeated, ["h1", "h2"]).filter("_doc <> holder")
              .groupBy("_doc", "_text", F.expr("position div 64").cast("int").alias("word"))
              .agg(F.bit_or(F.expr("shiftleft(1L, position % 64)")).alias("bits")))

@@ -207,7 +207,8 @@ def near_duplicates(docs: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     joined = classes.join(roots, classes["fingerprint"] == roots["node"], "left").select(
         "fingerprint", "least", F.coalesce("root", "fingerprint").alias("root"))
     named = joined.groupBy("root").agg(F.min("least").alias("component_id"))
-    classes = joined.join(named, "root").select("fingerprint", "root", "component_id")
+    # Stored, so that the join with a very common fingerprint's rows can be split.
+    classes = materialize(joined.join(named, "root").select("fingerprint", "root", "component_id"), "simhash-classes")
     return prints.join(classes, "fingerprint").select("doc_id", "text_hash", "fingerprint", "root", "component_id")
 
 

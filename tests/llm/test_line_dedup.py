@@ -36,3 +36,22 @@ def test_keeps_columns_with_clashing_names(spark):
 
 def test_empty_table(spark):
     assert line_dedup.drop_repeated_lines(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_join_of_a_very_common_line_is_split(spark):
+    common = "a line that is found in nearly every document of the table"
+    docs = spark.range(20_000).repartition(8).selectExpr(
+        "id AS doc_id", f"concat('{common}\n', repeat(string(id % 4000), 30)) AS text")
+    small = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64KB",
+             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "128KB",
+             "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2", "spark.sql.shuffle.partitions": "16"}
+    before = {name: spark.conf.get(name) for name in small}
+    try:
+        for name, value in small.items():
+            spark.conf.set(name, value)
+        dropped = line_dedup.dropped_lines(docs)
+        assert len(dropped.collect()) == 19_999
+        assert "SortMergeJoin(skew=true)" in dropped._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
