@@ -4,11 +4,10 @@ Words are split at ASCII white space.  A window is ``WINDOW`` consecutive words
 of one document.  Each word covered by a window whose words also start in a
 document with a smaller doc_id goes.  Windows are judged on the input.
 
-Equal windows have equal minimisers: the word of a window with the smallest
-hash, where words of up to ``SHORT`` bytes count only if there is no other,
-since frequent words would fill a few buckets.  Consecutive windows with one
-minimiser travel as one packed string (a super-k-mer) to the minimiser's
-bucket.  There each distinct window gets the smallest doc_id that has it, and
+Equal windows have equal minimisers: the ``MINIMISER`` consecutive words of a
+window with the smallest hash.  Single words would not do, since a frequent one
+attracts a good part of all windows.  Consecutive windows with one minimiser
+travel as one packed string (a super-k-mer) to the minimiser's bucket.  There each distinct window gets the smallest doc_id that has it, and
 then every window is compared with that.  Between these two passes windows are
 spooled, on disk if there are many, so what a task holds in memory grows with
 the distinct windows of one bucket, not with a passage's copies.
@@ -34,7 +33,7 @@ from pyspark.sql import functions as F
 from starmart.llm.arrow_text import WHITE_SPACE, slices, table_of, text_bytes, texts_of, word_bounds, word_hashes
 
 WINDOW = 13
-SHORT = 4
+MINIMISER = 3
 #: Buckets for each shuffle partition.
 BUCKETS = 4
 SPOOL_BYTES = 64 << 20
@@ -55,14 +54,19 @@ def super_kmers(data: np.ndarray, offsets: np.ndarray, window: int = WINDOW) ->
     if len(starts) < window:
         return (np.zeros(0, np.int64),) * 6
     hashes = word_hashes(data, starts, ends)
-    rank = hashes >> np.uint64(1) | (ends - starts <= SHORT).astype(np.uint64) << np.uint64(63)
-    least = np.lib.stride_tricks.sliding_window_view(rank, window).argmin(axis=1) + np.arange(len(starts) - window + 1)
+    size = min(MINIMISER, window)
+    parts = np.zeros(len(hashes) - size + 1, np.uint64)
+    for k in range(size):
+        parts = (parts ^ parts >> np.uint64(29)) * _FACTORS[0] + hashes[k:k + len(parts)]
+    parts = (parts ^ parts >> np.uint64(32)) * _FACTORS[1]
+    parts ^= parts >> np.uint64(29)
+    least = np.lib.stride_tricks.sliding_window_view(parts, window - size + 1).argmin(axis=1) + np.arange(len(starts) - window + 1)
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(first_word))
     whole = np.flatnonzero(text[:len(least)] == text[window - 1:])  # windows within one text
     least, text = least[whole], text[whole]
     run = np.flatnonzero(np.concatenate(([True], (least[1:] != least[:-1]) | (text[1:] != text[:-1])))[:len(least)])
     first, last = whole[run], whole[np.append(run[1:], len(least)) - 1] + window - 1 if len(run) else whole[run]
-    return text[run], hashes[least[run]], first - first_word[text[run]], last - first + 1, starts[first], ends[last]
+    return text[run], parts[least[run]], first - first_word[text[run]], last - first + 1, starts[first], ends[last]
 
 
 def _known_repeats(runs: list[bytes], docs: list[int], known: dict[bytes, int], repeated: dict[bytes, int]) -> np.ndarray:
@@ -91,6 +95,7 @@ def _packets(docs: DataFrame, buckets: int, window: int) -> DataFrame:
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[bytes, int] = {}
+        codec = pa.Codec("zstd", compression_level=6)
         for number, batch in enumerate(slices(batches, "text"), TaskContext.get().partitionId()):
             data, offsets = text_bytes(batch.column("text"))
             text, minimiser, first, length, start, end = super_kmers(data, offsets, window)
@@ -104,7 +109,7 @@ def _packets(docs: DataFrame, buckets: int, window: int) -> DataFrame:
                 if len(here):
                     raw = b"".join((doc[here].astype("<i8").tobytes(), np.stack((key[here], first[here], length[here])).astype("<u4").tobytes(),
                                     b" ".join(words)))
-                    rows.append((bucket, len(here), len(raw), pa.compress(raw, "zstd", asbytes=True)))
+                    rows.append((bucket, len(here), len(raw), codec.compress(raw, asbytes=True)))
 
             for here in (order[a:b] for a, b in zip(edges, edges[1:])):
                 words = [whole[a:b] for a, b in zip(start[here].tolist(), end[here].tolist())]

@@ -1,10 +1,13 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from starmart.llm import passage_dedup
+from starmart.llm.arrow_text import text_bytes
 from tests.llm.rows import SCHEMA, documents, odd_texts, with_clashing_columns
 
 
@@ -46,3 +49,16 @@ def test_copies_travel_once_from_each_task(spark):
 
 def test_empty_table(spark):
     assert passage_dedup.remove_repeated_passages(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_a_frequent_word_does_not_fill_a_bucket():
+    """Every third word of this made-up text is the same one."""
+    chance = random.Random(5)
+    text = " ".join("common" if k % 3 == 0 else f"word{chance.randrange(5000)}" for k in range(60_000))
+    data, offsets = text_bytes(pa.array([text]))
+    _, minimisers, _, lengths, _, _ = passage_dedup.super_kmers(data, offsets)
+    windows = Counter()
+    for minimiser, length in zip(minimisers.tolist(), lengths.tolist()):
+        windows[minimiser] += length - passage_dedup.WINDOW + 1
+    assert sum(windows.values()) == 60_000 - passage_dedup.WINDOW + 1
+    assert max(windows.values()) < 0.002 * sum(windows.values())
