@@ -520,3 +520,32 @@ def finished_visits(spark, source_dir):
     from starmart.streaming.visits import stream_finished_visits
     visits, checkpoint = _stream_dirs(spark, "stream-visits")
     return stream_finished_visits(spark, _events_stream_source(source_dir), visits, checkpoint)
+
+
+def live_visits(spark, source_dir):
+    """Every visit of the event stream, those open at its end included."""
+    from starmart.session import new_work_dir
+    from starmart.streaming.live_visits import LiveVisits
+    visits = LiveVisits(spark, new_work_dir(spark, "live-visits"))
+    visits.follow(_events_stream_source(source_dir))
+    return visits.reported().unionByName(visits.open())
+
+
+def frequent_tool_paths(spark, source_dir):
+    from starmart.operators.tool_paths import frequent_tool_paths as paths
+    return paths(_events(spark, source_dir))
+
+
+def download_level_shifts(spark, source_dir):
+    from starmart.operators.levels import download_level_shifts as shifts
+    return shifts(_kpis(spark, source_dir))
+
+
+def campaign_removal_effect(spark, source_dir):
+    from starmart.operators.campaign_paths import campaign_removal_effect as effect
+    return effect(_events(spark, source_dir))
+
+
+def tool_recommendations(spark, source_dir):
+    from starmart.operators.recommendations import tool_recommendations as recommendations
+    return recommendations(_events(spark, source_dir))

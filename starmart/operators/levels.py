@@ -87,3 +87,54 @@ def download_levels(kpis: DataFrame) -> DataFrame:
         _levels, "tool_key string, start_date date, end_date date, days int, mean_downloads double")
     before = F.lag("mean_downloads").over(Window.partitionBy("tool_key").orderBy("start_date"))
     return spans.withColumn("change", ratio(F.col("mean_downloads"), before) - 1)
+
+
+def shift_starts(values: np.ndarray, penalty: float, least: int = LEAST_DAYS) -> list[int]:
+    """Like ``level_starts``, but where several divisions are cheapest, the one with the
+    fewest cuts is taken, and of these the one that cuts earliest."""
+    days = len(values)
+    if days < 2 * least:
+        return [0]
+    values = values - np.round(np.mean(values))
+    total = np.concatenate(([0.0], np.cumsum(values)))
+    squares = np.concatenate(([0.0], np.cumsum(values ** 2)))
+    rounding = 1e-12 * (1 + squares[-1])
+    # From the last day back: the cheapest division of the days from ``start`` on.
+    best, cuts, following = np.zeros(days + 1), np.zeros(days + 1, int), np.full(days + 1, days)
+    for start in range(days - least, -1, -1):
+        ends = np.append(np.arange(start + least, days - least + 1), days)
+        distance = squares[ends] - squares[start] - (total[ends] - total[start]) ** 2 / (ends - start)
+        cost, number = distance + best[ends] + penalty * (ends < days), cuts[ends] + (ends < days)
+        cheapest = np.flatnonzero(cost <= cost.min() + rounding)
+        chosen = cheapest[number[cheapest].argmin()]
+        best[start], cuts[start], following[start] = cost[chosen], number[chosen], ends[chosen]
+    starts = [0]
+    while following[starts[-1]] < days:
+        starts.append(int(following[starts[-1]]))
+    return starts
+
+
+def _shifts(history: pd.DataFrame) -> pd.DataFrame:
+    history = history.sort_values("date", ignore_index=True)
+    values = history["total_downloads"].to_numpy(float)
+    noise = np.mean(np.diff(values) ** 2) / 2 if len(values) > 1 else 0.0
+    starts = shift_starts(values, 2 * noise * np.log(len(values)))
+    level = np.repeat(np.arange(len(starts)), np.diff([*starts, len(values)]))
+    return history.assign(tool_key=history["tool_key"].iloc[0]).groupby(level).agg(
+        tool_key=("tool_key", "first"), first_date=("date", "min"), last_date=("date", "max"),
+        days=("date", "size"), mean_downloads=("total_downloads", "mean"))
+
+
+def download_level_shifts(kpis: DataFrame) -> DataFrame:
+    """Stretches of reported days between lasting changes of a tool's downloads:
+    ``(tool_key, first_date, last_date, days, mean_downloads, change)``.
+
+    Unlike in ``download_levels``, days without a KPI row are skipped, the weekly
+    rhythm stays in and ``change`` is the difference to the stretch before (NULL for
+    the first).  Tools with constant downloads have one stretch.  A task holds the
+    days of one tool at a time.
+    """
+    stretches = kpis.select("tool_key", "date", "total_downloads").groupBy("tool_key").applyInPandas(
+        _shifts, "tool_key string, first_date date, last_date date, days long, mean_downloads double")
+    before = F.lag("mean_downloads").over(Window.partitionBy("tool_key").orderBy("first_date"))
+    return stretches.withColumn("change", F.col("mean_downloads") - before)

@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.numbers import ratio
+from starmart.operators.sequences import hour_bucket, previous_in_order
 from starmart.session import materialize
 
 LEAST_SHARE = 0.002
 MOST_STEPS = 6
+ANY_LENGTH = 2**31 - 1
 
 
 def session_tools(events: DataFrame) -> DataFrame:
@@ -50,7 +52,39 @@ def tool_paths(events: DataFrame, least_share: float = LEAST_SHARE, most_steps:
                     ratio(F.col("sessions"), F.col("before")).alias("continued")))
 
 
-#: The same paths as a DuckDB statement that lists every session's paths.
+def tool_sequences(events: DataFrame) -> DataFrame:
+    """``(session_id, tools array)``: the tools each session moved through, returns
+    included.  Successive events with one tool are one step, so only the moves of a
+    session are gathered, not its events."""
+    known = events.where("session_id IS NOT NULL AND tool_name IS NOT NULL AND timestamp IS NOT NULL")
+    steps = previous_in_order(known.select("session_id", "timestamp", "id", "tool_name"), ["session_id"], ["timestamp", "id"],
+                              hour_bucket(), ["tool_name"])
+    moves = F.sort_array(F.collect_list(F.struct("timestamp", "id", "tool_name")))
+    return (steps.where(~F.col("tool_name").eqNullSafe(F.col("prev_tool_name")))
+            .groupBy("session_id").agg(moves["tool_name"].alias("tools")))
+
+
+def frequent_tool_paths(events: DataFrame, min_share: float = 0.01) -> DataFrame:
+    """Sequences of two or more tools that at least ``min_share`` of all sessions go
+    through in that order, with or without others in between: ``(path array,
+    sessions, share)``.
+
+    Unlike in ``tool_paths``, returning to a tool is a step of its own, so a path may
+    name a tool more than once, and it may have any length.
+    """
+    sequences = materialize(tool_sequences(events).select("tools"), "tool-sequences")
+    total = sequences.count()
+    if not total:
+        return events.sparkSession.createDataFrame([], "path array<string>, sessions long, share double")
+    # The miner rounds its threshold up, so it gets a slightly lower one; the exact one follows.
+    miner = PrefixSpan(minSupport=min_share * (1 - 1e-9), maxPatternLength=ANY_LENGTH, sequenceCol="sequence")
+    found = miner.findFrequentSequentialPatterns(sequences.select(F.transform("tools", lambda t: F.array(t)).alias("sequence")))
+    share = F.col("freq") / F.lit(total)
+    return (found.where((F.size("sequence") > 1) & (share >= min_share))
+            .select(F.flatten("sequence").alias("path"), F.col("freq").alias("sessions"), share.alias("share")))
+
+
+#: The paths of ``tool_paths`` as a DuckDB statement that lists every session's paths.
 TOOL_PATHS_SQL = f"""WITH RECURSIVE s AS (
   SELECT session_id, tool_name, min({{'t': timestamp, 'i': id}}) AS used FROM analytics_events
   WHERE session_id IS NOT NULL AND tool_name IS NOT NULL AND timestamp IS NOT NULL GROUP BY ALL

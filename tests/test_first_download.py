@@ -22,16 +22,15 @@ def test_users_count_while_observed(spark):
     events = spark.createDataFrame(rows, "user_id string, day int, event_type string").withColumn(
         "timestamp", F.make_timestamp_ntz(F.lit(2025), F.lit(1), F.col("day"), F.lit(0), F.lit(0), F.lit(0)))
     got = [tuple(r)[1:] for r in time_to_first_download(events).orderBy("day").collect()]
-    # Of five users one downloads at once; "e" and "c" are last seen on days 0 and 2.
-    assert [r[:4] for r in got] == [(0, 5, 1, 1), (2, 3, 0, 1), (3, 2, 1, 0), (10, 1, 0, 1)]
-    assert [r[4] for r in got] == pytest.approx([0.2, 0.2, 0.6, 0.6])
-    assert got[0][5] == pytest.approx((0.2 * 0.8 / 5) ** 0.5)
+    # Of five users one downloads at once.  "e" and "c" are last seen on days 0 and 2, so two are left on day 3.
+    assert [r[:3] for r in got] == [(0, 5, 1), (3, 2, 1)]
+    assert [r[3] for r in got] == pytest.approx([0.8, 0.4])
 
 
 def test_everybody_downloads(spark):
     events = spark.createDataFrame([("a", "file_downloaded")], "user_id string, event_type string").withColumn(
         "timestamp", F.lit("2025-01-01").cast("timestamp_ntz"))
-    assert [tuple(r)[1:] for r in time_to_first_download(events).collect()] == [(0, 1, 1, 0, 1.0, None)]
+    assert [tuple(r)[1:] for r in time_to_first_download(events).collect()] == [(0, 1, 1, 0.0)]
     assert time_to_first_download(spark.createDataFrame([], ANALYTICS_EVENTS)).isEmpty()
 
 

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
+from fractions import Fraction
 
 import numpy as np
 import pytest
 
 from starmart import jobs
-from starmart.operators.levels import download_levels, level_starts
+from starmart.operators.levels import download_level_shifts, download_levels, level_starts, shift_starts
 from tests.conftest import data_dir
 
 
@@ -72,3 +73,40 @@ def test_spans_cover_every_day(spark):
     assert set(spans.tool_key) == set(kpis.tool_key.dropna())
     assert (spans.groupby("tool_key").days.sum() == (kpis.date.max() - kpis.date.min()).days + 1).all()
     assert (spans.days * spans.mean_downloads).sum() == pytest.approx(kpis.dropna(subset=["tool_key", "date"]).total_downloads.sum())
+
+
+def _divisions(days, least, start=0):
+    """Every list of starts whose stretches have ``least`` days or more."""
+    yield [start]
+    for cut in range(start + least, days - least + 1):
+        for rest in _divisions(days, least, cut):
+            yield [start, *rest]
+
+
+@pytest.mark.parametrize("seed", range(40))
+def test_shifts_are_the_first_of_the_cheapest(seed):
+    random = np.random.default_rng(seed)
+    # Few distinct values, so that many divisions cost the same.
+    values = random.integers(0, 3, int(random.integers(1, 15))) * 5
+    least, penalty = int(random.integers(2, 4)), int(random.choice([0, 5, 25]))
+
+    def order(starts):
+        spans = [[Fraction(int(v)) for v in values[a:b]] for a, b in zip(starts, [*starts[1:], len(values)])]
+        return sum(sum((v - sum(x) / len(x)) ** 2 for v in x) for x in spans) + penalty * (len(starts) - 1), len(starts), starts
+    assert shift_starts(values.astype(float), penalty, least) == min(_divisions(len(values), least), key=order)
+
+
+def test_shifts_between_reported_days(spark):
+    tools = {"up": [10, 11] * 5 + [None] * 3 + [30, 31] * 5, "even": [4] * 30, "short": [0, 90, 0]}
+    rows = download_level_shifts(_kpis(spark, tools)).orderBy("tool_key", "first_date").collect()
+    first = date(2025, 1, 1)
+    assert [tuple(r) for r in rows] == [
+        ("even", first, first + timedelta(29), 30, 4.0, None), ("short", first, first + timedelta(2), 3, 30.0, None),
+        ("up", first, first + timedelta(9), 10, 10.5, None), ("up", first + timedelta(13), first + timedelta(22), 10, 30.5, 20.0)]
+    assert download_level_shifts(_kpis(spark, tools).limit(0)).isEmpty()
+
+
+def test_shifts_cover_every_row(spark):
+    source = data_dir("sf0.01")
+    days = jobs.download_level_shifts(spark, source).toPandas().days.sum()
+    assert days == jobs.fact_daily_kpis(spark, source).count()
