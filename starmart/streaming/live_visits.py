@@ -49,7 +49,8 @@ def _follow(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> I
     spans = np.column_stack(state.get) if state.exists else np.empty((0, len(SPAN)), np.int64)
     if not state.hasTimedOut:
         for batch in batches:
-            rows = np.column_stack([batch["at"], batch["at"], np.ones(len(batch), np.int64), batch["download"]])
+            at = batch["at"].to_numpy()
+            rows = np.column_stack([at, at, np.ones_like(at), batch["download"].to_numpy()])
             spans = joined(np.concatenate([spans, rows]))
     final = spans[:, 1] + PAUSE < state.getCurrentWatermarkMs() * 1000
     waiting = spans[~final]
@@ -58,7 +59,8 @@ def _follow(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> I
         state.setTimeoutTimestamp(int(waiting[:, 1].min() + PAUSE) // 1000 + 1)
     elif state.exists:
         state.remove()
-    yield pd.DataFrame(spans[final], columns=SPAN).assign(session_id=key[0])[["session_id", *SPAN]]
+    if final.any():  # a frame costs more than the rest of a short session
+        yield pd.DataFrame({"session_id": key[0], **dict(zip(SPAN, spans[final].T))})
 
 
 def _visits(closed: DataFrame) -> DataFrame:
