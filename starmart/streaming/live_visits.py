@@ -2,8 +2,9 @@
 
 Events arrive in the order in which they were received, up to a day after they
 happened.  So a visit is final when the clock of received events is a day and a
-pause past its last event.  That clock is the stream's watermark, and a timer per
-session waits for it.  The state store holds a row per session with open visits.
+pause past its last event.  That clock is the stream's watermark.  Sessions are
+short, so they are followed in groups: the state store holds a row per group with
+its open visits, and a timer that waits for the first of them to become final.
 """
 
 from __future__ import annotations
@@ -26,41 +27,50 @@ from starmart.streaming.runner import file_stream
 PAUSE = 30 * 60 * 1_000_000
 #: Events received later than this after they happened belong to no visit.
 LATENESS = "24 hours"
+#: Groups that sessions are dealt to.  They bound the tasks that can share the work
+#: and belong to a stream's state: another number needs a new ``root``.
+GROUPS = 1024
 #: A visit: its first and last time in microseconds, its events and downloads.
 SPAN = ["first", "last", "events", "downloads"]
-_OPEN = ", ".join(f"{name} array<bigint>" for name in SPAN)
+VISIT = ["session_id", *SPAN]
 _CLOSED = "session_id string, " + ", ".join(f"{name} bigint" for name in SPAN)
+_OPEN = "session_id array<string>, " + ", ".join(f"{name} array<bigint>" for name in SPAN)
 _PLACED = "session_id IS NOT NULL AND timestamp IS NOT NULL"
 _LATE = f"received_at > timestamp + INTERVAL {LATENESS}"
 
 
-def joined(spans: np.ndarray) -> np.ndarray:
-    """``spans`` (rows as in ``SPAN``) with those no further apart than ``PAUSE`` made one."""
-    if not len(spans):
+def joined(spans: pd.DataFrame) -> pd.DataFrame:
+    """``spans`` (columns as in ``VISIT``) with those of a session no further apart than ``PAUSE`` made one."""
+    if spans.empty:
         return spans
-    spans = spans[spans[:, 0].argsort(kind="stable")]
-    last = np.maximum.accumulate(spans[:, 1])
-    at = np.flatnonzero(np.append(True, spans[1:, 0] - last[:-1] > PAUSE))
-    return np.column_stack([spans[at, 0], np.maximum.reduceat(spans[:, 1], at),
-                            np.add.reduceat(spans[:, 2], at), np.add.reduceat(spans[:, 3], at)])
-
-
-def _follow(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    spans = np.column_stack(state.get) if state.exists else np.empty((0, len(SPAN)), np.int64)
+    session = pd.factorize(spans["session_id"])[0]
+    order = np.lexsort((spans["first"], session))
+    spans, session = spans.iloc[order], session[order]
+    last = spans["last"].groupby(session).cummax().to_numpy()
+    starts = (session[1:] != session[:-1]) | (spans["first"].to_numpy()[1:] - last[:-1] > PAUSE)
+    at = np.flatnonzero(np.append(True, starts))
+    return pd.DataFrame({
+        "session_id": spans["session_id"].to_numpy()[at], "first": spans["first"].to_numpy()[at],
+        "last": np.maximum.reduceat(spans["last"].to_numpy(), at),
+        **{name: np.add.reduceat(spans[name].to_numpy(), at) for name in ("events", "downloads")}})
+
+
+def _follow(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    spans = pd.DataFrame(dict(zip(VISIT, state.get if state.exists else [[]] * len(VISIT)))).astype(dict.fromkeys(SPAN, "int64"))
     if not state.hasTimedOut:
         for batch in batches:
-            at = batch["at"].to_numpy()
-            rows = np.column_stack([at, at, np.ones_like(at), batch["download"].to_numpy()])
-            spans = joined(np.concatenate([spans, rows]))
-    final = spans[:, 1] + PAUSE < state.getCurrentWatermarkMs() * 1000
+            rows = batch[["session_id", "download"]].rename(columns={"download": "downloads"}).assign(
+                first=batch["at"], last=batch["at"], events=1)
+            spans = joined(pd.concat([spans, rows[VISIT]], ignore_index=True) if len(spans) else rows[VISIT])
+    final = spans["last"] + PAUSE < state.getCurrentWatermarkMs() * 1000
     waiting = spans[~final]
     if len(waiting):
-        state.update(tuple(column.tolist() for column in waiting.T))
-        state.setTimeoutTimestamp(int(waiting[:, 1].min() + PAUSE) // 1000 + 1)
+        state.update(tuple(waiting[name].tolist() for name in VISIT))
+        state.setTimeoutTimestamp(int(waiting["last"].min() + PAUSE) // 1000 + 1)
     elif state.exists:
         state.remove()
-    if final.any():  # a frame costs more than the rest of a short session
-        yield pd.DataFrame({"session_id": key[0], **dict(zip(SPAN, spans[final].T))})
+    if final.any():
+        yield spans[final]
 
 
 def _visits(closed: DataFrame) -> DataFrame:
@@ -85,8 +95,9 @@ class LiveVisits:
         rows = events.where(f"NOT ({_LATE})").select(
             "session_id", F.unix_micros(F.col("timestamp").cast("timestamp")).alias("at"),
             keys.is_type(F.col("event_type"), keys.DOWNLOAD).cast("bigint").alias("download"),
-            F.col("received_at").cast("timestamp").alias("received"))
-        self._append(rows.withWatermark("received", LATENESS).groupBy("session_id").applyInPandasWithState(
+            F.col("received_at").cast("timestamp").alias("received"),
+            F.pmod(F.xxhash64("session_id"), F.lit(GROUPS)).alias("group"))
+        self._append(rows.withWatermark("received", LATENESS).groupBy("group").applyInPandasWithState(
             _follow, _CLOSED, _OPEN, "append", GroupStateTimeout.EventTimeTimeout), "visits")
 
     def _append(self, stream: DataFrame, name: str) -> None:
@@ -103,8 +114,7 @@ class LiveVisits:
         if not exists(self.spark, f"{progress}/state/0/_metadata"):
             return self.reported().limit(0)
         state = self.spark.read.format("statestore").load(progress)
-        spans = F.inline(F.arrays_zip(*[F.col(f"value.groupState.{name}").alias(name) for name in SPAN]))
-        return _visits(state.select(F.col("key.session_id").alias("session_id"), spans))
+        return _visits(state.select(F.inline(F.arrays_zip(*[F.col(f"value.groupState.{name}").alias(name) for name in VISIT]))))
 
     def late(self) -> DataFrame:
         """Events that came too late for any visit."""

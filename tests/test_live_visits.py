@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart import jobs
 from starmart.sources.tables import ANALYTICS_EVENTS
-from starmart.streaming.live_visits import LIVE_VISITS_SQL, LiveVisits
+from starmart.streaming.live_visits import GROUPS, LIVE_VISITS_SQL, LiveVisits
 from tests.compare import diff, duck, rows_of_duck, rows_of_spark
 from tests.conftest import data_dir
 
@@ -52,6 +52,14 @@ def test_a_visit_is_reported_once_nothing_can_join_it(spark, scratch):
     assert _minutes(late) == [("a", 91, 92 + day, None)]
 
 
+def test_many_sessions_share_a_state_row(spark, scratch):
+    visits, many = LiveVisits(spark, f"{scratch}/visits"), 2 * GROUPS
+    _land(spark, f"{scratch}/events", [(f"s{n}", minute, minute) for n in range(many) for minute in (0, 40)])
+    visits.follow(f"{scratch}/events")
+    assert visits.open().count() == 2 * many and visits.open().select("session_id").distinct().count() == many
+    assert spark.read.format("statestore").load(f"{scratch}/visits/progress/visits").count() <= GROUPS
+
+
 def test_any_cut_gives_the_same_visits(spark, scratch):
     source = data_dir("sf0.001")
     events = spark.read.schema(ANALYTICS_EVENTS).parquet(f"{source}/analytics_events.parquet")
