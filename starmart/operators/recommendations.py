@@ -1,7 +1,10 @@
 """Tools to suggest to a user, from what users of the same tools use.
 
 Users with the same tools get the same suggestions, so scores are worked out
-once per set of tools that occurs, not once per user.
+once per set of tools that occurs, not once per user.  A tool used by many is a
+little like almost every other one.  So a set is first scored by the most similar
+tools alone.  Its third best score then tells how alike a tool must be to matter,
+and only such tools get their full score.
 """
 
 from __future__ import annotations
@@ -16,6 +19,45 @@ from starmart.session import materialize
 #: Recorded as a tool, but it only leads to the others.
 HOMEPAGE = "homepage"
 MOST_SUGGESTIONS = 3
+#: Most similar tools, per tool, that a set is first scored by.  Any number gives the same suggestions.
+NEAREST = 20
+#: Scores closer than this may be equal once they are rounded.
+ROUNDING = 2e-6
+
+
+def alike_tools(used: DataFrame) -> DataFrame:
+    """``(tool, other, likeness)`` of tools with users in common, each pair both ways."""
+    pairs = tool_affinity(used.withColumnRenamed("user_id", "session_id"))
+    likeness = F.col("together") / F.sqrt(F.col("sessions_a").cast("double") * F.col("sessions_b"))
+    both_ways = F.array(F.struct(F.col("tool_a").alias("tool"), F.col("tool_b").alias("other")),
+                        F.struct(F.col("tool_b").alias("tool"), F.col("tool_a").alias("other")))
+    return pairs.select(likeness.alias("likeness"), F.inline(both_ways))
+
+
+def candidates(members: DataFrame, alike: DataFrame) -> DataFrame:
+    """``(set, other)``: every tool that can be among the best for a set, and few others.
+
+    ``members`` has a row per set and tool in it, with the set's ``size``.  A score is a
+    sum over ``size`` tools, so one of them has at least that share of it.
+    """
+    used = members.select("set", F.col("tool").alias("other"))
+    nearest = (alike.withColumn("place", F.row_number().over(Window.partitionBy("tool").orderBy(F.desc("likeness"), "other")))
+               .where(F.col("place") <= NEAREST).drop("place"))
+    partial = (members.join(nearest, "tool").groupBy("set", "other").agg(F.sum("likeness").alias("score"))
+               .join(used, ["set", "other"], "left_anti"))
+    best = Window.partitionBy("set").orderBy(F.desc("score"))
+    floor = (partial.withColumn("place", F.row_number().over(best)).where(F.col("place") == MOST_SUGGESTIONS)
+             .select("set", F.col("score").alias("floor")))
+    # Likeness by powers of two: an equality join then meets few pairs below the share.
+    def level(likeness):
+        return F.greatest(F.floor(-F.log2(likeness)).cast("int"), F.lit(0))
+    lowest = alike.agg(F.min("likeness")).scalar()
+    share = F.greatest((F.coalesce("floor", F.lit(0.0)) - ROUNDING) / F.col("size"), lowest)
+    wanted = (members.join(floor, "set", "left").withColumn("share", share)
+              .withColumn("level", F.explode(F.sequence(F.lit(0), level(F.col("share"))))))
+    return (wanted.join(alike.withColumn("level", level(F.col("likeness"))), ["tool", "level"])
+            .where(F.col("likeness") >= F.col("share")).select("set", "other").distinct()
+            .join(used, ["set", "other"], "left_anti"))
 
 
 def tool_recommendations(events: DataFrame) -> DataFrame:
@@ -29,20 +71,16 @@ def tool_recommendations(events: DataFrame) -> DataFrame:
             .where(keys.is_type(F.col("event_type"), keys.UPLOAD) & (F.col("tool_name") != HOMEPAGE))
             .select("user_id", "tool_name").distinct())
     used = materialize(used, "used-tools")
-    pairs = tool_affinity(used.withColumnRenamed("user_id", "session_id"))
-    likeness = F.col("together") / F.sqrt(F.col("sessions_a").cast("double") * F.col("sessions_b"))
-    both_ways = F.array(F.struct(F.col("tool_a").alias("tool"), F.col("tool_b").alias("other")),
-                        F.struct(F.col("tool_b").alias("tool"), F.col("tool_a").alias("other")))
-    alike = pairs.select(likeness.alias("likeness"), F.inline(both_ways))
-
+    alike = materialize(alike_tools(used), "alike-tools")
     users = used.groupBy("user_id").agg(F.sort_array(F.collect_list("tool_name")).alias("tools"))
-    scores = (users.select("tools").distinct().select("tools", F.explode("tools").alias("tool")).join(alike, "tool")
-              .where(~F.array_contains("tools", F.col("other")))
-              .groupBy("tools", "other").agg(F.round(F.sum("likeness"), 6).alias("score")).where("score > 0"))
-    best = Window.partitionBy("tools").orderBy(F.desc("score"), "other")
+    sets = materialize(users.select("tools").distinct().withColumn("set", F.monotonically_increasing_id()), "tool-sets")
+    members = sets.select("set", F.size("tools").alias("size"), F.explode("tools").alias("tool"))
+    scores = (candidates(members, alike).join(members.select("set", "tool"), "set").join(alike, ["tool", "other"])
+              .groupBy("set", "other").agg(F.round(F.sum("likeness"), 6).alias("score")).where("score > 0"))
+    best = Window.partitionBy("set").orderBy(F.desc("score"), "other")
+    ranked = scores.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= MOST_SUGGESTIONS)
     # Stored, so that adaptive execution can split the users of a very common set.
-    suggested = materialize(scores.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= MOST_SUGGESTIONS),
-                            "suggested-tools")
+    suggested = materialize(ranked.join(sets, "set").select("tools", "rank", "other", "score"), "suggested-tools")
     return users.join(suggested, "tools").select("user_id", "rank", F.col("other").alias("tool_name"), "score")
 
 
