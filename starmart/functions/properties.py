@@ -61,7 +61,16 @@ def whole_json(text: Column) -> Column:
     Only a text with a ``]`` of its own could close the bracket early
     (``1] [2``); between braces that one doesn't parse.
     """
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return only_item(text, in_list(text))
+
+
+def in_list(text: Column) -> Column:
+    """``text`` between square brackets as a VARIANT, NULL when it does not parse."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+
+
+def only_item(text: Column, listed: Column) -> Column:
+    """The value in ``listed`` (``in_list`` of ``text``) if it is all of ``text``, else NULL."""
     in_braces = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
     single = F.variant_get(listed, "$[1]", "variant").isNull()
     return F.when(single & (~F.contains(text, F.lit("]")) | in_braces.isNotNull()), F.variant_get(listed, "$[0]", "variant"))
@@ -120,15 +129,23 @@ def properties_struct(text: Column, v: Column) -> Column:
     return F.struct(*fields)
 
 
-def with_parsed_properties(df: DataFrame, text: str = "properties", out: str = "_p") -> DataFrame:
-    """``df`` plus ``out``, the parsed struct of column ``text``.
+def _once(df: DataFrame, value: Column, out: str) -> DataFrame:
+    """``df`` plus ``out``, worked out once per row however often it is read.
 
-    The JSON is parsed into its own column first; Spark does not inline a
-    non-trivial expression that the next projection uses many times, so each
-    row's text is parsed exactly once.
+    A plain column would be written out again, once per use, in every filter on
+    what is derived from it, as Spark moves filters below projections.  They stay
+    above a generator.
     """
-    parsed = df.withColumn("_pv", variant_of(F.col(text)))
-    return parsed.withColumn(out, properties_struct(F.col(text), F.col("_pv"))).drop("_pv")
+    return df.select("*", F.explode(F.array(value)).alias(out))
+
+
+def with_parsed_properties(df: DataFrame, text: str = "properties", out: str = "_p") -> DataFrame:
+    """``df`` plus ``out``, the parsed struct of column ``text``.  Each row's text is
+    parsed exactly once."""
+    quoted = F.translate(F.col(text), "'", '"')
+    listed = _once(df, in_list(quoted), "_pl")
+    parsed = _once(listed, only_item(quoted, F.col("_pl")), "_pv")
+    return parsed.withColumn(out, properties_struct(F.col(text), F.col("_pv"))).drop("_pl", "_pv")
 
 
 def parse_properties(text: Column) -> Column:

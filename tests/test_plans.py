@@ -60,3 +60,9 @@ def test_event_level_windows_are_partitioned(spark):
             if re.search(r"\], \[\], \[", line):
                 # The only unpartitioned window: the prefix sum over per-hour counts.
                 assert "_cn" in line, line
+
+
+def test_user_agents_parse_properties_once(spark):
+    plan = plan_of(jobs.classify_user_agents(spark, data_dir("sf0.001")).select("user_agent", "events"))
+    # In a list, and for texts with a bracket of their own in braces too.
+    assert plan.count("parseJson") == 2
