@@ -62,7 +62,8 @@ def test_event_level_windows_are_partitioned(spark):
                 assert "_cn" in line, line
 
 
-def test_user_agents_parse_properties_once(spark):
-    plan = plan_of(jobs.classify_user_agents(spark, data_dir("sf0.001")).select("user_agent", "events"))
+@pytest.mark.parametrize("name", ["classify_user_agents", "fact_analytics"])
+def test_properties_are_parsed_once(spark, name):
+    plan = plan_of(getattr(jobs, name)(spark, data_dir("sf0.001")).drop("sessions"))
     # In a list, and for texts with a bracket of their own in braces too.
     assert plan.count("parseJson") == 2
