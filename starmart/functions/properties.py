@@ -72,13 +72,19 @@ def in_list(text: Column) -> Column:
 def only_item(text: Column, listed: Column) -> Column:
     """The value in ``listed`` (``in_list`` of ``text``) if it is all of ``text``, else NULL."""
     in_braces = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
-    single = F.variant_get(listed, "$[1]", "variant").isNull()
+    single = listed.isNotNull() & F.variant_get(listed, "$[1]", "variant").isNull()
     return F.when(single & (~F.contains(text, F.lit("]")) | in_braces.isNotNull()), F.variant_get(listed, "$[0]", "variant"))
 
 
+def double_quoted(text: Column) -> Column:
+    """``text`` with double quotes for single ones.  Unlike ``translate``, ``replace``
+    doesn't look at every character by itself."""
+    return F.replace(text, F.lit("'"), F.lit('"'))
+
+
 def variant_of(text: Column) -> Column:
     """The properties text as a VARIANT (NULL when it does not parse)."""
-    return whole_json(F.translate(text, "'", '"'))
+    return whole_json(double_quoted(text))
 
 
 _BLANK = " \t\n\r"
@@ -139,13 +145,40 @@ def _once(df: DataFrame, value: Column, out: str) -> DataFrame:
     return df.select("*", F.explode(F.array(value)).alias(out))
 
 
+def _with_variant(df: DataFrame, text: Column) -> DataFrame:
+    """``df`` plus ``_pv``, the properties ``text`` as a VARIANT, parsed once per row."""
+    quoted = _once(df, double_quoted(text), "_pq")
+    listed = _once(quoted, in_list(F.col("_pq")), "_pl")
+    return _once(listed, only_item(F.col("_pq"), F.col("_pl")), "_pv").drop("_pq", "_pl")
+
+
 def with_parsed_properties(df: DataFrame, text: str = "properties", out: str = "_p") -> DataFrame:
     """``df`` plus ``out``, the parsed struct of column ``text``.  Each row's text is
     parsed exactly once."""
-    quoted = F.translate(F.col(text), "'", '"')
-    listed = _once(df, in_list(quoted), "_pl")
-    parsed = _once(listed, only_item(quoted, F.col("_pl")), "_pv")
-    return parsed.withColumn(out, properties_struct(F.col(text), F.col("_pv"))).drop("_pl", "_pv")
+    return _with_variant(df, F.col(text)).withColumn(out, properties_struct(F.col(text), F.col("_pv"))).drop("_pv")
+
+
+def measured_text(text: Column) -> Column:
+    """``text`` where it can hold a measure or be a JSON non-object, else NULL.
+
+    Such texts name a measure, hold a backslash, which can spell a key in escapes,
+    or don't start with ``{``.
+    """
+    telling = may_be_non_object(text)
+    for part in (*NUMERIC_KEYS, "\\"):
+        telling |= F.contains(text, F.lit(part))
+    return F.when(telling, text)
+
+
+def with_parsed_measures(df: DataFrame, text: str = "properties", out: str = "_p") -> DataFrame:
+    """``df`` plus ``out``: the two measures, and whether the text is a JSON non-object
+    (``parse_status`` is ``non_object``, else ``object``).  No other text is parsed."""
+    source, v = F.col(text), F.col("_pv")
+    parsed = _with_variant(df, measured_text(source))
+    other = v.isNotNull() & may_be_non_object(source)
+    fields = [F.when(other, F.lit("non_object")).otherwise(F.lit("object")).alias("parse_status")]
+    fields += [F.when(~other, _number(v, key)).alias(name) for key, name in NUMERIC_KEYS.items()]
+    return parsed.withColumn(out, F.struct(*fields)).drop("_pv")
 
 
 def parse_properties(text: Column) -> Column:

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from starmart.functions import keys
 from starmart.functions.numbers import guarded_rate
-from starmart.functions.properties import is_non_object, may_be_non_object, with_parsed_properties
+from starmart.functions.properties import (
+    is_non_object, may_be_non_object, measured_text, with_parsed_measures, with_parsed_properties)
 from starmart.operators.ordinal import with_ordinal
 
 #: What the event fact and its order read of a raw event.
@@ -61,8 +62,7 @@ def _light_properties(events: DataFrame) -> DataFrame:
 def with_measures(events: DataFrame) -> DataFrame:
     """``events`` plus ``_p``, all that the fact reads of their properties.  For events
     that are stored and become facts more than once."""
-    kept = [F.col(f"_p.{name}") for name in ("parse_status", "file_size_bytes", "processing_time_ms")]
-    return with_parsed_properties(events).withColumn("_p", F.struct(*kept))
+    return with_parsed_measures(events)
 
 
 def staged_events(events: DataFrame, keyed: bool = True, measures: bool = True) -> DataFrame:
@@ -73,11 +73,14 @@ def staged_events(events: DataFrame, keyed: bool = True, measures: bool = True)
     properties are not parsed.  Both are for queries that never read those
     columns.  Events that have ``_p`` already (see ``with_measures``) keep it.
     """
+    parse = measures and "_p" not in events.columns
+    if parse:  # most texts hold no measure, and needn't be sorted and stored
+        events = events.withColumn("properties", measured_text(F.col("properties")))
     numbered = (with_ordinal(events, "analytics_key") if keyed
                 else events.withColumn("analytics_key", F.lit(None).cast("bigint")))
     if "_p" in events.columns:
         return numbered
-    return with_parsed_properties(numbered) if measures else _light_properties(numbered)
+    return with_measures(numbered) if parse else _light_properties(numbered)
 
 
 def _fact_row(run_ts: datetime):

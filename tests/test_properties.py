@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from starmart.functions.properties import with_parsed_properties
+from starmart.functions.properties import measured_text, with_parsed_measures, with_parsed_properties
 from starmart.sources.event_pages import quarantine
 from starmart.sources.tables import EVENT_PAGES
 
@@ -30,3 +30,21 @@ def test_quarantine_names_each_bad_page_and_record(spark):
     assert found == {(1, 0, "http_status"), (2, 0, "no_body"), (3, 0, "not_json"), (4, 0, "not_records"), (5, 0, "not_records"),
                      (6, 2, "no_key"), (6, 3, "no_key"), (6, 4, "no_key"), (8, 2, "no_key"), (8, 3, "no_key")}
     assert quarantine(pages).groupBy().agg(F.count("*")).first()[0] == len(found)
+
+
+def test_measures_are_those_of_the_full_parse(spark):
+    # Made up for the test: keys in escapes, repeated keys, text numbers and broken texts.
+    texts = [*STATUS, "{'file_size': 1.5, 'processing_time_ms': '7'}", '{"file\\u005fsize": 3}', '{"file_size": 1, "file_size": 2}',
+             '{"a": {"file_size": 9}}', '{"file_size": null}', '{"file_size": 4', '[{"file_size": 5}]', '"file_size"', '{"language": "en"}']
+    rows = spark.createDataFrame(list(enumerate(texts)), "id long, properties string")
+    columns = ["id", (F.col("_p.parse_status") == "non_object").alias("other"), "_p.file_size_bytes", "_p.processing_time_ms"]
+    want = with_parsed_properties(rows).select(*columns).orderBy("id").collect()
+    assert with_parsed_measures(rows).select(*columns).orderBy("id").collect() == want
+    assert {r.file_size_bytes for r in want} == {None, 2, 3}
+
+
+def test_texts_without_measures_are_not_carried_along(spark):
+    texts = ['{"language": "en"}', '{"file_size": 1}', "[1]", '{"\\u0061": 1}', None]
+    rows = spark.createDataFrame([(text,) for text in texts], "properties string")
+    kept = [r[0] for r in rows.select(measured_text(F.col("properties"))).collect()]
+    assert kept == [None, *texts[1:]]
