@@ -62,7 +62,8 @@ def store(spark: SparkSession, warehouse: Warehouse, warehouse_dir: str, run_ts:
     snap = f"{warehouse_dir.rstrip('/')}/snapshots/{snapshots.new_snapshot_id(run_ts)}"
     for table in TABLES:
         snapshots.write_table(getattr(warehouse, table), f"{snap}/{table}",
-                              snapshots.PARTITION_COLUMNS.get(table))
+                              snapshots.PARTITION_COLUMNS.get(table),
+                              in_order=table == "fact_analytics")  # numbered by time
     snapshots.write_table(warehouse.rejected, f"{snap}/{snapshots.REJECTED}")
     return snap
 
