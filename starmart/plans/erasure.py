@@ -39,16 +39,18 @@ def erase_users(spark: SparkSession, events: DataFrame, daily: DataFrame, user_i
     the users' raw events.
     """
     configure(spark)
+    with temporary_tables(spark):
+        # The list may take long to find, and is read several times.
+        listed = materialize(user_ids.select("user_id").distinct(), "users-to-erase")
 
-    def check(tables: Warehouse, _: str) -> None:
-        if not tables.fact_analytics.join(user_ids, "user_id", "left_semi").isEmpty():
-            raise ErasureError("events of users to erase are left; nothing was published")
+        def check(tables: Warehouse, _: str) -> None:
+            if not tables.fact_analytics.join(listed, "user_id", "left_semi").isEmpty():
+                raise ErasureError("events of users to erase are left; nothing was published")
 
-    full = refresh.publish(spark, events, daily, warehouse_dir, run_ts)
-    before = spark.createDataFrame(snapshots.read_manifest(spark, full).collect(),  # six rows
-                                   "table_name string, rows_before bigint")
-    with temporary_tables(spark):
-        remaining = materialize(without_users(events, user_ids), "remaining-events")
+        full = refresh.publish(spark, events, daily, warehouse_dir, run_ts)
+        before = spark.createDataFrame(snapshots.read_manifest(spark, full).collect(),  # six rows
+                                       "table_name string, rows_before bigint")
+        remaining = materialize(without_users(events, listed), "remaining-events")
         erased = refresh.publish(spark, remaining, daily, warehouse_dir, run_ts, check)
     remove_own_dir(spark, full)
     after = snapshots.read_manifest(spark, erased).withColumnRenamed("row_count", "rows_after")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starmart.plans import erasure, snapshots
 from starmart.plans.warehouse import TABLES, build_warehouse
+from starmart.session import checkpoint_root
 from starmart.sources import read_source
 from tests.compare import diff, rows_of_spark
 from tests.conftest import data_dir
@@ -42,3 +43,18 @@ def test_warehouse_equals_a_refresh_of_the_rest(spark, scratch):
     assert counts["fact_analytics"].rows_before > counts["fact_analytics"].rows_after > 0
     assert len(snapshots.list_dirs(spark, f"{scratch}/snapshots")) == 1
     assert erasure.snapshots_before(spark, scratch) == []
+
+
+def test_the_list_is_found_once_and_not_left_behind(spark, scratch):
+    found = spark.sparkContext.accumulator(0)
+
+    def slow(user):
+        found.add(1)
+        return user
+
+    events = read_source(spark, data_dir("odd"), "analytics_events").where("timestamp < '2025-01-04'")
+    daily = read_source(spark, data_dir("odd"), "daily_tool_usage").where("date < '2025-01-08'")
+    users = spark.range(1).select(F.udf(slow)(F.lit("nobody")).alias("user_id"))
+    erasure.erase_users(spark, events, daily, users, scratch, RUN_TS)
+    assert found.value == 1
+    assert not [name for name in snapshots.list_dirs(spark, f"{checkpoint_root(spark)}/starmart") if name.startswith("users-to-erase")]
