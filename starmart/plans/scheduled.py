@@ -20,7 +20,7 @@ from starmart.plans import refresh, snapshots
 from starmart.plans.warehouse import Warehouse, build_warehouse
 from starmart.session import configure, materialize, temporary_tables
 from starmart.sources.event_pages import quarantine
-from starmart.sources.extract import landed_rows, with_landed
+from starmart.sources.extract import landed_rows, new_rows
 
 QUARANTINE, QUALITY = "_quarantine", "_quality"
 
@@ -40,8 +40,9 @@ def scheduled_refresh(spark: SparkSession, sources: dict[str, DataFrame], pages:
     warehouse tables, before and after the pages."""
     configure(spark)
     with temporary_tables(spark):
-        # The pages are parsed once.
-        enlarged = {name: with_landed(df, materialize(landed_rows(pages, name), f"landed-{name}")) for name, df in sources.items()}
+        # The pages are parsed, and their rows looked up in the table, once.
+        enlarged = {name: df.unionByName(materialize(new_rows(df, landed_rows(pages, name)), f"landed-{name}"))
+                    for name, df in sources.items()}
         events, daily = enlarged["analytics_events"], enlarged["daily_tool_usage"]
 
         def check(tables: Warehouse, snapshot: str) -> None:

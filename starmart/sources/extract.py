@@ -54,16 +54,19 @@ def landed_rows(pages: DataFrame, table: str) -> DataFrame:
     return records.groupBy("id").agg(first).select("id", *[F.col(f"row.{name}") for name in others])
 
 
-def with_landed(table: DataFrame, landed: DataFrame) -> DataFrame:
-    """``table`` and those ``landed`` rows that it doesn't have yet, by ``id`` or, in a
-    table without one, as a whole."""
+def new_rows(table: DataFrame, landed: DataFrame) -> DataFrame:
+    """Those ``landed`` rows that ``table`` doesn't have yet, by ``id`` or, in a table
+    without one, as a whole."""
     if "id" in table.columns:
-        new = landed.join(table.select("id"), "id", "left_anti")
-    else:
-        known = table.select([F.col(name).alias(f"_{name}") for name in table.columns])
-        same = [landed[name].eqNullSafe(known[f"_{name}"]) for name in table.columns]
-        new = landed.join(known, same, "left_anti")
-    return table.unionByName(new)
+        return landed.join(table.select("id"), "id", "left_anti")
+    known = table.select([F.col(name).alias(f"_{name}") for name in table.columns])
+    same = [landed[name].eqNullSafe(known[f"_{name}"]) for name in table.columns]
+    return landed.join(known, same, "left_anti")
+
+
+def with_landed(table: DataFrame, landed: DataFrame) -> DataFrame:
+    """``table`` and the :func:`new_rows` of ``landed``."""
+    return table.unionByName(new_rows(table, landed))
 
 
 def _page_summary(pages: DataFrame) -> DataFrame:
