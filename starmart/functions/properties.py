scheduled_refresh: parse landed pages once and read each fact once per key check

Symptom: scheduled_refresh read 49.5 million rows for 1.7 million events, and quarantining 3252 pages was among its slowest stages.
Evidence: the filter on a page's status repeated its JSON parsing, 32 times in the quarantine's plan; the check for missing dimension rows read the event fact four times, and the enlarged sources were counted anew.
Fix: pages are parsed once per row and read once for the quarantine; one pass over a fact checks all its foreign keys; added rows are counted instead of whole enlarged sources.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1736 -> 1299 s, shuffle 3.56 -> 3.56 GB, spill 0.00 -> 0.00 GB, read 4.48 -> 4.44 GB, longest task 25 -> 15 s, peak JVM execution memory of a task 503 -> 537 MB; at 6 GB of input CPU 6600 -> 4783 s, shuffle 21.23 -> 21.30 GB, spill 1.64 -> 1.57 GB, read 27.03 -> 26.95 GB, longest task 78 -> 28 s, peak JVM execution memory of a task 772 -> 973 MB; with hot keys, at 1 GB of input CPU 1737 -> 1590 s, shuffle 3.59 -> 3.60 GB, spill 0.00 -> 0.00 GB, read 4.47 -> 4.42 GB, longest task 25 -> 20 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -145,6 +145,12 @@ def _once(df: DataFrame, value: Column, out: str) -> DataFrame:
     return df.select("*", F.explode(F.array(value)).alias(out))
 
 
+def with_whole_json(df: DataFrame, text: Column, out: str) -> DataFrame:
+    """``df`` plus ``out``, the ``whole_json`` of ``text``, parsed once per row."""
+    listed = _once(df, in_list(text), "_pl")
+    return _once(listed, only_item(text, F.col("_pl")), out).drop("_pl")
+
+
 def _with_variant(df: DataFrame, text: Column) -> DataFrame:
     """``df`` plus ``_pv``, the properties ``text`` as a VARIANT, parsed once per row."""
     quoted = _once(df, double_quoted(text), "_pq")

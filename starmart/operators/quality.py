@@ -89,20 +89,27 @@ RELATIONSHIPS = [
 def check_referential_integrity(warehouse: Warehouse) -> DataFrame:
     """Six rows: non-NULL fact keys that match no dimension row.
 
-    Each fact is reduced to (key, rows) per relationship before the anti join,
-    so the joins run on distinct keys, not on fact rows.
+    Each fact is read once and reduced to (relationship, key, rows) before the anti
+    join, so the join runs on distinct keys, not on fact rows.
     """
     tables = warehouse.tables()
-    out = None
-    for name, fact_name, fk, dim_name, pk in RELATIONSHIPS:
-        fact_keys = (tables[fact_name].where(F.col(fk).isNotNull())
-                     .groupBy(F.col(fk).alias("_k")).agg(F.count(F.lit(1)).alias("_n")))
-        dim_keys = tables[dim_name].select(F.col(pk).alias("_k"))
-        part = (fact_keys.join(dim_keys, "_k", "left_anti")
-                .agg(F.lit(name).alias("relationship"),
-                     F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("orphan_rows")))
-        out = part if out is None else out.unionByName(part)
-    return out.withColumn("passed", F.col("orphan_rows") == 0)
+    # Short numbers stand for the relationships' names until the rows are few.
+    numbered = [(str(i), *relationship) for i, relationship in enumerate(RELATIONSHIPS)]
+    orphans = None
+    for fact_name in dict.fromkeys(fact for _, _, fact, *_ in numbered):
+        mine = [(i, fk, dim_name, pk) for i, _, fact, fk, dim_name, pk in numbered if fact == fact_name]
+        fact = tables[fact_name].select([F.col(fk).cast("string").alias(i) for i, fk, _, _ in mine])
+        used = (fact.unpivot([], fact.columns, "_i", "_k").where(F.col("_k").isNotNull())
+                .groupBy("_i", "_k").agg(F.count(F.lit(1)).alias("_n")))
+        known = None
+        for i, _, dim_name, pk in mine:
+            dim = tables[dim_name].select(F.lit(i).alias("_i"), F.col(pk).cast("string").alias("_k"))
+            known = dim if known is None else known.unionByName(dim)
+        part = used.join(known, ["_i", "_k"], "left_anti").groupBy("_i").agg(F.sum("_n").alias("orphan_rows"))
+        orphans = part if orphans is None else orphans.unionByName(part)
+    names = orphans.sparkSession.createDataFrame([(i, name) for i, name, *_ in numbered], "_i string, relationship string")
+    return (names.join(orphans, "_i", "left").fillna(0, ["orphan_rows"]).drop("_i")
+            .withColumn("passed", F.col("orphan_rows") == 0))
 
 
 def reconcile_counts(sources: dict[str, DataFrame], expected: DataFrame | None) -> DataFrame:

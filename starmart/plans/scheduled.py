@@ -41,8 +41,9 @@ def scheduled_refresh(spark: SparkSession, sources: dict[str, DataFrame], pages:
     configure(spark)
     with temporary_tables(spark):
         # The pages are parsed, and their rows looked up in the table, once.
-        enlarged = {name: df.unionByName(materialize(new_rows(df, landed_rows(pages, name)), f"landed-{name}"))
-                    for name, df in sources.items()}
+        added = {name: materialize(new_rows(df, landed_rows(pages, name)), f"landed-{name}")
+                 for name, df in sources.items()}
+        enlarged = {name: df.unionByName(added[name]) for name, df in sources.items()}
         events, daily = enlarged["analytics_events"], enlarged["daily_tool_usage"]
 
         def check(tables: Warehouse, snapshot: str) -> None:
@@ -52,7 +53,8 @@ def scheduled_refresh(spark: SparkSession, sources: dict[str, DataFrame], pages:
 
         snap = refresh.publish(spark, events, daily, warehouse_dir, run_ts, check)
         before = build_warehouse(sources["analytics_events"], sources["daily_tool_usage"], run_ts, keyed=False).tables()
-        sizes = _row_counts(enlarged, "rows_after").unionByName(
-            snapshots.read_manifest(spark, snap).withColumnRenamed("row_count", "rows_after"))
-        counts = _row_counts({**sources, **before}, "rows_before").join(sizes, "table_name").collect()  # nine rows
+        # A source table has its earlier rows and the added ones, so it isn't counted again.
+        sizes = _row_counts(added, "added").unionByName(snapshots.read_manifest(spark, snap), allowMissingColumns=True)
+        counts = _row_counts({**sources, **before}, "rows_before").join(sizes, "table_name").select(
+            "table_name", "rows_before", F.coalesce("row_count", F.col("rows_before") + F.col("added"))).collect()  # nine rows
     return spark.createDataFrame(counts, "table_name string, rows_before bigint, rows_after bigint")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from starmart.functions.properties import measured_text, with_parsed_measures, with_parsed_properties
-from starmart.sources.event_pages import quarantine
+from starmart.sources.event_pages import quarantine, typed_records
 from starmart.sources.tables import EVENT_PAGES
 
 STATUS = {
@@ -32,6 +32,21 @@ def test_quarantine_names_each_bad_page_and_record(spark):
     assert quarantine(pages).groupBy().agg(F.count("*")).first()[0] == len(found)
 
 
+def test_a_page_is_parsed_once(spark):
+    pages = spark.createDataFrame([], EVENT_PAGES)
+    for found in (quarantine(pages), typed_records(pages)):
+        plan = found._jdf.queryExecution().optimizedPlan().toString()
+        # Once between square brackets and once between braces, see whole_json.
+        assert plan.lower().count("parsejson") == 2
+
+
+def test_pages_without_a_status_or_a_table_are_read_like_others(spark):
+    # Made up for the test: NULL fields, an empty page and one without a body.
+    rows = [(1, None, None, None, None, '[{"id": 1}, {"id": "x"}]'), (None, None, None, None, 200, "[]"), (2, None, None, None, None, None)]
+    found = quarantine(spark.createDataFrame(rows, EVENT_PAGES)).collect()
+    assert sorted(map(tuple, found)) == [(None, 1, 2, None, "no_key"), (None, 2, 0, None, "no_body")]
+
+
 def test_measures_are_those_of_the_full_parse(spark):
     # Made up for the test: keys in escapes, repeated keys, text numbers and broken texts.
     texts = [*STATUS, "{'file_size': 1.5, 'processing_time_ms': '7'}", '{"file\\u005fsize": 3}', '{"file_size": 1, "file_size": 2}',
