@@ -33,6 +33,16 @@ def _stamp(run_ts: datetime):
     return keys.stamp(run_ts)
 
 
+def tools_and_hours(events: DataFrame) -> DataFrame:
+    """The distinct pairs of tool and category and of date and hour in ``events``, from
+    one pass over them; each row has one pair, and NULLs for the other.
+
+    ``dim_tools`` and ``dim_time`` of it are those of ``events``.
+    """
+    tool, hour = ["tool_name", "tool_category"], ["date", "hour"]
+    return events.groupingSets([tool, hour], *tool, *hour).agg(F.count(F.lit(1)).alias("events")).drop("events")
+
+
 def dim_tools(events: DataFrame, run_ts: datetime, metadata: DataFrame | None = None) -> DataFrame:
     """One row per distinct non-NULL tool name (exact text).
 
@@ -170,5 +180,5 @@ def dim_sessions_from_state(state: DataFrame, run_ts: datetime) -> DataFrame:
     )
 
 
-__all__ = ["dim_tools", "dim_time", "dim_event_types", "dim_sessions", "dim_sessions_from_state",
+__all__ = ["tools_and_hours", "dim_tools", "dim_time", "dim_event_types", "dim_sessions", "dim_sessions_from_state",
            "session_context", "session_state", "merge_session_states", "event_order"]

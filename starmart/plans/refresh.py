@@ -23,7 +23,7 @@ from starmart.operators import dimensions, facts
 from starmart.operators.quality import key_summary
 from starmart.plans import snapshots
 from starmart.plans.warehouse import TABLES, Warehouse
-from starmart.session import configure, temporary_tables
+from starmart.session import configure, materialize, temporary_tables
 
 
 class EmptySourceError(RuntimeError):
@@ -41,9 +41,10 @@ def build_for_storage(events: DataFrame, daily: DataFrame, run_ts: datetime) ->
                                                      extra_columns=(snapshots.EVENT_DATE,))
     fact = fact.withColumnRenamed(f"_{snapshots.EVENT_DATE}", snapshots.EVENT_DATE)
     kpis, daily_rej = facts.fact_daily_kpis_with_rejects(daily, run_ts)
+    seen = materialize(dimensions.tools_and_hours(events), "tools-and-hours")  # few rows for two tables
     return Warehouse(
-        dim_tools=dimensions.dim_tools(events, run_ts),
-        dim_time=dimensions.dim_time(events, run_ts),
+        dim_tools=dimensions.dim_tools(seen, run_ts),
+        dim_time=dimensions.dim_time(seen, run_ts),
         dim_event_types=dimensions.dim_event_types(events.sparkSession, run_ts),
         dim_sessions=dimensions.dim_sessions(events, run_ts),
         fact_analytics=fact,
